@@ -1,0 +1,42 @@
+"""Intermediate results, kept in the cluster's shared checkpoint folder so they outlive executors."""
+
+from __future__ import annotations
+
+import atexit
+import shutil
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_location(spark: SparkSession, label: str) -> str:
+    """A path that nothing uses yet, inside the session's checkpoint folder."""
+    return f"{_shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Write rows to scratch space and read them back, in the session ``spark`` if one is given.
+
+    This cuts the lineage like ``checkpoint()``. As Parquet, the rows can also be read column by
+    column, and their true size is known when Spark decides whether to broadcast them.
+    """
+    spark = spark or rows.sparkSession
+    location = scratch_location(spark, "rows")
+    rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    own_folder = tempfile.mkdtemp(prefix="tallyhouse-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
+    return own_folder
