@@ -1,0 +1,20 @@
+"""The warehouse's own "today": the last day of its date dimension."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.model import DATE
+from tallyhouse.sources.warehouse import Snapshot
+
+
+def last_day(tables: Snapshot) -> Column:
+    """The greatest day of the calendar, as a scalar subquery."""
+    return tables.table(DATE.table).agg(F.max("full_date")).scalar()
+
+
+def with_age(facts: DataFrame, tables: Snapshot) -> DataFrame:
+    """The facts found in the calendar, with ``full_date`` and ``age_days``, which is 0 on its last day."""
+    age = F.datediff(last_day(tables), "full_date").alias("age_days")
+    return facts.join(tables.table(DATE.table).select("date_key", "full_date", age), "date_key")
