@@ -2,7 +2,7 @@
 
 Every payload is read once with a fixed schema of strings (``_texts``), which is Spark's fastest way.
 For an ordinary document those texts settle everything. They cannot tell an absent value from null,
-or ``0`` from ``"0"``, so the other documents are also read with their JSON types (``_values``).
+or ``0`` from ``"0"``, so the other documents are also read with their JSON types (``_variant``).
 
 Rules are written between ``parse_orders`` and ``order_rows``, with the questions defined here.
 """
@@ -50,7 +50,7 @@ def order_rows(parsed: DataFrame, **results: Column) -> DataFrame:
     like a field takes its place.
     """
     settled = list(dict.fromkeys([*_TYPED, *results]))
-    rows = parsed.withColumns(results).drop("_scan", "_values", "_integers", "_decimals")
+    rows = parsed.withColumns(results).drop("_scan", "_variant", "_integers", "_decimals")
     texts = {name: text(name) for name in ORDER_FIELDS if name not in settled}
     return computed_once(rows, "_texts", *settled).withColumns(texts).drop("_texts")
 
@@ -58,7 +58,7 @@ def order_rows(parsed: DataFrame, **results: Column) -> DataFrame:
 def with_string_fields(documents: DataFrame, *names: str) -> DataFrame:
     """Add just the named fields, unvalidated and untrimmed; null unless the payload has a string there."""
     parsed = documents.withColumn("_values", json_values.parse_json("payload", _shape(names, "variant")))
-    strings = {name: json_values.string_value(_value(name)) for name in names}
+    strings = {name: json_values.string_value(F.col(f"_values.{ORDER_FIELDS[name].path}")) for name in names}
     return computed_once(parsed.withColumns(strings).drop("_values"), *names)
 
 
@@ -74,20 +74,18 @@ def is_object(section: str | None = None) -> Column:
 
 def is_absent(key: str) -> Column:
     """Whether the payload is an object without this top-level key. An explicit null is present."""
-    return F.expr(f"_values IS NOT NULL AND _values.{key} IS NULL")
+    return F.expr(f"_variant IS NOT NULL AND variant_get(_variant, '$.{key}') IS NULL")
 
 
 def empty_fields(names: Iterable[str]) -> Column:
     """Which of these required texts are absent, null, "", zero, false, [] or {}. Spaces are content."""
 
     def is_empty(field: Column) -> Column:
-        empty_value = field.text.isin(*_EMPTY_VALUE_TEXTS) & ~json_values.is_string(field.value)
-        return field.text.isNull() | (field.text == "") | empty_value
+        is_string = json_values.is_string(F.variant_get("_variant", field.path, "variant"))
+        return field.text.isNull() | (field.text == "") | (field.text.isin(*_EMPTY_VALUE_TEXTS) & ~is_string)
 
-    fields = (
-        F.struct(F.lit(name).alias("field"), text(name).alias("text"), _value(name).alias("value"))
-        for name in names
-    )
+    paths = {name: ORDER_FIELDS[name].path for name in names}
+    fields = (F.expr(f"struct('{n}' AS field, '$.{path}' AS path, _texts.{path} AS text)") for n, path in paths.items())
     return F.when(_is_ordinary(), F.array()).otherwise(F.filter(F.array(*fields), is_empty)["field"])
 
 
@@ -121,11 +119,10 @@ def _parsing_steps() -> tuple[dict[str, Column], ...]:
     texts = F.when(scanned, F.expr("_scan.pair[0]")).otherwise(json_values.parse_json("payload", shape))
     # A variant cannot hold a key twice. Such a document gets no numbers, rather than unchecked ones.
     variant = F.coalesce(F.try_parse_json("payload"), F.parse_json(F.lit('{"price": null}')))
-    values = F.try_variant_get(variant, "$", _shape(ORDER_FIELDS, "variant"))
     return (
         {"_scan": scan},
         {"_texts": texts},
-        {"_values": F.when(is_object() & ~_looks_ordinary(), values)},
+        {"_variant": F.when(is_object() & ~_looks_ordinary(), variant)},
         {
             "sold_at": json_values.timestamp_value(text("sold_at")),
             "_integers": _converted(_INTEGERS, json_values.integer_value, "int"),
@@ -150,7 +147,7 @@ def _looks_ordinary() -> Column:
 
 
 def _is_ordinary() -> Column:
-    return F.col("_values").isNull()
+    return F.col("_variant").isNull()
 
 
 def _converted(names: tuple[str, ...], convert, kind: str) -> Column:
@@ -168,7 +165,7 @@ def _digits(name: str) -> Column:
 
 
 def _value(name: str) -> Column:
-    return F.col(f"_values.{ORDER_FIELDS[name].path}")
+    return F.variant_get("_variant", f"$.{ORDER_FIELDS[name].path}", "variant")
 
 
 def _shape(names: Iterable[str], leaf_type: str) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.cleaning.document import with_string_fields
-from tallyhouse.functions.amounts import net_amount
+from tallyhouse.functions.amounts import AMOUNT, net_amount
 from tallyhouse.functions.text import ALL, or_unknown
 from tallyhouse.model import DATE, FACTS, PRODUCT, RETAILER, SILVER, TABLES
 from tallyhouse.plans.star import with_members
@@ -20,6 +20,9 @@ BUYER_SKETCH_COLUMNS = {"retailer_id": "string", "month_label": "string", "order
 HLL_BITS = 14
 # Ranks are off by at most one part in this many.
 QUANTILE_ACCURACY = 1_000
+QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+# Up to this many units, a double holds the net amount to the cent at any price.
+_ORDINARY_QUANTITY = 1_000
 # Counts are off by at most 3.5 parts in this many rows.
 TRACKED_KEYS = 4_096
 
@@ -52,12 +55,22 @@ def approx_distinct_customers(spark: SparkSession, location: str, output: str |
 def approx_order_value_quantiles(spark: SparkSession, location: str) -> DataFrame:
     """The median, 90th and 99th percentile of net order value per product category."""
     tables = read_tables(spark, location)
-    quantiles = F.percentile_approx(net_amount(), [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
+    sales = with_members(tables.table(FACTS), tables, PRODUCT, how="left").select(
+        or_unknown("product_category"), "quantity", net_amount().alias("net")
+    )
+    quantiles = F.percentile_approx(F.col("net").cast("double"), list(QUANTILES.values()), QUANTILE_ACCURACY)
+    sketched = sales.groupBy("product_category").agg(F.count("*").alias("order_count"), quantiles.alias("values"))
+
+    # The sketch holds doubles, which lose cents in vast amounts. Those are traced back to their facts, by
+    # a filter that lets Parquet skip all ordinary rows.
+    vast = sales.where(~F.col("quantity").between(-_ORDINARY_QUANTITY, _ORDINARY_QUANTITY))
+    originals = vast.groupBy("product_category", F.col("net").cast("double").alias("value")).agg(F.min("net").alias("net"))
+    exact = F.coalesce("net", F.col("value").cast(AMOUNT))
     return (
-        with_members(tables.table(FACTS), tables, PRODUCT, how="left")
-        .groupBy(or_unknown("product_category"))
-        .agg(F.count("*").alias("order_count"), quantiles.alias("values"))
-        .selectExpr("product_category", "order_count", "values[0] AS p50", "values[1] AS p90", "values[2] AS p99")
+        sketched.select("product_category", "order_count", F.posexplode("values").alias("place", "value"))
+        .join(originals, ["product_category", "value"], "left")
+        .groupBy("product_category", "order_count")
+        .agg(*(F.max(F.when(F.col("place") == place, exact)).alias(name) for place, name in enumerate(QUANTILES)))
     )
 
 
@@ -80,6 +93,7 @@ def approx_hot_keys(spark: SparkSession, location: str, share: float = 0.01) ->
         keys.agg(F.array(*map(summary, kinds)).alias("summaries"))
         .selectExpr("inline(summaries)")
         .selectExpr("key_kind", "inline(frequent) AS (key_value, estimated_rows)", "total_rows")
+        .where("key_value IS NOT NULL")
         .where(F.col("estimated_rows") >= F.col("total_rows") * share * 0.75)
     )
 

@@ -17,7 +17,7 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.model import TABLES, Columns, ddl
@@ -27,6 +27,7 @@ from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.scratch import scratch_location
 
 MANIFESTS = "_manifests"
+ROUTED = "routed"
 MAX_UNMERGED_UPSERTS = 16
 
 
@@ -68,7 +69,7 @@ class Snapshot:
     def table(self, name: str, batches: Sequence[str] | None = None) -> DataFrame:
         """A table's rows, or those of some batches, whose folders alone are then opened."""
         rows = self._current(name, self._scan(name, self._segments(name, batches)))
-        return rows if batches is None else rows.where(F.col("batch_id").isin(list(batches)))
+        return rows if batches is None else rows.where(in_batches(batches))
 
     def lookup(self, name: str, keys: DataFrame) -> DataFrame:
         """The rows whose key columns match a row of ``keys``; only their versions are merged."""
@@ -157,10 +158,10 @@ class Transaction(Snapshot):
     ) -> DataFrame:
         """Add each row to the table that ``targets`` names for its ``route`` column, in one pass.
 
-        Stored rows that share the column ``replacing`` with a row new to their table are dropped.
+        Stored rows of the ``batches`` that share the column ``replacing`` with a new row are dropped.
         All rows are returned as written, with columns that the tables do not show.
         """
-        folder = f"routed/{uuid.uuid4().hex}"
+        folder = f"{ROUTED}/{uuid.uuid4().hex}"
         rows.write.partitionBy("route").parquet(self.folder.path(folder))
 
         def add(route: str) -> None:
@@ -190,11 +191,12 @@ class Transaction(Snapshot):
         suspects = self._segments(name, new.batches)
         if not suspects:
             return
-        stored, keys = self._scan(name, suspects), self._scan(name, [new]).select(key)
-        if stored.join(keys, key, "left_semi").isEmpty():
+        stored, keys = self._scan(name, suspects), self._scan(name, [new]).select(F.col(key).alias("new_key"))
+        replaced = in_batches(new.batches) & (F.col(key) == F.col("new_key"))
+        if stored.join(keys, replaced, "left_semi").isEmpty():
             return
         others = [segment for segment in self.tables[name].segments if segment not in suspects]
-        self.tables[name].segments = [*others, self._write(name, stored.join(keys, key, "left_anti"))]
+        self.tables[name].segments = [*others, self._write(name, stored.join(keys, replaced, "left_anti"))]
 
 
 class Warehouse:
@@ -274,6 +276,11 @@ def branch(spark: SparkSession, location: str, output: str | None = None) -> War
     return warehouse
 
 
+def in_batches(batches: Sequence[str] | None) -> Column:
+    """Whether a row belongs to one of the batches; None stands for all of them."""
+    return F.lit(True) if batches is None else F.col("batch_id").isin(list(batches))
+
+
 def _conform(rows: DataFrame, columns: Columns) -> DataFrame:
     present = set(rows.columns)
     values = {name: f"`{name}`" if name in present else "NULL" for name in columns}

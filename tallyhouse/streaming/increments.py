@@ -10,10 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.model import SOURCE
 from tallyhouse.sources.documents import stream_documents, write_documents
-from tallyhouse.sources.scratch import scratch_location
+from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.warehouse import Snapshot, Transaction, Warehouse, output_warehouse, read_tables
 
 REPLAY_INCREMENTS = 3
+_ARRIVALS = "replayed_source"
 
 
 def commit_increments(
@@ -51,21 +52,22 @@ def replay(
 ) -> Snapshot:
     """Run a stream over the source stored at ``location`` to its end, and return the tables it wrote."""
     warehouse = output_warehouse(spark, output)
-    start(as_stream(read_tables(spark, location)), warehouse).awaitTermination()
+    start(_as_stream(read_tables(spark, location), warehouse.folder), warehouse).awaitTermination()
     return warehouse.snapshot()
 
 
-def as_stream(tables: Snapshot, increments: int = REPLAY_INCREMENTS) -> DataFrame:
+def _as_stream(tables: Snapshot, workspace: Folder) -> DataFrame:
     """The stored source as a stream of several increments.
 
-    A file is the smallest unit that a stream takes, so a source in too few files is first split up.
+    A file is the smallest unit that a stream takes, so a source in too few files is first split up. That
+    copy is kept with the stream's checkpoint, where a restart finds it.
     """
-    source, segments = tables.table(SOURCE), tables.tables[SOURCE].segments
+    spark, source, segments = tables.spark, tables.table(SOURCE), tables.tables[SOURCE].segments
     files = len(source.inputFiles())
-    if len(segments) == 1 and files >= increments:
+    if len(segments) == 1 and files >= REPLAY_INCREMENTS:
         folder = tables.locate(segments[0])
     else:
-        folder = scratch_location(tables.spark, "arrivals")
-        files = max(increments * tables.spark.sparkContext.defaultParallelism, files)
-        write_documents(source.repartition(files), folder)
-    return stream_documents(tables.spark, folder, files_per_increment=math.ceil(files / increments))
+        folder, files = workspace.path(_ARRIVALS), max(REPLAY_INCREMENTS * spark.sparkContext.defaultParallelism, files)
+        if not workspace.exists(f"{_ARRIVALS}/_SUCCESS"):
+            write_documents(source.repartition(files), folder)
+    return stream_documents(spark, folder, files_per_increment=math.ceil(files / REPLAY_INCREMENTS))
