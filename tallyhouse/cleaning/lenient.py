@@ -19,12 +19,13 @@ def repair_orders(documents: DataFrame) -> DataFrame:
     ``failed_field`` names the first field beyond repair. ``load_problem`` says what else would keep
     the order out of the star.
     """
-    return document.order_rows(document.parse_orders(documents), **repairs())
+    repaired = document.order_rows(document.parse_orders(documents), **repairs())
+    return repaired.withColumn("customer_name", title_case(strip("customer_name")))
 
 
 @cache
 def repairs() -> dict[str, Column]:
-    """The repaired fields and the verdicts, as expressions over a parsed document."""
+    """The repaired numbers and the verdicts, as expressions over a parsed document."""
     too_few = document.is_absent("quantity") | (F.col("quantity") < 1)
     values = {
         "sold_at": F.col("sold_at"),
@@ -47,7 +48,6 @@ def repairs() -> dict[str, Column]:
     }
     return {
         **values,
-        "customer_name": title_case(strip(document.text("customer_name"))),
         "failed_field": first_name_where(beyond_repair),
         "load_problem": first_name_where(load_problems),
     }

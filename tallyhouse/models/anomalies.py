@@ -15,8 +15,8 @@ from tallyhouse.functions.amounts import gross_amount, net_amount
 from tallyhouse.functions.dates import HOUR, time_slot
 from tallyhouse.model import MEASURES, SILVER
 from tallyhouse.operators.merge import latest
-from tallyhouse.operators.numbering import running_totals
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.operators.numbering import number_rows
+from tallyhouse.operators.scratch import materialize
 from tallyhouse.sources.warehouse import read_tables
 
 _PARTIES = ("customer_id", "product_id", "retailer_id")
@@ -48,7 +48,7 @@ def score_orders(orders: DataFrame) -> DataFrame:
     )
     described = orders.select("order_id", "silver_id", "sold_at", *_PARTIES, net_amount().alias("net_amount"))
     ranking = [F.desc("anomaly_score"), "silver_id"]
-    ranked = running_totals(described.join(scores, "silver_id"), ranking, {"rank_no": F.lit(1)}).rows
+    ranked = number_rows(described.join(scores, "silver_id"), ranking, "rank_no").rows
     return ranked.select(*described.columns, "anomaly_score", "main_signal", "rank_no")
 
 

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.model import FACTS, PRODUCT
-from tallyhouse.plans.star import with_members
-from tallyhouse.reports.customers import with_customer_id
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.operators.scratch import materialize
+from tallyhouse.sources.members import with_customer_id, with_members
 from tallyhouse.sources.warehouse import read_tables
 
 

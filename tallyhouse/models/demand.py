@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.amounts import or_zero, total
 from tallyhouse.functions.dates import floor_div
 from tallyhouse.model import FACTS, PRODUCT
-from tallyhouse.plans.star import with_members
-from tallyhouse.reports.calendar import last_day, with_age
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.operators.scratch import materialize
+from tallyhouse.sources.members import last_day, with_age, with_members
 from tallyhouse.sources.warehouse import read_tables
 
 HORIZON_DAYS = 28

@@ -15,11 +15,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import or_zero
 from tallyhouse.model import FACTS, PRODUCT
-from tallyhouse.operators.numbering import running_totals
-from tallyhouse.plans.star import with_members
-from tallyhouse.reports.calendar import with_age
-from tallyhouse.reports.customers import with_customer_id
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.operators.numbering import number_rows
+from tallyhouse.operators.scratch import materialize
+from tallyhouse.sources.members import with_age, with_customer_id, with_members
 from tallyhouse.sources.warehouse import read_tables
 
 # The whole range weighs as much as this many of a customer's own purchases.
@@ -42,17 +40,13 @@ def recommend(purchases: DataFrame, places: int) -> DataFrame:
     """Rank products per customer from distinct rows of ``customer_id``, ``product_id``, ``product_category``."""
     shelved = purchases.withColumn("shelf", F.explode(F.array(F.lit(_WHOLE_RANGE), _category_shelf())))
     popularity = shelved.groupBy("shelf", "product_id").agg(F.count("*").alias("buyers"))
-    slots, totals = running_totals(
-        popularity, ["shelf", F.desc("buyers"), "product_id"], {"slot": F.lit(1), "listed": F.col("buyers")}
-    )
-    slots = materialize(slots)
+    slots = number_rows(popularity, ["shelf", F.desc("buyers"), "product_id"], "slot").rows
     shelves = materialize(
         slots.groupBy("shelf").agg(
             F.min("slot").alias("top"), F.max("slot").alias("bottom"), F.sum("buyers").alias("shelf_buyers")
         )
     )
-    # Every purchase is listed twice: on its category's shelf and in the whole range.
-    general_weight = GENERAL_TASTE / max(totals["listed"] / 2, 1)
+    general_weight = GENERAL_TASTE / max(purchases.count(), 1)
     own_weight = F.when(F.col("shelf") != _WHOLE_RANGE, F.col("owned") / F.col("shelf_buyers"))
     deepest = F.least("bottom", F.col("top") + F.col("owned") + (places - 1))
     candidates = (

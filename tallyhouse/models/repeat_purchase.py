@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.model import FACTS
-from tallyhouse.reports.calendar import with_age
-from tallyhouse.reports.customers import with_customer_id
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.operators.scratch import materialize
+from tallyhouse.sources.members import with_age, with_customer_id
 from tallyhouse.sources.warehouse import read_tables
 
 
@@ -45,6 +44,7 @@ def _customers_as_of(visits: DataFrame, cutoff_age: int, horizon_days: int) -> D
         past_orders.alias("past_orders"),
         F.some(days_before.isNull()).alias("bought_again"),
         F.array(*map(F.log1p, habits)).alias("features"),
+        (F.count(days_before) * horizon_days / (F.max(days_before) + horizon_days)).alias("expected_visits"),
     )
     return customers.where("past_orders > 0").withColumn("features", array_to_vector(F.col("features")))
 
@@ -52,7 +52,8 @@ def _customers_as_of(visits: DataFrame, cutoff_age: int, horizon_days: int) -> D
 def _with_probability(customers: DataFrame, training: DataFrame) -> DataFrame:
     count, returned = training.agg(F.count("*"), F.count_if("bought_again")).first()
     if returned in (0, count):
-        return customers.withColumn("probability", F.lit((returned + 1) / (count + 2)))
+        # With only one outcome there is nothing to fit, so each customer is taken to keep their pace.
+        return customers.withColumn("probability", 1 - F.exp(-F.col("expected_visits")))
     labelled = training.withColumn("label", F.col("bought_again").cast("double"))
     model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(labelled)
     return model.transform(customers).withColumn("probability", vector_to_array(F.col("probability"))[1])

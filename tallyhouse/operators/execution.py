@@ -24,6 +24,10 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 0 < scan.rdd.getNumPartitions() <= cores // 2 else scan
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def computed_once(rows: DataFrame, *costly: str) -> DataFrame:
     """Keep later filters from recomputing the ``costly`` columns.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from decimal import Decimal
 from itertools import accumulate
 from typing import NamedTuple
@@ -10,40 +10,42 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.operators.execution import shuffle_partitions
+from tallyhouse.operators.scratch import materialize
 
 KEY_LANES = 1024
+# The low 33 bits of monotonically_increasing_id count the rows of a partition.
+_ROWS_PER_PARTITION = 2**33
 
 
 class Accumulated(NamedTuple):
+    """Rows with a running column, and the value that it reaches in the last of them."""
+
     rows: DataFrame
-    totals: dict[str, int | Decimal]
+    total: int | Decimal
 
 
-def running_totals(
-    rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column]
-) -> Accumulated:
-    """Add a column per amount with its sum through each row in ``order``; summing 1 numbers the rows.
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Accumulated:
+    """Number all rows from 1 by ``order``, which must have no ties, in a single shuffle.
 
-    The rows are cut into ranges of ``order`` and written out, which pins the sampled range bounds.
-    Each range is summed on its own and shifted by the ranges before it. Only one row per range is
-    collected. Amounts are integers or decimals and never null; ``order`` must have no ties.
+    The rows are sorted into ranges, counted off within each, and written out, which pins the sampled
+    range bounds against retries. Each range is then shifted by the sizes of those before it.
     """
-    ranges = materialize(
-        rows.repartitionByRange(*order).withColumns({**amounts, "_range": F.spark_partition_id()})
-    )
-    sums = ranges.groupBy("_range").agg(*(F.sum(name).alias(name) for name in amounts)).collect()
-    by_range = {row["_range"]: row for row in sums}
-    range_ids = range(max(by_range, default=0) + 1)
+    in_ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    place_in_range = F.monotonically_increasing_id() % _ROWS_PER_PARTITION + 1
+    ranges = materialize(in_ranges.withColumns({"_range": F.spark_partition_id(), name: place_in_range}))
+    start, total = _range_starts(ranges, F.count("*"))
+    return Accumulated(ranges.withColumn(name, start + F.col(name)).drop("_range"), total)
+
 
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    columns, totals = {}, {}
-    for name in amounts:
-        starts = list(accumulate((by_range[i][name] if i in by_range else 0 for i in range_ids), initial=0))
-        start = F.expr(f"array({', '.join(map(str, starts))})[_range]")
-        columns[name] = start + F.sum(name).over(so_far)
-        totals[name] = starts[-1]
-    return Accumulated(ranges.withColumns(columns).drop("_range"), totals)
+def running_total(rows: DataFrame, order: Sequence[Column | str], amount: str, name: str) -> Accumulated:
+    """Add the sum of the integer or decimal ``amount`` through each row, by the method of ``number_rows``."""
+    ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    start, total = _range_starts(ranges, F.sum(amount))
+    # Sent to a task each by number: hashing so few values would put several ranges on one task.
+    apart = ranges.repartitionById(shuffle_partitions(rows.sparkSession), "_range")
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return Accumulated(apart.withColumn(name, start + F.sum(amount).over(so_far)).drop("_range"), total)
 
 
 def fill_keys(rows: DataFrame, key: str, identity: Sequence[str], above: int) -> DataFrame:
@@ -60,3 +62,10 @@ def fill_keys(rows: DataFrame, key: str, identity: Sequence[str], above: int) ->
         .withColumn(key, F.coalesce(key, turn * KEY_LANES + F.col("_lane") + (above + 1)))
         .drop("_lane")
     )
+
+
+def _range_starts(ranges: DataFrame, size: Column) -> tuple[Column, int | Decimal]:
+    """The summed ``size`` of the ranges before a row's, and of all. One number per partition is collected."""
+    sizes = dict(ranges.groupBy("_range").agg(size).collect())
+    starts = list(accumulate((sizes.get(index) or 0 for index in range(max(sizes, default=0) + 1)), initial=0))
+    return F.expr(f"array({', '.join(map(str, starts))})[_range]"), starts[-1]

@@ -17,16 +17,15 @@ def scratch_location(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Write rows to scratch space and read them back, in the session ``spark`` if one is given.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write rows to scratch space and read them back.
 
     This cuts the lineage like ``checkpoint()``. As Parquet, the rows can also be read column by
     column, and their true size is known when Spark decides whether to broadcast them.
     """
-    spark = spark or rows.sparkSession
-    location = scratch_location(spark, "rows")
+    location = scratch_location(rows.sparkSession, "rows")
     rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
 def _shared_folder(spark: SparkSession) -> str:

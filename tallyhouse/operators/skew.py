@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.execution import shuffle_partitions
+
 HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 1_000
 
@@ -33,8 +35,7 @@ def salted_join(
     hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
         return rows.join(summary, key)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.col(key).isin(list(hot)), 4 * tasks).otherwise(1).cast("bigint")
+    salts = F.when(F.col(key).isin(list(hot)), 4 * shuffle_partitions(rows.sparkSession)).otherwise(1).cast("bigint")
     scattered = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), salts))
     copied = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return scattered.join(copied, [key, "_salt"]).drop("_salt")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_date
 from tallyhouse.model import ADDRESS, CUSTOMER, DATE, PAYMENT, PRODUCT, RETAILER, TABLES, Dimension
-from tallyhouse.plans import audit, star
+from tallyhouse.plans import star
+from tallyhouse.sources import progress
 from tallyhouse.sources.warehouse import Warehouse, branch, read_tables
 
 
@@ -16,7 +17,7 @@ def upsert_dimension(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
     attributes = F.struct(dimension.key, *dimension.attributes)
     with warehouse.transaction() as tx:
         before = tx.table(dimension.table).select(dimension.key, attributes.alias("before"))
-        star.load_dimensions(tx, star.with_calendar(audit.pending_rows(tx)), "silver_id", [dimension])
+        star.load_dimensions(tx, star.with_calendar(progress.pending_rows(tx)), "silver_id", [dimension])
         members = tx.table(dimension.table).join(before, dimension.key, "left")
     action = (
         F.when(F.isnull("before"), "inserted")
@@ -60,8 +61,8 @@ def dimension_key_lookup(spark: SparkSession, location: str) -> DataFrame:
     """The stored keys of each clean row that awaits loading, and how many of its members are unknown."""
     tables = read_tables(spark, location)
     days = tables.table(DATE.table).select("full_date", "date_key")
-    rows = audit.pending_rows(tables).withColumn("full_date", utc_date("sold_at"))
-    keyed = star.with_surrogate_keys(rows, tables).join(days, "full_date", "left")
+    rows = progress.pending_rows(tables).withColumn("full_date", utc_date("sold_at"))
+    keyed = star.with_surrogate_keys(rows, star.stored_members(tables)).join(days, "full_date", "left")
     keys = [dimension.key for dimension in (CUSTOMER, PRODUCT, RETAILER, ADDRESS, PAYMENT, DATE)]
     return keyed.select("silver_id", *keys, sum(F.isnull(key).cast("int") for key in keys).alias("unresolved"))
 

@@ -24,12 +24,13 @@ from tallyhouse.model import (
     ORDER_COLUMNS,
     PRODUCT,
     RETAILER,
+    TABLES,
 )
 from tallyhouse.operators.merge import single_row, update_where
 from tallyhouse.operators.numbering import fill_keys
 from tallyhouse.plans import daily_sales, star
 from tallyhouse.sources.documents import stored_documents
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.members import with_members
 from tallyhouse.sources.warehouse import Transaction, Warehouse, output_warehouse
 
 SOURCE_SYSTEM = "landing.orders_raw"
@@ -49,7 +50,7 @@ class Job:
 def load_directly(warehouse: Warehouse, documents: DataFrame, source_system: str = SOURCE_SYSTEM) -> Job:
     """Repair and load the documents in ``doc_seq`` order, and set aside those beyond repair."""
     with audited_job(warehouse, "direct_load") as job:
-        screened = materialize(_screen(documents).select(*_LETTER_COLUMNS, *ORDER_COLUMNS))
+        screened = job.tx.stage(_screen(documents).select(*_LETTER_COLUMNS, *ORDER_COLUMNS))
         orders = screened.where("stage IS NULL")
         daily_sales.follow_load(job.tx, orders, "doc_seq")
         star.load_star(job.tx, orders, "doc_seq")
@@ -60,7 +61,7 @@ def load_directly(warehouse: Warehouse, documents: DataFrame, source_system: str
 def collect_dead_letters(warehouse: Warehouse, documents: DataFrame, source_system: str = SOURCE_SYSTEM) -> Job:
     """Set aside what ``load_directly`` would not take, without loading the rest."""
     with audited_job(warehouse, "dead_letter_screening") as job:
-        _set_aside(job, materialize(_screen(documents).select(*_LETTER_COLUMNS)), source_system)
+        _set_aside(job, job.tx.stage(_screen(documents).select(*_LETTER_COLUMNS)), source_system)
     return job
 
 
@@ -86,12 +87,10 @@ def audited_job(warehouse: Warehouse, job_name: str) -> Iterator[Job]:
 def lenient_warehouse_load(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Build a star without lineage straight from the source, and return its facts."""
     warehouse = output_warehouse(spark, output)
-    with warehouse.transaction() as tx:
-        if not tx.has_files(FACTS):
-            tx.recreate(FACTS, FACT_COLUMNS)
+    warehouse.create({**TABLES, FACTS: FACT_COLUMNS})
     load_directly(warehouse, stored_documents(spark, location))
     tables = warehouse.snapshot()
-    return star.with_members(tables.table(FACTS), tables, CUSTOMER, PRODUCT, RETAILER).select(
+    return with_members(tables.table(FACTS), tables, CUSTOMER, PRODUCT, RETAILER).select(
         "order_id", "date_key", *MEASURES, "customer_id", "customer_name", "product_id", "retailer_id"
     )
 

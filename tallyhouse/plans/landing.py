@@ -13,7 +13,7 @@ from tallyhouse.cleaning.strict import accepted_orders
 from tallyhouse.model import DOCUMENT_COLUMNS, LANDING, LANDING_UNKEYED, LOAD_TEST_PREFIX, SOURCE, TABLES
 from tallyhouse.operators.execution import spread
 from tallyhouse.operators.merge import stack
-from tallyhouse.plans import audit
+from tallyhouse.sources import progress
 from tallyhouse.sources.synthetic import synthetic_documents
 from tallyhouse.sources.warehouse import Snapshot, Warehouse, branch
 
@@ -87,7 +87,7 @@ def _stored_documents(tables: Snapshot) -> DataFrame:
     """The collection. Before its first write, that is the source as the warehouse last landed it."""
     if tables.notes.get("landing started") or tables.has_files(LANDING):
         return tables.table(LANDING)
-    landed = audit.last_landed_rows(tables).selectExpr(
+    landed = progress.last_landed_rows(tables).selectExpr(
         "bronze_id AS doc_seq", "mongo_id", "extracted_at AS written_at", "payload"
     )
     return with_string_fields(spread(landed), "order_id")

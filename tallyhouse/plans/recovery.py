@@ -14,7 +14,7 @@ from tallyhouse.model import BATCH_RUNS, BRONZE, DIMENSIONS, FACTS, REJECTED, SI
 from tallyhouse.operators.merge import stack
 from tallyhouse.plans import audit, gold, silver, star, verdicts
 from tallyhouse.plans.batch import run_batch
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources import progress
 from tallyhouse.sources.warehouse import Transaction, Warehouse, branch
 
 log = logging.getLogger(__name__)
@@ -29,7 +29,7 @@ def resume_batches(warehouse: Warehouse) -> list[str]:
     The outcome is that of resuming them one by one, oldest first, but the star is rewritten only
     once. If that fails they are tried singly, so that one broken batch does not hold up the rest.
     """
-    stopped = audit.batch_ids(warehouse.snapshot(), f"{audit.LANDED} AND {audit.AWAITING_GOLD}")
+    stopped = progress.batch_ids(warehouse.snapshot(), f"{progress.LANDED} AND {progress.AWAITING_GOLD}")
     attempts = [stopped] if stopped else []
     while attempts:
         batches = attempts.pop(0)
@@ -49,7 +49,7 @@ def resume_batches(warehouse: Warehouse) -> list[str]:
 def batch_resume_after_stop(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Resume the stopped batches; return where each picked up, how it ended and the facts it holds."""
     warehouse = branch(spark, location, output)
-    uncleaned = audit.batch_ids(warehouse.snapshot(), audit.AWAITING_SILVER)
+    uncleaned = progress.batch_ids(warehouse.snapshot(), progress.AWAITING_SILVER)
     resumed = resume_batches(warehouse)
     tables = warehouse.snapshot()
     held = tables.table(FACTS, resumed).groupBy("batch_id")
@@ -74,13 +74,13 @@ def _load_in_turn(tx: Transaction, batches: Sequence[str]) -> None:
     stored = tx.table(FACTS, batches)
     gold.apply_rows(tx, rows.withColumn("precedence", F.struct("turn", "silver_id")), "precedence", batches)
 
-    own = star.build_facts(tx, star.with_calendar(rows), "silver_id", per=["batch_id", "order_id"])
+    own = star.build_facts(star.with_calendar(rows), star.stored_members(tx), "silver_id", per=["batch_id", "order_id"])
     # Stray facts may name a batch before it is loaded. They count until some batch replaces them.
     replaced = rows.groupBy("order_id").agg(F.min("turn").alias("replaced_at"))
     strays = stored.join(replaced, "order_id", "left").where(
         F.isnull("replaced_at") | (F.col("replaced_at") > _turn(batches))
     )
-    verdicts.judge_batches(tx, batches, facts=materialize(stack([own, strays]).select(*stored.columns)))
+    verdicts.judge_batches(tx, batches, facts=tx.stage(stack([own, strays]).select(*stored.columns)))
 
 
 def _turn(batches: Sequence[str]) -> Column:
@@ -111,12 +111,12 @@ def batch_failure_rollback(spark: SparkSession, location: str, output: str | Non
     should have exactly the rows it had before.
     """
     warehouse = branch(spark, location, output)
-    earlier = audit.batch_ids(warehouse.snapshot())
+    earlier = progress.batch_ids(warehouse.snapshot())
     with suppress(DrillFault):
         run_batch(DrillWarehouse(spark, warehouse.folder.uri), warehouse.table(SOURCE))
 
     tables = warehouse.snapshot()
-    batch = [batch_id for batch_id in audit.batch_ids(tables) if batch_id not in earlier]
+    batch = [batch_id for batch_id in progress.batch_ids(tables) if batch_id not in earlier]
     members = stack(tables.table(dimension.table).select() for dimension in DIMENSIONS)
     return tables.table(BATCH_RUNS, batch).select(
         "status",

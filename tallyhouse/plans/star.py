@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_key, utc_date
-from tallyhouse.model import DIMENSIONS, FACTS, MEASURES, TABLES, Dimension
+from tallyhouse.model import DIMENSIONS, FACTS, LINEAGE_COLUMNS, MEASURES, Dimension
 from tallyhouse.operators.execution import concurrently
 from tallyhouse.operators.merge import latest, stack
 from tallyhouse.operators.numbering import fill_keys
 from tallyhouse.sources.warehouse import Snapshot, Transaction
 
+Members = Mapping[str, DataFrame]
+
 _KEYED = [dimension for dimension in DIMENSIONS if dimension.has_surrogate]
 _KEYS_IN_USE = "highest dimension keys"
 
@@ -31,14 +33,15 @@ def with_calendar(orders: DataFrame) -> DataFrame:
 
 
 def load_star(tx: Transaction, orders: DataFrame, precedence: str) -> None:
-    """Apply orders as if one by one in the order of their column ``precedence``.
+    """Apply a batch of orders, as if one by one in the order of their column ``precedence``.
 
-    Dimensions learn from every order, also from one whose fact a later row replaces.
+    Dimensions learn from every order, also from one whose fact a later row replaces. A batch restates
+    most of the star, so its tables are rewritten, which leaves readers nothing to merge.
     """
     orders = with_calendar(orders)
     load_dimensions(tx, orders, precedence)
     untouched = tx.table(FACTS).join(orders.select("order_id").distinct(), "order_id", "left_anti")
-    tx.replace(FACTS, stack([untouched, build_facts(tx, orders, precedence)]))
+    tx.replace(FACTS, stack([untouched, build_facts(orders, stored_members(tx), precedence)]))
 
 
 def load_dimensions(
@@ -48,63 +51,75 @@ def load_dimensions(
     highest = _highest_keys(tx, dimensions)
 
     def load(dimension: Dimension) -> None:
-        members = merge_members(tx.table(dimension.table), orders, dimension, precedence)
-        if dimension.has_surrogate:
-            members = fill_keys(members, dimension.key, dimension.natural_key, highest.get(dimension.key, 0))
-        tx.replace(dimension.table, members)
+        tx.replace(dimension.table, _merge_members(tx.table(dimension.table), orders, dimension, precedence, highest))
 
     concurrently(tx.spark, load, dimensions)
 
 
-def merge_members(stored: DataFrame, orders: DataFrame, dimension: Dimension, precedence: str) -> DataFrame:
-    """Each member with its stored key, null if it is new, and the attributes of its last order.
+def load_increment(tx: Transaction, orders: DataFrame, version: str) -> None:
+    """Apply a few orders that may be older than those stored, writing only the rows they touch.
 
-    Orders outrank stored members, unless the dimension stores the ``precedence`` column too: then the
-    greater value wins, so a late delivery cannot overwrite newer attributes. One aggregation does it
-    all, which shrinks a dominant member's orders to a row per task before the shuffle.
+    Facts and members keep the bigint ``version`` of the order they came from, and yield only to a
+    greater one. Neither the order of increments nor a repeated one changes the outcome.
     """
-    ranked = precedence in stored.columns
-    attributes = {**dimension.attributes, **({precedence: precedence} if ranked else {})}
-    incoming = orders.selectExpr(
-        *dimension.natural_key, *(f"{source} AS {name}" for name, source in dimension.attributes.items()), precedence
-    )
-    kept = [F.max(dimension.key).alias(dimension.key)] if dimension.has_surrogate else []
-    members = stack([stored, incoming]).groupBy(*dimension.natural_key)
-    if not attributes:
-        return members.agg(*kept)
-    newest = F.max_by(F.struct(*attributes), F.struct(precedence)).alias("_newest")
-    return members.agg(*kept, newest).select("*", "_newest.*").drop("_newest")
+    orders = with_calendar(orders)
+    highest = _highest_keys(tx, DIMENSIONS)
+    for table in (FACTS, *(dimension.table for dimension in DIMENSIONS)):
+        tx.define(table, {version: "bigint"})
 
+    def load(dimension: Dimension) -> tuple[str, DataFrame]:
+        touched = tx.lookup(dimension.table, orders.select(*dimension.natural_key).distinct())
+        members = _merge_members(touched, orders, dimension, version, highest)
+        return dimension.name, tx.upsert(dimension.table, members, dimension.natural_key, version)
 
-def build_facts(
-    tables: Snapshot, orders: DataFrame, precedence: str, per: Sequence[str] = ("order_id",)
-) -> DataFrame:
-    """The fact of each order's last row, with the surrogate keys of the dimensions in ``tables``."""
+    members = dict(concurrently(tx.spark, load, DIMENSIONS))
+    tx.upsert(FACTS, build_facts(orders, members, version), ["order_id"], version)
+
+
+def build_facts(orders: DataFrame, members: Members, precedence: str, per: Sequence[str] = ("order_id",)) -> DataFrame:
+    """The fact of each order's last row, with its lineage if it has any."""
     natural_keys = [name for dimension in DIMENSIONS for name in dimension.natural_key]
-    lineage = [name for name in orders.columns if name in tables.tables[FACTS].columns]
+    lineage = [name for name in LINEAGE_COLUMNS if name in orders.columns]
     needed = dict.fromkeys([*per, precedence, *MEASURES, *natural_keys, *lineage])
-    facts = with_surrogate_keys(latest(orders.select(*needed), per, precedence), tables)
+    facts = with_surrogate_keys(latest(orders.select(*needed), per, precedence), members)
     return facts.withColumn("loaded_at", F.current_timestamp())
 
 
-def with_surrogate_keys(orders: DataFrame, tables: Snapshot) -> DataFrame:
+def with_surrogate_keys(orders: DataFrame, members: Members) -> DataFrame:
     """Add the five surrogate keys that the orders' natural keys have; null for an unknown member.
 
     Spark broadcasts a dimension only while its files are small. Past that the join is shuffled, and
     since both sides are plain shuffles, adaptive execution splits the orders of a dominant member.
     """
     for dimension in _KEYED:
-        keys = tables.table(dimension.table).select(dimension.key, *dimension.natural_key)
+        keys = members[dimension.name].select(dimension.key, *dimension.natural_key)
         orders = orders.join(keys, list(dimension.natural_key), "left")
     return orders
 
 
-def with_members(facts: DataFrame, tables: Snapshot, *dimensions: Dimension, how: str = "inner") -> DataFrame:
-    """Join facts to the rows that their keys point to; by default, facts with a dangling key drop out."""
-    for dimension in dimensions:
-        members = tables.table(dimension.table).select(*TABLES[dimension.table])
-        facts = facts.join(members, dimension.key, how)
-    return facts
+def stored_members(tables: Snapshot) -> Members:
+    return {dimension.name: tables.table(dimension.table) for dimension in _KEYED}
+
+
+def _merge_members(
+    stored: DataFrame, orders: DataFrame, dimension: Dimension, precedence: str, highest: Mapping[str, int]
+) -> DataFrame:
+    """Each member with its stored or a new key, and the attributes of its last order.
+
+    Orders outrank stored members, unless those carry a greater ``precedence`` of their own. One
+    aggregation does it all, and shrinks a dominant member's orders to a row per task before the shuffle.
+    """
+    attributes = (f"{source} AS {name}" for name, source in dimension.attributes.items())
+    incoming = orders.selectExpr(*dimension.natural_key, *attributes, precedence)
+    carried = [name for name in stored.columns if name in dimension.attributes or name == precedence]
+    aggregates = [F.max(dimension.key).alias(dimension.key)] if dimension.has_surrogate else []
+    if carried:
+        aggregates.append(F.max_by(F.struct(*carried), F.struct(precedence)).alias("newest"))
+    members = stack([stored, incoming]).groupBy(*dimension.natural_key).agg(*aggregates)
+    members = members.withColumns({name: F.col(f"newest.{name}") for name in carried}).drop("newest")
+    if not dimension.has_surrogate:
+        return members
+    return fill_keys(members, dimension.key, dimension.natural_key, above=highest.get(dimension.key, 0))
 
 
 def _highest_keys(tx: Transaction, dimensions: Sequence[Dimension]) -> dict[str, int]:
@@ -117,12 +132,12 @@ def _highest_keys(tx: Transaction, dimensions: Sequence[Dimension]) -> dict[str,
     keyed = [dimension for dimension in dimensions if dimension.has_surrogate]
     if not keyed:
         return highest
-    holders = [tx.table(d.table).select(d.key) for d in keyed if tx.has_files(d.table)]
+    holders = [tx.unmerged(each.table).select(each.key) for each in keyed if tx.has_files(each.table)]
     if _KEYS_IN_USE not in tx.notes and tx.has_files(FACTS):
-        holders.append(tx.table(FACTS).select(*(dimension.key for dimension in _KEYED)))
+        holders.append(tx.unmerged(FACTS).select(*(dimension.key for dimension in _KEYED)))
     if holders:
         keys = stack(holders)
-        for key, value in keys.agg(*(F.max(name).alias(name) for name in keys.columns)).first().asDict().items():
-            highest[key] = max(highest.get(key, 0), value or 0)
+        for key, found in zip(keys.columns, keys.agg(*map(F.max, keys.columns)).first()):
+            highest[key] = max(highest.get(key, 0), found or 0)
     tx.notes[_KEYS_IN_USE] = highest
     return highest

@@ -10,7 +10,7 @@ from tallyhouse.model import BRONZE, DOCUMENT_COLUMNS, SOURCE
 from tallyhouse.operators.merge import latest
 from tallyhouse.operators.sequences import KeyedSequence, id_piece
 from tallyhouse.operators.skew import hot_keys, salted_join
-from tallyhouse.plans import audit
+from tallyhouse.sources import progress
 from tallyhouse.sources.warehouse import Warehouse, branch
 
 INCREMENT = "source_increment"
@@ -36,26 +36,24 @@ def capture_changes(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
     document's ``change_kind``. Documents without an id cannot be followed and are ignored.
     """
     with warehouse.transaction() as tx:
-        content = fingerprint(canonical_json("payload"))
-        source = latest(documents.where("mongo_id <> ''"), ["mongo_id"], "doc_seq").withColumn("now", content)
-        landed = audit.last_landed_rows(tx).where("mongo_id <> ''")
-        known = latest(landed.select("mongo_id", "bronze_id", content.alias("was")), ["mongo_id"], "bronze_id")
+        source = latest(documents.where("mongo_id <> ''"), ["mongo_id"], "doc_seq")
+        landed = progress.last_landed_rows(tx).where("mongo_id <> ''")
+        hashes = landed.select("mongo_id", "bronze_id", fingerprint(canonical_json("payload")).alias("was"))
+        both = source.join(latest(hashes, ["mongo_id"], "bronze_id"), "mongo_id", "full")
+        # New documents have nothing to be compared with, so their payloads stay out of Python.
+        now = fingerprint(canonical_json(F.when(F.isnotnull("was"), F.col("payload"))))
         kind = (
-            F.when(F.isnull("was"), "new")
-            .when(F.isnull("now"), "deleted")
-            .when(F.col("was") == F.col("now"), "unchanged")
+            F.when(F.isnull("bronze_id"), "new")
+            .when(F.isnull("doc_seq"), "deleted")
+            .when(F.col("was") == now, "unchanged")
             .otherwise("changed")
         )
-        to_load = kind.isin("new", "changed")
-        changes = source.join(known, "mongo_id", "full").withColumns(
-            {
-                "change_kind": kind,
-                "route": F.when(to_load, "load").otherwise("skip"),
-                "payload": F.when(to_load, F.col("payload")),
-            }
+        to_load = F.col("change_kind").isin("new", "changed")
+        changes = both.withColumn("change_kind", kind).withColumns(
+            {"route": F.when(to_load, "load").otherwise("skip"), "payload": F.when(to_load, F.col("payload"))}
         )
         tx.recreate(INCREMENT, {**DOCUMENT_COLUMNS, "change_kind": "string"})
-        written = tx.route(changes.drop("was", "now"), {"load": INCREMENT})
+        written = tx.route(changes.drop("was"), {"load": INCREMENT})
         return written.select("mongo_id", "change_kind", "doc_seq", "bronze_id")
 
 

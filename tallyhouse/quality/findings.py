@@ -9,8 +9,8 @@ from tallyhouse.functions.amounts import net_amount
 from tallyhouse.functions.json_text import fingerprint
 from tallyhouse.functions.text import is_blank, names_where
 from tallyhouse.model import BRONZE, FACTS, SILVER
-from tallyhouse.plans import audit
 from tallyhouse.quality import faults
+from tallyhouse.sources import progress
 from tallyhouse.sources.warehouse import read_tables
 
 
@@ -50,7 +50,7 @@ def dq_missing_facts(spark: SparkSession, location: str) -> DataFrame:
     """
     tables = read_tables(spark, location)
     facts = tables.table(FACTS)
-    unloaded = faults.rows_without_fact(tables.table(SILVER, audit.batch_ids(tables, audit.LOADED)), facts)
+    unloaded = faults.rows_without_fact(tables.table(SILVER, progress.batch_ids(tables, progress.LOADED)), facts)
     holders = facts.selectExpr("order_id", "silver_id AS fact_silver_id", "true AS has_fact")
     cause = (
         F.when(F.isnull("has_fact"), "absent")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import micros_between
 from tallyhouse.model import BATCH_RUNS
-from tallyhouse.plans import audit
 from tallyhouse.quality.checks import CHECKS, RESULT_COLUMNS, run_checks
+from tallyhouse.sources import progress
 from tallyhouse.sources.warehouse import read_tables
 
 
@@ -17,7 +17,7 @@ def latest_batch_status(spark: SparkSession, location: str) -> DataFrame:
     runs = read_tables(spark, location).table(BATCH_RUNS)
     newest = runs.orderBy(F.desc("started_at"), F.desc("batch_id")).limit(1)
     elapsed = micros_between("started_at", "finished_at").alias("elapsed_micros")
-    return newest.select("batch_id", "status", *audit.COUNTERS, elapsed)
+    return newest.select("batch_id", "status", *progress.COUNTERS, elapsed)
 
 
 def latest_batch_quality_report(spark: SparkSession, location: str) -> DataFrame:
@@ -25,4 +25,4 @@ def latest_batch_quality_report(spark: SparkSession, location: str) -> DataFrame
     tables = read_tables(spark, location)
     names = [check.name for check in sorted(CHECKS, key=lambda check: (check.layer, check.name))]
     line_no = F.array_position(F.lit(names), F.col("check_name")).cast("int").alias("line_no")
-    return run_checks(tables, audit.batch_ids(tables, audit.LOADED)[-1:]).select(line_no, *RESULT_COLUMNS)
+    return run_checks(tables, progress.batch_ids(tables, progress.LOADED)[-1:]).select(line_no, *RESULT_COLUMNS)

@@ -9,8 +9,8 @@ from tallyhouse.functions.amounts import or_zero
 from tallyhouse.functions.text import squeeze, strip
 from tallyhouse.model import ADDRESS, CUSTOMER, FACTS
 from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.scratch import materialize
 from tallyhouse.operators.skew import salted_join
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import read_tables
 
 MIN_PHONE_DIGITS = 7

@@ -9,8 +9,8 @@ from tallyhouse.cleaning.document import with_string_fields
 from tallyhouse.functions.amounts import AMOUNT, net_amount
 from tallyhouse.functions.text import ALL, or_unknown
 from tallyhouse.model import DATE, FACTS, PRODUCT, RETAILER, SILVER, TABLES
-from tallyhouse.plans.star import with_members
 from tallyhouse.sources.documents import stored_documents
+from tallyhouse.sources.members import with_members
 from tallyhouse.sources.warehouse import Transaction, branch, read_tables
 
 BUYER_SKETCHES = "buyer_sketches"
@@ -58,13 +58,14 @@ def approx_order_value_quantiles(spark: SparkSession, location: str) -> DataFram
     sales = with_members(tables.table(FACTS), tables, PRODUCT, how="left").select(
         or_unknown("product_category"), "quantity", net_amount().alias("net")
     )
-    quantiles = F.percentile_approx(F.col("net").cast("double"), list(QUANTILES.values()), QUANTILE_ACCURACY)
+    as_double = F.col("net").cast("double")
+    quantiles = F.percentile_approx(as_double, list(QUANTILES.values()), QUANTILE_ACCURACY)
     sketched = sales.groupBy("product_category").agg(F.count("*").alias("order_count"), quantiles.alias("values"))
 
     # The sketch holds doubles, which lose cents in vast amounts. Those are traced back to their facts, by
     # a filter that lets Parquet skip all ordinary rows.
     vast = sales.where(~F.col("quantity").between(-_ORDINARY_QUANTITY, _ORDINARY_QUANTITY))
-    originals = vast.groupBy("product_category", F.col("net").cast("double").alias("value")).agg(F.min("net").alias("net"))
+    originals = vast.groupBy("product_category", as_double.alias("value")).agg(F.min("net").alias("net"))
     exact = F.coalesce("net", F.col("value").cast(AMOUNT))
     return (
         sketched.select("product_category", "order_count", F.posexplode("values").alias("place", "value"))

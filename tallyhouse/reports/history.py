@@ -10,10 +10,10 @@ from tallyhouse.functions.dates import HOUR, month_start, time_slot, utc_date
 from tallyhouse.functions.text import names_where
 from tallyhouse.model import CUSTOMER, MEASURES, SILVER
 from tallyhouse.operators.merge import latest
+from tallyhouse.operators.scratch import materialize
 from tallyhouse.operators.sequences import KeyedSequence, id_piece
 from tallyhouse.operators.skew import hot_keys
-from tallyhouse.plans import audit
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources import progress
 from tallyhouse.sources.warehouse import read_tables
 
 
@@ -62,7 +62,7 @@ def sales_as_of_each_batch(spark: SparkSession, location: str) -> DataFrame:
     totalled per such span first, and only the totals are repeated for every batch in the span.
     """
     tables = read_tables(spark, location)
-    batches = audit.batch_ids(tables, audit.CLEANED)
+    batches = progress.batch_ids(tables, progress.CLEANED)
     in_order = F.lit(batches).cast("array<string>")
     loads = tables.table(SILVER, batches).select(
         "order_id",

@@ -10,8 +10,8 @@ from tallyhouse.functions.dates import micros_between, whole_seconds
 from tallyhouse.functions.text import or_unknown
 from tallyhouse.model import BRONZE, REJECTED, SILVER
 from tallyhouse.operators.merge import earliest, latest
+from tallyhouse.operators.scratch import materialize
 from tallyhouse.operators.skew import salted_join
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import read_tables
 
 

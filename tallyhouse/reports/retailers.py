@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.amounts import gross_amount, net_amount, or_zero
 from tallyhouse.functions.dates import month_start
 from tallyhouse.model import DATE, FACTS, RETAILER
-from tallyhouse.plans.star import with_members
+from tallyhouse.sources.members import with_members
 from tallyhouse.sources.warehouse import read_tables
 
 

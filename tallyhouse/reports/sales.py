@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.amounts import AMOUNT, gross_amount, net_amount
+from tallyhouse.functions.amounts import gross_amount, net_amount
 from tallyhouse.functions.text import ALL, or_unknown
 from tallyhouse.model import ADDRESS, CUSTOMER, DATE, FACTS, MEASURES, PAYMENT, PRODUCT, RETAILER
-from tallyhouse.plans.star import with_members
+from tallyhouse.sources.members import with_members
 from tallyhouse.sources.warehouse import read_tables
 
+# Per grain, finest first: whether a customer's day is their first in its period, given their previous day.
+_FIRST_VISIT = {
+    "day": "true",
+    "month": "previous IS NULL OR previous < trunc(full_date, 'month')",
+    "year": "previous IS NULL OR previous < trunc(full_date, 'year')",
+    "all": "previous IS NULL",
+}
+
 
 def fact_listing(spark: SparkSession, location: str) -> DataFrame:
     """Every fact with its measures, its lineage and its exact gross and net amounts."""
@@ -26,32 +34,43 @@ def star_join_listing(spark: SparkSession, location: str) -> DataFrame:
 
 
 def sales_calendar_rollup(spark: SparkSession, location: str) -> DataFrame:
-    """Orders, exact distinct customers, units and amounts by day, month, year and overall."""
+    """Orders, exact distinct customers, units and amounts by day, month, year and overall.
+
+    A customer is counted on their first day in each period. That makes distinct customers a sum like
+    the other measures, so only the daily totals are rolled up, not the facts.
+    """
     tables = read_tables(spark, location)
     measures = {
         "order_count": F.lit(1),
         "units": F.col("quantity"),
         "gross_amount": gross_amount(),
-        "discount_amount": F.col("discount").cast(AMOUNT),
-        "tax_amount": F.col("tax").cast(AMOUNT),
+        "discount_amount": F.col("discount"),
+        "tax_amount": F.col("tax"),
     }
+    sums = [F.sum(name).alias(name) for name in measures]
+    # The window holds at most one row per day of the calendar.
+    previous = F.lag("full_date").over(Window.partitionBy("customer_key").orderBy("full_date"))
+    days = (
+        with_members(tables.table(FACTS), tables, DATE)
+        .groupBy("customer_key", "full_date")
+        .agg(*(F.sum(value).alias(name) for name, value in measures.items()))
+        .withColumn("previous", previous)
+        .groupBy("full_date")
+        .agg(*sums, *(F.count_if(F.expr(first)).alias(f"new_in_{grain}") for grain, first in _FIRST_VISIT.items()))
+    )
     day = F.col("full_date").cast("string")
-    periods = {"year": F.substring_index(day, "-", 1), "month": F.substring_index(day, "-", 2), "day": day}
-    sales = tables.table(FACTS).join(tables.table(DATE.table).withColumns(periods), "date_key")
-    grain = F.array(*map(F.lit, ("all", *periods)))[sum(F.isnotnull(name).cast("int") for name in periods)]
-    return (
-        sales.rollup(*periods)
-        .agg(
-            F.count_distinct("customer_key").alias("customers"),
-            *(F.sum(value).alias(name) for name, value in measures.items()),
-        )
-        .where("order_count > 0")
-        .select(
-            grain.alias("grain"),
-            F.coalesce("day", "month", "year", F.lit("all")).alias("period_label"),
-            *("order_count", "customers", "units", "gross_amount", "discount_amount", "tax_amount"),
-            F.expr("gross_amount - discount_amount + tax_amount AS net_amount"),
-        )
+    labels = {"year": F.substring_index(day, "-", 1), "month": F.substring_index(day, "-", 2), "day": day}
+    level = F.bit_count(F.grouping_id())
+    periods = days.withColumns(labels).rollup(*labels).agg(
+        F.lit(list(_FIRST_VISIT))[level].alias("grain"),
+        F.array(*(F.sum(f"new_in_{grain}") for grain in _FIRST_VISIT))[level].alias("customers"),
+        *sums,
+    )
+    return periods.select(
+        "grain",
+        F.coalesce("day", "month", "year", F.lit("all")).alias("period_label"),
+        *("order_count", "customers", "units", "gross_amount", "discount_amount", "tax_amount"),
+        F.expr("gross_amount - discount_amount + tax_amount AS net_amount"),
     )
 
 

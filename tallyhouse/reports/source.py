@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from tallyhouse.cleaning.strict import accepted_orders
 from tallyhouse.functions.amounts import net_amount
 from tallyhouse.functions.dates import DAY, HOUR, micros_between, month_start, utc_date, whole_seconds
-from tallyhouse.functions.json_text import json_members
+from tallyhouse.functions.json_text import fingerprint, json_members
 from tallyhouse.functions.json_values import parse_json
 from tallyhouse.functions.text import first_name_where
+from tallyhouse.model import SOURCE
 from tallyhouse.operators.merge import earliest
+from tallyhouse.operators.scratch import materialize
 from tallyhouse.sources.documents import stored_documents
+from tallyhouse.sources.warehouse import read_tables
 
 # The bands of delay, each with the time at which it ends.
 DELAY_BANDS = {"negative": 0, "under_1h": HOUR, "under_1d": DAY, "under_7d": 7 * DAY, "under_30d": 30 * DAY}
@@ -21,17 +24,24 @@ DELAY_BANDS = {"negative": 0, "under_1h": HOUR, "under_1d": DAY, "under_7d": 7 *
 def payload_schema_profile(spark: SparkSession, location: str) -> DataFrame:
     """Per month, the documents that have each JSON path with each type, so that drift shows.
 
-    Documents are first grouped by their whole structure, of which there are few. Only one example
-    per structure is then taken apart into paths.
+    Documents are first counted by a hash of their whole structure, so no payload is shuffled. Then one
+    example per structure is fetched and taken apart into paths.
     """
-    versions = stored_documents(spark, location).select("doc_seq", "written_at", "payload").distinct()
-    structures = versions.groupBy(
-        month_start(utc_date("written_at")).alias("written_month"),
-        F.schema_of_variant(parse_json("payload")).alias("structure"),
-    ).agg(F.count("*").alias("documents"), F.min("doc_seq").alias("doc_seq"), F.first("payload").alias("example"))
-    members = json_members(F.when(F.isnotnull("structure"), F.col("example")))
+    structure = fingerprint(F.schema_of_variant(parse_json("payload"))).alias("structure")
+    month = month_start(utc_date("written_at")).alias("written_month")
+    structures = materialize(
+        stored_documents(spark, location)
+        .select("doc_seq", month, structure)
+        .distinct()
+        .groupBy("written_month", "structure")
+        .agg(F.count("*").alias("documents"), F.min("doc_seq").alias("doc_seq"))
+    )
+    payloads = read_tables(spark, location).table(SOURCE).select("doc_seq", "payload")
+    members = json_members(F.when(F.isnotnull("structure"), F.col("payload")))
     return (
-        structures.select("written_month", "documents", "doc_seq", F.inline_outer(members))
+        payloads.join(structures, "doc_seq")
+        .distinct()
+        .select("written_month", "documents", "doc_seq", F.inline_outer(members))
         .fillna({"json_path": "$", "json_type": "invalid"})
         .groupBy("written_month", "json_path", "json_type")
         .agg(F.sum("documents").alias("documents"), F.min("doc_seq").alias("first_doc_seq"))

@@ -7,6 +7,8 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+from tallyhouse.operators.scratch import scratch_location
+
 
 class Folder:
     """A folder, addressed through Hadoop's file system API. Paths given to it are relative."""
@@ -43,3 +45,13 @@ class Folder:
 
     def _resolve(self, name: str):
         return self._hadoop_path(self.path(name))
+
+
+class StagingFolder(Folder):
+    """A new, uniquely named folder in scratch space, for rows that are needed only for a while."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, scratch_location(spark, "staging"))
+
+    def discard(self) -> None:
+        self._fs.delete(self._resolve(""), True)

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from tallyhouse.model import TABLES, Columns, ddl
 from tallyhouse.operators.execution import concurrently
 from tallyhouse.operators.merge import latest
-from tallyhouse.sources.filesystem import Folder
-from tallyhouse.sources.scratch import scratch_location
+from tallyhouse.operators.scratch import scratch_location
+from tallyhouse.sources.filesystem import Folder, StagingFolder
 
 MANIFESTS = "_manifests"
 ROUTED = "routed"
@@ -73,15 +73,18 @@ class Snapshot:
 
     def lookup(self, name: str, keys: DataFrame) -> DataFrame:
         """The rows whose key columns match a row of ``keys``; only their versions are merged."""
-        rows = self._scan(name, self._segments(name))
-        return self._current(name, rows.join(keys, keys.columns, "left_semi"))
+        return self._current(name, self.unmerged(name).join(keys, keys.columns, "left_semi"))
+
+    def unmerged(self, name: str) -> DataFrame:
+        """All rows in a table's files, including those that an upsert has since replaced."""
+        return self._scan(name, self._segments(name))
 
     def has_files(self, name: str) -> bool:
         return name in self.tables and bool(self.tables[name].segments)
 
     def highest(self, name: str, column: str) -> int:
         """The greatest value of an id column, 0 if the table is empty."""
-        return (self.table(name).agg(F.max(column)).first()[0] or 0) if self.has_files(name) else 0
+        return (self.unmerged(name).agg(F.max(column)).first()[0] or 0) if self.has_files(name) else 0
 
     def register_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name."""
@@ -106,9 +109,19 @@ class Snapshot:
         return segment.path if ":/" in segment.path else self.folder.path(segment.path)
 
 
+@dataclass
 class Transaction(Snapshot):
     """The next version of a warehouse while it is being written. It reads its own writes."""
 
+    staging: StagingFolder | None = None
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Write out rows that are read several times. They are discarded when the transaction ends."""
+        self.staging = self.staging or StagingFolder(self.spark)
+        location = self.staging.path(uuid.uuid4().hex)
+        rows.write.parquet(location)
+        return self.spark.read.schema(rows.schema).parquet(location)
+
     def define(self, name: str, columns: Columns) -> None:
         """Create a table or add the columns it lacks. Older files stay, and read as null in them."""
         table = self.tables.setdefault(name, Table({}))
@@ -235,10 +248,18 @@ class Warehouse:
         draft = self.transaction_type(
             self.spark, self.folder, base.version + 1, copy.deepcopy(base.tables), copy.deepcopy(base.notes)
         )
-        yield draft
+        try:
+            yield draft
+        finally:
+            if draft.staging:
+                draft.staging.discard()
         if (draft.tables, draft.notes) != (base.tables, base.notes):
             self._publish(draft.version, draft.tables, draft.notes)
 
+    def create(self, layout: Mapping[str, Columns] = TABLES) -> None:
+        """Start this new warehouse with empty tables."""
+        self._publish(1, {name: Table(dict(columns)) for name, columns in layout.items()}, {})
+
     def start_from(self, origin: Snapshot) -> None:
         """Make this new warehouse a branch of ``origin``: it shares its files but never changes them."""
         tables = copy.deepcopy(origin.tables)

@@ -10,7 +10,7 @@ from tallyhouse.cleaning import strict
 from tallyhouse.cleaning.document import with_string_fields
 from tallyhouse.functions.dates import DAY, floor_div, whole_seconds
 from tallyhouse.functions.text import strip
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.operators.merge import stack
 from tallyhouse.sources.warehouse import Transaction, Warehouse
 from tallyhouse.streaming.increments import commit_increments, replay
 
@@ -27,6 +27,7 @@ _WINDOW_COLUMNS = {
     "alert_level": "string",
 }
 _SUBMISSION_COLUMNS = {"doc_seq": "bigint", "order_id": "string", "mongo_id": "string", "micros": "bigint"}
+_CELL = ["order_id", "slot", "mongo_id", "is_new"]
 _PAIR_COLUMNS = {"first_seq": "bigint", "second_seq": "bigint", "order_id": "string", "gap_seconds": "bigint"}
 
 
@@ -60,43 +61,60 @@ def start_resubmission_alerts(documents: DataFrame, warehouse: Warehouse, every:
     """Append an alert for every two versions that give one order different document ids within two days.
 
     Earlier submissions are kept in a table, and each increment is compared with those of its orders.
+    Every join side is written out first, which lets Spark broadcast it or split a dominant order.
     """
 
     def write(tx: Transaction, arrived: DataFrame) -> None:
         tx.define(SUBMISSIONS, _SUBMISSION_COLUMNS)
         tx.define(RESUBMISSIONS, _PAIR_COLUMNS)
-        submitted = materialize(_submissions(arrived), tx.spark)
-        new = tx.append(SUBMISSIONS, submitted.join(tx.lookup(SUBMISSIONS, submitted.select("doc_seq")), "doc_seq", "left_anti"))
-        known = tx.lookup(SUBMISSIONS, new.select("order_id").distinct())
-        flagged = known.join(new.selectExpr("doc_seq", "true AS is_new"), "doc_seq", "left").fillna(False)
-        tx.append(RESUBMISSIONS, resubmitted_pairs(flagged))
+        stored = tx.table(SUBMISSIONS)
+        new = tx.append(SUBMISSIONS, arrived)
+        orders = tx.stage(new.select("order_id").distinct())
+        earlier = tx.stage(stored.join(orders, "order_id", "left_semi"))
+        known = stack([earlier.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True))])
+        known = known.withColumn("slot", floor_div(F.col("micros"), RESUBMISSION_GAP))
+        tx.append(RESUBMISSIONS, _pairs(tx.stage(_matching_cells(known)), known))
 
-    return commit_increments(documents, warehouse, "resubmission_alerts", write, every=every)
+    submissions = _submissions(documents).dropDuplicates(["doc_seq"])
+    return commit_increments(submissions, warehouse, "resubmission_alerts", write, every=every)
 
 
-def resubmitted_pairs(submissions: DataFrame) -> DataFrame:
-    """The pairs to alert on in which at least one submission ``is_new``.
+def stream_quality_monitor(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Per sliding window of write time: document versions, rejects, missing order ids and alert level."""
+    return replay(spark, location, output, start_quality_monitor).table(QUALITY_WINDOWS).select(*_WINDOW_COLUMNS)
 
-    Submissions are gathered into cells by order, document and two-day slot, and only cells of different
-    documents in neighbouring slots are matched. The many versions of one document are never compared
-    with each other, so the work follows the number of alerts, not the square of an order's rows.
-    """
-    cell = ["order_id", "slot", "mongo_id", "is_new"]
-    rows = materialize(submissions.withColumn("slot", floor_div(F.col("micros"), RESUBMISSION_GAP)))
-    cells = rows.groupBy(*cell).agg(F.min("micros").alias("first"), F.max("micros").alias("last"))
 
-    def other(side: DataFrame) -> DataFrame:
-        return side.withColumnsRenamed({name: f"other_{name}" for name in side.columns if name != "order_id"})
+def stream_resubmitted_orders(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """The pairs of versions in which one order came under two document ids within two days."""
+    return replay(spark, location, output, start_resubmission_alerts).table(RESUBMISSIONS)
+
 
-    matches = (
+def _submissions(documents: DataFrame) -> DataFrame:
+    identified = with_string_fields(documents.where("mongo_id IS NOT NULL"), "order_id")
+    columns = "doc_seq", strip("order_id").alias("order_id"), "mongo_id", F.unix_micros("written_at").alias("micros")
+    return identified.select(*columns).where("order_id <> ''")
+
+
+def _matching_cells(submissions: DataFrame) -> DataFrame:
+    """Gather submissions by order, two-day slot and document, and match the cells that can raise an alert.
+
+    Only cells of different documents in neighbouring slots meet, one of them new. The many versions of
+    one document are never compared with each other, so the work follows the number of alerts.
+    """
+    cells = submissions.groupBy(*_CELL).agg(F.min("micros").alias("first"), F.max("micros").alias("last"))
+    return (
         cells.where("is_new")
-        .withColumn("other_slot", F.expr("explode(sequence(slot - 1, slot + 1))"))
-        .join(other(cells), ["order_id", "other_slot"])
+        .withColumn("other_slot", F.expr("explode(array(slot - 1, slot, slot + 1))"))
+        .join(_as_other(cells), ["order_id", "other_slot"])
         .where("mongo_id < other_mongo_id OR (mongo_id > other_mongo_id AND NOT other_is_new)")
         .where(F.expr("greatest(first - other_last, other_first - last)") <= RESUBMISSION_GAP)
     )
+
+
+def _pairs(matches: DataFrame, submissions: DataFrame) -> DataFrame:
     gap = F.abs(F.col("micros") - F.col("other_micros"))
-    pairs = matches.join(rows, cell).join(other(rows), other(rows.select(*cell)).columns)
+    other_cell = _as_other(submissions.select(*_CELL)).columns
+    pairs = matches.join(submissions, _CELL).join(_as_other(submissions), other_cell)
     return pairs.where(gap <= RESUBMISSION_GAP).select(
         F.least("doc_seq", "other_doc_seq").alias("first_seq"),
         F.greatest("doc_seq", "other_doc_seq").alias("second_seq"),
@@ -105,17 +123,5 @@ def resubmitted_pairs(submissions: DataFrame) -> DataFrame:
     )
 
 
-def stream_quality_monitor(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Per sliding window of write time: document versions, rejects, missing order ids and alert level."""
-    return replay(spark, location, output, start_quality_monitor).table(QUALITY_WINDOWS).select(*_WINDOW_COLUMNS)
-
-
-def stream_resubmitted_orders(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """The pairs of versions in which one order came under two document ids within two days."""
-    return replay(spark, location, output, start_resubmission_alerts).table(RESUBMISSIONS)
-
-
-def _submissions(documents: DataFrame) -> DataFrame:
-    identified = with_string_fields(documents.where("mongo_id IS NOT NULL"), "order_id")
-    columns = "doc_seq", strip("order_id").alias("order_id"), "mongo_id", F.unix_micros("written_at").alias("micros")
-    return identified.select(*columns).where("order_id <> ''").distinct()
+def _as_other(side: DataFrame) -> DataFrame:
+    return side.withColumnsRenamed({name: f"other_{name}" for name in side.columns if name != "order_id"})

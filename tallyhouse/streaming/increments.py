@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.model import SOURCE
-from tallyhouse.sources.documents import stream_documents, write_documents
+from tallyhouse.operators.execution import spread
+from tallyhouse.sources.documents import read_documents, stream_documents
 from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.warehouse import Snapshot, Transaction, Warehouse, output_warehouse, read_tables
 
@@ -63,11 +64,12 @@ def _as_stream(tables: Snapshot, workspace: Folder) -> DataFrame:
     copy is kept with the stream's checkpoint, where a restart finds it.
     """
     spark, source, segments = tables.spark, tables.table(SOURCE), tables.tables[SOURCE].segments
-    files = len(source.inputFiles())
-    if len(segments) == 1 and files >= REPLAY_INCREMENTS:
+    if len(segments) == 1 and len(source.inputFiles()) >= REPLAY_INCREMENTS:
         folder = tables.locate(segments[0])
     else:
-        folder, files = workspace.path(_ARRIVALS), max(REPLAY_INCREMENTS * spark.sparkContext.defaultParallelism, files)
+        folder = workspace.path(_ARRIVALS)
         if not workspace.exists(f"{_ARRIVALS}/_SUCCESS"):
-            write_documents(source.repartition(files), folder)
+            rows_per_file = source.count() // (REPLAY_INCREMENTS * spark.sparkContext.defaultParallelism) + 1
+            spread(source).write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    files = len(read_documents(spark, folder).inputFiles())
     return stream_documents(spark, folder, files_per_increment=math.ceil(files / REPLAY_INCREMENTS))

@@ -13,9 +13,9 @@ from tallyhouse.functions.amounts import AMOUNT, gross_amount, net_amount
 from tallyhouse.functions.dates import utc_date
 from tallyhouse.model import ADDRESS, CUSTOMER, FACTS, MEASURES, ORDER_COLUMNS, PAYMENT, PRODUCT, RETAILER
 from tallyhouse.operators.merge import latest
-from tallyhouse.operators.totals import restate_totals
 from tallyhouse.plans import star
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.plans.totals import restate_totals
+from tallyhouse.sources.members import with_members
 from tallyhouse.sources.warehouse import Transaction, Warehouse, read_tables
 from tallyhouse.streaming.increments import commit_increments, replay
 
@@ -39,16 +39,12 @@ _STOCK_COLUMNS = {
 def start_star(documents: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Upsert the dimensions and the facts per increment, together, so no fact ever lacks its members.
 
-    Facts and changing members remember the ``doc_seq`` that they came from, and yield only to a greater
-    one. That makes repeated and late rows harmless, without any state in the stream.
+    The tables remember the ``doc_seq`` that each row came from. That makes repeated and late documents
+    harmless, without any state in the stream.
     """
 
     def write(tx: Transaction, arrived: DataFrame) -> None:
-        for table in (FACTS, CUSTOMER.table, PRODUCT.table, RETAILER.table):
-            tx.define(table, {"doc_seq": "bigint"})
-        orders = star.with_calendar(materialize(accepted_orders(arrived.select("doc_seq", "payload")), tx.spark))
-        star.load_dimensions(tx, orders, "doc_seq")
-        tx.upsert(FACTS, star.build_facts(tx, orders, "doc_seq"), ["order_id"], version="doc_seq")
+        star.load_increment(tx, tx.stage(accepted_orders(arrived.select("doc_seq", "payload"))), "doc_seq")
 
     return commit_increments(documents, warehouse, "star", write, every=every)
 
@@ -60,11 +56,11 @@ def start_daily_sales(documents: DataFrame, warehouse: Warehouse, every: str | N
     def write(tx: Transaction, arrived: DataFrame) -> None:
         tx.define(DAILY_SALES, {**_DAY, **_TOTALS})
         tx.define(COUNTED_ORDERS, _COUNTED)
-        orders = accepted_orders(arrived).withColumn("sale_date", utc_date("sold_at")).select(*_COUNTED)
-        orders = materialize(orders, tx.spark)
-        counted = materialize(tx.lookup(COUNTED_ORDERS, orders.select("order_id").distinct()))
-        newest = tx.upsert(COUNTED_ORDERS, latest(orders.unionByName(counted), ["order_id"], "doc_seq"), ["order_id"], "doc_seq")
-        restate_totals(tx, DAILY_SALES, list(_DAY), amounts, added=newest, withdrawn=counted)
+        orders = tx.stage(accepted_orders(arrived).withColumn("sale_date", utc_date("sold_at")).select(*_COUNTED))
+        counted = tx.stage(tx.lookup(COUNTED_ORDERS, orders.select("order_id").distinct()))
+        newest = latest(orders.unionByName(counted), ["order_id"], "doc_seq")
+        to_count = tx.upsert(COUNTED_ORDERS, newest, ["order_id"], "doc_seq")
+        restate_totals(tx, DAILY_SALES, list(_DAY), amounts, added=to_count, withdrawn=counted)
 
     return commit_increments(documents, warehouse, "daily_sales", write, every=every)
 
@@ -96,7 +92,7 @@ def start_stock_levels(
 def stream_star_upsert(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """The star that the stream builds from nothing: each order's newest valid version, with its members."""
     tables = replay(spark, location, output, start_star)
-    return star.with_members(tables.table(FACTS), tables, CUSTOMER, PRODUCT, RETAILER, ADDRESS, PAYMENT).select(
+    return with_members(tables.table(FACTS), tables, CUSTOMER, PRODUCT, RETAILER, ADDRESS, PAYMENT).select(
         *("order_id", "doc_seq", "date_key", *MEASURES),
         *("customer_id", "customer_name", "product_id", "product_name", "retailer_id", "retailer_name"),
         *("province_city", "payment_type"),

@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.cleaning.strict import accepted_orders
 from tallyhouse.functions.dates import MINUTE, micros_between, time_slot
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Transaction, Warehouse
 from tallyhouse.streaming.increments import commit_increments, replay
 
@@ -32,7 +31,7 @@ def start_sessions(documents: DataFrame, warehouse: Warehouse, every: str | None
 
     def write(tx: Transaction, events: DataFrame) -> None:
         tx.define(SESSIONS, _SESSION_COLUMNS)
-        arrived = materialize(_bursts(events), tx.spark)
+        arrived = tx.stage(_bursts(events))
         stored = tx.lookup(SESSIONS, arrived.select("customer_id").distinct()).where("event_count > 0")
         changes = merge_sessions(stored.select(*_SESSION_COLUMNS), arrived)
         tx.upsert(SESSIONS, changes, ["customer_id", "session_start"])

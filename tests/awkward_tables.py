@@ -18,6 +18,7 @@ EMPTY_BATCHES = {"e0": (9, 0), "e1": (0, 1), "e2": (0, 3)}
 CUSTOMERS = ["CU-WALKIN"] * 6 + ["C-1"] * 6 + [f"C-{n}" for n in range(2, 14)] + ["c-1", "C-1 ", " "]
 PRODUCTS = ["P-1"] * 5 + [f"P-{n}" for n in range(2, 12)] + ["p-1", "Ｐ-1", "😀"]
 ORDERS = ["ORD-1001"] * 30 + [f"ORD-{n}" for n in range(60)] + ["ORD-SCALE-1", " ORD-SCALE-2", "ord-scale-3"]
+DATE_KEYS = [20250901, 20251130, 20251231, 20260101, 20260107, 20260131, 20260201, 20260228, 20260301]
 NOT_ORDERS = [None, "", "7", "null", '"again"', f"[{order()}]", order()[:90], order() + "}", "{}"]
 DEFECTS = {
     "order_id": [ABSENT, None, "", "  ", "\t ", 0, 42, False, [], " ORD-7\t"],
@@ -183,7 +184,7 @@ def _fact(draw: random.Random, order_id: str) -> dict:
         "retailer_key": draw.choice([1, 1, 1, 1, 2, 4]),
         "address_key": draw.randrange(1, 9),
         "payment_key": draw.choice([1, 1, 2]),
-        "date_key": draw.choice([20250901, 20251130, 20251231, 20260101, 20260107, 20260131, 20260201, 20260228, 20260301]),
+        "date_key": draw.choice(DATE_KEYS),
         **_measures(draw),
         "loaded_at": START,
         "batch_id": draw.choice([None, _batch(draw, "only-in-facts")]),
@@ -202,7 +203,7 @@ def _dimensions(draw: random.Random) -> dict[str, list[dict]]:
                 "customer_id": name,
                 "customer_name": "Ada Vel",
                 "phone_number": draw.choice([None, "000-0000", "123456", f"555-010{key // 2}", f"(555) 010{key // 2}"]),
-                "email": draw.choice([None, "none", f"u{(key + 1) // 2}@mail.example", f" U{(key + 1) // 2}@MAIL.example"]),
+                "email": draw.choice([None, "none", f"u{(key + 1) // 2}@a.test", f" U{(key + 1) // 2}@A.test"]),
             }
             for key, name in enumerate(sorted(set(CUSTOMERS)), 1)
         ],
@@ -216,7 +217,9 @@ def _dimensions(draw: random.Random) -> dict[str, list[dict]]:
             }
             for key, name in enumerate(sorted(set(PRODUCTS)), 1)
         ],
-        "dim_retailer": [{"retailer_key": n, "retailer_id": f"R-{n}", "retailer_name": "Corner Shop"} for n in (1, 2, 3)],
+        "dim_retailer": [
+            {"retailer_key": key, "retailer_id": f"R-{key}", "retailer_name": "Corner Shop"} for key in (1, 2, 3)
+        ],
         "dim_address": [
             {"address_key": key, "street": street, "commune_ward": "North", "province_city": "Alder City"}
             for key, street in enumerate(streets, 1)

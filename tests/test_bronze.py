@@ -87,7 +87,8 @@ def test_change_capture_compares_content_and_stores_the_increment(spark, request
         was, now = old.get(mongo_id, {}), new.get(mongo_id, {})
         same = respelled(was.get("payload")) == respelled(now.get("payload"))
         kind = "new" if not was else "deleted" if not now else "unchanged" if same else "changed"
-        return {"mongo_id": mongo_id, "change_kind": kind, "doc_seq": now.get("doc_seq"), "bronze_id": was.get("bronze_id")}
+        sides = {"doc_seq": now.get("doc_seq"), "bronze_id": was.get("bronze_id")}
+        return {"mongo_id": mongo_id, "change_kind": kind, **sides}
 
     changes = [change(mongo_id) for mongo_id in {*old, *new} if mongo_id]
     assert_same_rows(versions.source_change_capture(spark, location, str(tmp_path)), changes)

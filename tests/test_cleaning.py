@@ -130,4 +130,5 @@ def test_names_are_tidied(spark):
 def test_single_fields_are_read_only_where_they_are_strings(spark):
     payloads = [order(order_id=" 7 ", customer=1), order(order_id=7), order() + "]", '{"ORDER_ID": "x"}', None]
     rows = cleaned(spark, lambda rows: with_string_fields(rows, "order_id", "customer_id"), payloads)
-    assert [(row["order_id"], row["customer_id"]) for row in rows] == [(" 7 ", None), (None, "C-1"), *[(None, None)] * 3]
+    found = [(row["order_id"], row["customer_id"]) for row in rows]
+    assert found == [(" 7 ", None), (None, "C-1"), *[(None, None)] * 3]

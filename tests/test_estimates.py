@@ -66,7 +66,7 @@ def test_hot_keys_include_all_dominant_values_and_no_rare_ones(spark, location):
     for kind in ("customer", "product", "retailer"):
         exact = f"""
             SELECT id ->> '$' AS key, count(*) AS n
-            FROM (SELECT if(json_valid(payload), json_extract(payload, '$.{kind}.{kind}_id'), NULL) AS id FROM order_docs)
+            FROM (SELECT try(json_extract(payload, '$.{kind}.{kind}_id')) AS id FROM order_docs)
             WHERE json_type(id) = 'VARCHAR' AND key <> '' GROUP BY 1"""
         counts = {row["key"]: row["n"] for row in run_sql(location, exact)}
         total = sum(counts.values())

@@ -9,7 +9,7 @@ from tallyhouse.definitions import definition
 from tallyhouse.model import FACTS, PRODUCT, SILVER
 from tallyhouse.models import anomalies, categories, demand, recommendations, repeat_purchase, segments
 from tallyhouse.operators.merge import latest, update_where
-from tallyhouse.reports.calendar import with_age
+from tallyhouse.sources.members import with_age
 from tallyhouse.sources.warehouse import branch, read_tables
 from tests.support import assert_same_rows, by_key, records, run_sql
 
@@ -78,7 +78,8 @@ def test_the_forecast_beats_the_recent_mean(spark, request, tables, ratio):
 
 def test_the_forecast_covers_every_day_and_ignores_the_period_it_predicts(spark, awkward):
     forecast = demand.category_demand_forecast(spark, awkward)
-    assert_same_rows(forecast.where("forecast_orders >= 0").drop("forecast_orders"), run_sql(awkward, definition("demand_to_forecast")))
+    expected = run_sql(awkward, definition("demand_to_forecast"))
+    assert_same_rows(forecast.where("forecast_orders >= 0").drop("forecast_orders"), expected)
     blind = demand.category_demand_forecast(spark, without_last_days(spark, awkward, 28))
     assert_same_rows(blind.drop("actual_orders"), forecast.drop("actual_orders"))
 
@@ -95,8 +96,11 @@ def test_returning_customers_get_higher_probabilities(spark, request, tables):
 
 
 def test_later_purchases_change_no_probability(spark, sample):
-    full, blind = (repeat_purchase.repeat_purchase_model(spark, at) for at in (sample, without_last_days(spark, sample, 60)))
-    assert by_key(blind, "customer_id", "probability") == pytest.approx(by_key(full, "customer_id", "probability"), abs=1e-9)
+    full, blind = (
+        by_key(repeat_purchase.repeat_purchase_model(spark, location), "customer_id", "probability")
+        for location in (sample, without_last_days(spark, sample, 60))
+    )
+    assert blind == pytest.approx(full, abs=1e-9)
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
@@ -116,16 +120,19 @@ def test_recommendations_beat_the_best_sellers(spark, large_sample):
     bought = purchases(large_sample)
     owned, later = (bought[bought.known == side].groupby("customer_id").product_id.agg(set) for side in (True, False))
     best_sellers = list(bought[bought.known].product_id.value_counts().index)
-    lists = frame(recommendations.product_recommendations(spark, large_sample)).groupby("customer_id").product_id.agg(set)
+    recommended = frame(recommendations.product_recommendations(spark, large_sample))
+    lists = recommended.groupby("customer_id").product_id.agg(set)
     customers = owned.index.intersection(later.index)
-    hits = sum(bool(lists[c] & later[c]) for c in customers)
-    assert hits > 1.1 * sum(bool(later[c].intersection([p for p in best_sellers if p not in owned[c]][:10])) for c in customers)
+    plain_lists = owned.map(lambda own: set([name for name in best_sellers if name not in own][:10]))
+    hits, plain_hits = (sum(bool(offer[c] & later[c]) for c in customers) for offer in (lists, plain_lists))
+    assert hits > 1.1 * plain_hits
 
 
 def test_planted_anomalies_rank_near_the_top(spark, large_sample):
     orders = latest(read_tables(spark, large_sample).table(SILVER), ["order_id"], "silver_id")
     best_seller = orders.groupBy("product_id").count().orderBy(F.desc("count")).first().product_id
-    slipped, hoarded = (row.order_id for row in orders.where(orders.product_id == best_seller).orderBy("order_id").take(2))
+    its_orders = orders.where(orders.product_id == best_seller).orderBy("order_id")
+    slipped, hoarded = (row.order_id for row in its_orders.take(2))
     orders = update_where(orders, F.col("order_id") == slipped, {"price": F.col("price") * 1000})
     orders = update_where(orders, F.col("order_id") == hoarded, {"quantity": 5000})
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.merge import earliest, latest
-from tallyhouse.operators.numbering import fill_keys, running_totals
+from tallyhouse.operators.numbering import fill_keys, number_rows, running_total
 from tallyhouse.operators.sequences import KeyedSequence
 from tallyhouse.operators.skew import hot_keys, salted_join
-from tests.support import assert_same_rows, by_key, records
+from tests.support import assert_same_rows, by_key, final_plan, records
 
 draw = random.Random(3)
 EVENTS = [(draw.choice("aaaaaabcd"), place, draw.choice([1, 1, 1, 1, 2, None])) for place in range(-50, 250)]
@@ -63,15 +63,20 @@ def test_runs_of_equal_values(events, sequence):
     assert_same_rows(result, expected)
 
 
-def test_running_totals_over_all_rows(events):
-    amounts = {"number": F.lit(1), "sum": F.col("place")}
-    result, totals = running_totals(events, [F.desc("key"), "place"], amounts)
+def test_numbers_and_running_totals_over_all_rows(events):
+    order = [F.desc("key"), "place"]
     places = [place for key in sorted(BY_KEY, reverse=True) for _, place, _ in BY_KEY[key]]
-    assert by_key(result, "number", "sum") == dict(enumerate(accumulate(places), 1))
-    assert totals == {"number": len(places), "sum": sum(places)}
+    numbered, count = number_rows(events, order, "number")
+    summed, total = running_total(numbered, order, "place", "sum")
+    assert by_key(summed, "number", "sum") == dict(enumerate(accumulate(places), 1))
+    assert (count, total) == (len(places), sum(places))
+    assert final_plan(summed).count("Exchange") == 1
 
-    nothing = running_totals(events.where("false"), ["place"], amounts)
-    assert nothing.rows.isEmpty() and nothing.totals == {"number": 0, "sum": 0}
+
+def test_numbering_no_rows(events):
+    numbered, count = number_rows(events.where("false"), ["place"], "number")
+    summed, total = running_total(numbered, ["number"], "place", "sum")
+    assert summed.isEmpty() and count == total == 0
 
 
 def test_new_keys_are_unique_and_independent_of_partitioning(spark):

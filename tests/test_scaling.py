@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.cleaning.strict import accepted_orders
 from tallyhouse.model import SILVER, SOURCE
-from tallyhouse.plans.star import with_surrogate_keys
+from tallyhouse.operators.scratch import materialize
+from tallyhouse.plans.star import stored_members, with_surrogate_keys
 from tallyhouse.quality import checks, lineage
 from tallyhouse.reports import products
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import read_tables
 from tests.support import final_plan
 
@@ -50,4 +50,5 @@ def test_the_key_lookup_splits_a_dominant_customer(spark, large_sample, as_if_la
     tables = read_tables(spark, large_sample)
     dominant = F.expr("if(silver_id % 3 = 0, 'CU-WALKIN', customer_id)")
     orders = materialize(tables.table(SILVER).withColumn("customer_id", dominant).repartition(8))
-    assert re.search(r"SortMergeJoin\(skew=true\) \[customer_id", final_plan(with_surrogate_keys(orders, tables)))
+    plan = final_plan(with_surrogate_keys(orders, stored_members(tables)))
+    assert "SortMergeJoin(skew=true) [customer_id" in plan

@@ -3,7 +3,8 @@ import pytest
 from tallyhouse import model
 from tallyhouse.definitions import definition
 from tallyhouse.model import BATCH_RUNS, FACT_COLUMNS, FACTS
-from tallyhouse.plans import audit, dimensions, gold, migration, star
+from tallyhouse.plans import dimensions, gold, migration, star
+from tallyhouse.sources import progress
 from tallyhouse.sources.warehouse import Warehouse, branch, read_tables
 from tests.support import assert_same_rows, by_key, records, run_sql
 
@@ -39,13 +40,13 @@ def test_upserting_again_changes_nothing(spark, awkward):
 
 def test_the_stage_counts_rows_applied_and_can_be_repeated(spark, awkward):
     warehouse = branch(spark, awkward)
-    pending = audit.pending_rows(warehouse.snapshot())
+    pending = progress.pending_rows(warehouse.snapshot())
     gold.load_batches(warehouse)
     loaded = warehouse.snapshot()
-    runs = loaded.table(BATCH_RUNS, ["b4", "b5"]).where(audit.LOADED)
+    runs = loaded.table(BATCH_RUNS, ["b4", "b5"]).where(progress.LOADED)
     rows = pending.where("batch_id IN ('b4', 'b5')").groupBy("batch_id").count()
     assert by_key(runs, "batch_id", "gold_loaded_count") == by_key(rows, "batch_id", "count")
-    assert audit.batch_ids(loaded, audit.AWAITING_GOLD) == audit.batch_ids(loaded, audit.AWAITING_SILVER)
+    assert progress.batch_ids(loaded, progress.AWAITING_GOLD) == progress.batch_ids(loaded, progress.AWAITING_SILVER)
 
     with warehouse.transaction() as tx:
         star.load_star(tx, pending, "silver_id")

@@ -35,7 +35,8 @@ def deliver(spark, warehouse, tmp_path):
 def expected_rows(location: str, name: str) -> list[dict]:
     if name != "stream_bronze_ingest":
         return run_sql(location, definition(name))
-    rows = run_sql(location, "SELECT DISTINCT doc_seq, coalesce(mongo_id, '') AS mongo_id, written_at, payload FROM order_docs")
+    columns = "doc_seq, coalesce(mongo_id, '') AS mongo_id, written_at, payload"
+    rows = run_sql(location, f"SELECT DISTINCT {columns} FROM order_docs")
     return [{"payload_hash": digest(row.pop("payload")), **row} for row in rows]
 
 

@@ -2,10 +2,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from tallyhouse.operators.scratch import materialize, scratch_location
 from tallyhouse.plans.backup import unused_folders
 from tallyhouse.sources import warehouse as storage
 from tallyhouse.sources.documents import FILE_FORMATS, read_documents, write_documents
-from tallyhouse.sources.scratch import materialize, scratch_location
 from tallyhouse.sources.warehouse import ConcurrentWriteError, read_tables
 from tests.support import assert_same_rows, by_key
 
