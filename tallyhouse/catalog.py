@@ -1,4 +1,4 @@
-"""Find the queries of this package: the public functions that start with ``(spark, location)``."""
+"""Find the queries of this package: the public functions from ``(spark, location)`` to a DataFrame."""
 
 from __future__ import annotations
 
@@ -18,7 +18,12 @@ def find_queries() -> dict[str, Callable[..., DataFrame]]:
     for package in (importlib.import_module(f"tallyhouse.{name}") for name in _PACKAGES):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                takes_location = list(inspect.signature(function).parameters)[:2] == ["spark", "location"]
-                if takes_location and function.__module__ == found.name and not name.startswith("_"):
+                if function.__module__ == found.name and _is_query(function):
                     queries[name] = function
     return queries
+
+
+def _is_query(function: Callable) -> bool:
+    signature = inspect.signature(function, eval_str=True)
+    takes_location = list(signature.parameters)[:2] == ["spark", "location"]
+    return takes_location and signature.return_annotation is DataFrame and not function.__name__.startswith("_")
