@@ -1,15 +1,16 @@
 """Parse order payloads in the JVM, keeping the distinctions that the cleaning rules need.
 
-Every payload is read once with a fixed schema of strings (``_texts``), which is Spark's fastest way.
-For an ordinary document those texts settle everything. They cannot tell an absent value from null,
-or ``0`` from ``"0"``, so the other documents are also read with their JSON types (``_variant``).
+Every payload is read once into a struct of strings (``_texts``). For an ordinary document those
+texts settle everything. They cannot tell an absent value from null, or ``0`` from ``"0"``, so the
+other documents, and only they, are also read with their JSON types (``_variant``).
 
-Rules are written between ``parse_orders`` and ``order_rows``, with the questions defined here.
+A rule set calls ``parse_orders``, states its rules with the questions defined here, and hands them
+to ``order_rows``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -26,13 +27,10 @@ _ZERO_WHEN_ABSENT = ("discount", "tax")
 
 # How the JSON values that count as "nothing" read as text. Strings can read the same.
 _EMPTY_VALUE_TEXTS = ("0", "0.0", "-0.0", "false", "[]", "{}")
-# The first character of a name that can only be a string, then plain integers and plain decimals.
+# A first character that only a string can have, then two plain integers and four plain decimals.
 _ORDINARY_VALUES = r"\A[^-\d\[{tf](?: \d{1,9}){2}(?: \d{1,10}(?:\.\d\d?)?){4}\z"
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unread",
-}
+# A variant cannot hold a key twice. Such a document gets no numbers, rather than unchecked ones.
+_WITHOUT_NUMBERS = '{"price": null}'
 
 
 def parse_orders(documents: DataFrame) -> DataFrame:
@@ -50,14 +48,14 @@ def order_rows(parsed: DataFrame, **results: Column) -> DataFrame:
     like a field takes its place.
     """
     settled = list(dict.fromkeys([*_TYPED, *results]))
-    rows = parsed.withColumns(results).drop("_scan", "_variant", "_integers", "_decimals")
+    rows = parsed.withColumns(results).drop("_variant", "_integers", "_decimals")
     texts = {name: text(name) for name in ORDER_FIELDS if name not in settled}
     return computed_once(rows, "_texts", *settled).withColumns(texts).drop("_texts")
 
 
 def with_string_fields(documents: DataFrame, *names: str) -> DataFrame:
     """Add just the named fields, unvalidated and untrimmed; null unless the payload has a string there."""
-    parsed = documents.withColumn("_values", json_values.parse_json("payload", _shape(names, "variant")))
+    parsed = documents.withColumn("_values", json_values.parse_object("payload", _shape(names, "variant")))
     strings = {name: json_values.string_value(F.col(f"_values.{ORDER_FIELDS[name].path}")) for name in names}
     return computed_once(parsed.withColumns(strings).drop("_values"), *names)
 
@@ -69,29 +67,31 @@ def text(name: str) -> Column:
 
 def is_object(section: str | None = None) -> Column:
     """Whether the payload, or one of its sections, is a JSON object."""
-    return F.col(f"_texts.{section}" if section else "_texts").isNotNull()
+    return F.isnotnull(f"_texts.{section}" if section else "_texts")
 
 
 def is_absent(key: str) -> Column:
     """Whether the payload is an object without this top-level key. An explicit null is present."""
-    return F.expr(f"_variant IS NOT NULL AND variant_get(_variant, '$.{key}') IS NULL")
+    return ~_is_ordinary() & _value_at(f"$.{key}").isNull()
 
 
 def empty_fields(names: Iterable[str]) -> Column:
     """Which of these required texts are absent, null, "", zero, false, [] or {}. Spaces are content."""
 
+    def described(name: str) -> Column:
+        path = f"$.{ORDER_FIELDS[name].path}"
+        return F.struct(F.lit(name).alias("field"), F.lit(path).alias("path"), text(name).alias("text"))
+
     def is_empty(field: Column) -> Column:
-        is_string = json_values.is_string(F.variant_get("_variant", field.path, "variant"))
-        return field.text.isNull() | (field.text == "") | (field.text.isin(*_EMPTY_VALUE_TEXTS) & ~is_string)
+        empty_value = field.text.isin(*_EMPTY_VALUE_TEXTS) & ~json_values.is_string(_value_at(field.path))
+        return field.text.isNull() | (field.text == "") | empty_value
 
-    paths = {name: ORDER_FIELDS[name].path for name in names}
-    fields = (F.expr(f"struct('{n}' AS field, '$.{path}' AS path, _texts.{path} AS text)") for n, path in paths.items())
-    return F.when(_is_ordinary(), F.array()).otherwise(F.filter(F.array(*fields), is_empty)["field"])
+    return F.when(_is_ordinary(), F.array()).otherwise(F.filter(F.array(*map(described, names)), is_empty).field)
 
 
 def is_unreadable(name: str) -> Column:
     """Whether a typed field holds something other than null that does not convert."""
-    return F.col(name).isNull() & text(name).isNotNull()
+    return F.isnull(name) & text(name).isNotNull()
 
 
 def is_negative(name: str) -> Column:
@@ -111,17 +111,9 @@ def _parsing_steps() -> tuple[dict[str, Column], ...]:
     Fields of one type share one conversion over an array. Spelling it out per field would triple the
     plan and generate a method too long for the JVM to compile.
     """
-    shape = _shape(ORDER_FIELDS, "string")
-    wrapped = F.concat(F.lit('{"pair":'), json_values.as_pair("payload"), F.lit("}"))
-    scan = F.from_json(wrapped, f"pair array<{shape}>, unread string", _STRICT_JSON)
-    # The scan also gives up on valid JSON of another shape, such as a section that is a string.
-    scanned = F.expr("_scan.unread IS NULL AND size(_scan.pair) = 2")
-    texts = F.when(scanned, F.expr("_scan.pair[0]")).otherwise(json_values.parse_json("payload", shape))
-    # A variant cannot hold a key twice. Such a document gets no numbers, rather than unchecked ones.
-    variant = F.coalesce(F.try_parse_json("payload"), F.parse_json(F.lit('{"price": null}')))
+    variant = F.coalesce(F.try_parse_json("payload"), F.parse_json(F.lit(_WITHOUT_NUMBERS)))
     return (
-        {"_scan": scan},
-        {"_texts": texts},
+        {"_texts": json_values.parse_object("payload", _shape(ORDER_FIELDS, "string"))},
         {"_variant": F.when(is_object() & ~_looks_ordinary(), variant)},
         {
             "sold_at": json_values.timestamp_value(text("sold_at")),
@@ -138,25 +130,28 @@ def _parsing_steps() -> tuple[dict[str, Column], ...]:
 def _looks_ordinary() -> Column:
     """True only if the texts alone answer every question of this module."""
     numbers = [
-        F.coalesce(text(name), F.lit("?" if ORDER_FIELDS[name].required else "0"))
+        F.coalesce(text(name), F.lit("missing" if ORDER_FIELDS[name].required else "0"))
         for name in (*_INTEGERS, *_DECIMALS)
     ]
     plain = F.concat_ws(" ", F.substring(text("customer_name"), 1, 1), *numbers).rlike(_ORDINARY_VALUES)
+    # Null, and so not false, if a required text is null.
     maybe_empty = F.arrays_overlap(F.array(*map(text, REQUIRED_TEXT)), F.lit(["", *_EMPTY_VALUE_TEXTS]))
     return plain & maybe_empty.eqNullSafe(False)
 
 
 def _is_ordinary() -> Column:
-    return F.col("_variant").isNull()
+    return F.isnull("_variant")
 
 
-def _converted(names: tuple[str, ...], convert, kind: str) -> Column:
-    from_values = F.transform(F.array(*map(_value, names)), convert)
-    return F.when(_is_ordinary(), F.array(*map(text, names)).try_cast(f"array<{kind}>")).otherwise(from_values)
+def _converted(names: Sequence[str], convert: Callable[[Column], Column], kind: str) -> Column:
+    from_texts = F.array(*map(text, names)).try_cast(f"array<{kind}>")
+    return F.when(_is_ordinary(), from_texts).otherwise(F.transform(F.array(*map(_value, names)), convert))
 
 
 def _decimal(name: str) -> Column:
-    digits = F.when(is_absent(name), "0").otherwise(_digits(name)) if name in _ZERO_WHEN_ABSENT else _digits(name)
+    digits = _digits(name)
+    if name in _ZERO_WHEN_ABSENT:
+        digits = F.when(is_absent(name), "0").otherwise(digits)
     return digits.try_cast(ORDER_FIELDS[name].type)
 
 
@@ -165,7 +160,11 @@ def _digits(name: str) -> Column:
 
 
 def _value(name: str) -> Column:
-    return F.variant_get("_variant", f"$.{ORDER_FIELDS[name].path}", "variant")
+    return _value_at(f"$.{ORDER_FIELDS[name].path}")
+
+
+def _value_at(path: Column | str) -> Column:
+    return F.variant_get("_variant", path, "variant")
 
 
 def _shape(names: Iterable[str], leaf_type: str) -> str:

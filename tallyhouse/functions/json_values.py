@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,20 +17,29 @@ _ISO_TIME = (
     r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
 )
 _OMITTED_PARTS = "0000-00-00T00:00:00"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unread"}
 
 
-def as_pair(text: Column | str) -> Column:
-    """Wrap JSON text in an array that has two elements only if the text is one whole value.
+def parse_json(text: Column | str, shape: str = "variant") -> Column:
+    """Parse strict JSON into the type ``shape``. Parts that do not fit the shape are null."""
+    pair = F.try_variant_get(F.try_parse_json(_as_pair(text)), "$", f"array<{shape}>")
+    return _using(pair, lambda values: F.when(F.size(values) == 2, values[0]))
+
 
-    Spark's parsers stop after the first value and would accept ``{"a": 1} junk``.
+def parse_object(text: Column | str, shape: str) -> Column:
+    """``parse_json`` for a struct ``shape`` of strings or variants, at about half the cost.
+
+    ``from_json`` is the faster reader, but it also gives up on valid JSON that does not fit the shape,
+    such as a string where an object is expected. Only the texts it gives up on are parsed again.
     """
-    return F.concat(F.lit("["), text, F.lit(",null]"))
+    wrapped = F.concat(F.lit('{"pair":'), _as_pair(text), F.lit("}"))
+    scanned = F.from_json(wrapped, f"pair array<{shape}>, unread string", _STRICT_JSON)
 
+    def fields(scan: Column) -> Column:
+        whole = scan.unread.isNull() & (F.size(scan.pair) == 2)
+        return F.when(whole, scan.pair[0]).otherwise(parse_json(text, shape))
 
-def parse_json(text: Column | str, shape: str = "variant") -> Column:
-    """Parse strict JSON into the type ``shape``. Parts that do not fit the shape are null."""
-    pair = F.try_variant_get(F.try_parse_json(as_pair(text)), "$", f"array<{shape}>")
-    return F.get(F.flatten(F.filter(F.array(pair), lambda values: F.size(values) == 2)), 0)
+    return _using(scanned, fields)
 
 
 def is_string(value: Column) -> Column:
@@ -68,3 +79,16 @@ def timestamp_value(text: Column) -> Column:
     minutes = F.substring(zone, 2, 2).try_cast("bigint") * 60 + F.substring(zone, 5, 2).try_cast("bigint")
     offset = F.when(zone.startswith("+"), minutes).when(zone.startswith("-"), -minutes).otherwise(0)
     return F.timestamp_micros(F.unix_micros(as_utc) - offset * MINUTE)
+
+
+def _as_pair(text: Column | str) -> Column:
+    """Wrap JSON text in an array that has two elements only if the text is one whole value.
+
+    Spark's parsers stop after the first value, and would otherwise accept ``{"a": 1} junk``.
+    """
+    return F.concat(F.lit("["), text, F.lit(",null]"))
+
+
+def _using(value: Column, expression: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``expression`` mentions it."""
+    return F.transform(F.array(value), expression)[0]
