@@ -15,7 +15,7 @@ from tallyhouse.catalog import find_queries
 from tallyhouse.model import LANDING, LOAD_TEST_PREFIX
 from tallyhouse.plans import backup, batch, daily_sales, direct_load, landing, purge, recovery, silver, verdicts
 from tallyhouse.session import build_session
-from tallyhouse.sources.documents import FILE_FORMATS, read_documents, stream_documents
+from tallyhouse.sources.documents import FILE_FORMATS, read_document_lines, read_documents, stream_documents
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import alerts, ingest, live_sales, sessions
 
@@ -119,6 +119,8 @@ def sql(warehouse: Warehouse, options: Namespace) -> None:
 def _documents(warehouse: Warehouse, options: Namespace) -> DataFrame:
     if options.source is None:
         return warehouse.table(LANDING).drop("order_id")
+    if options.format == "lines":
+        return read_document_lines(warehouse.spark, options.source)
     return read_documents(warehouse.spark, options.source, options.format)
 
 
@@ -142,7 +144,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--warehouse", required=True, help="folder or URI of the warehouse")
     common.add_argument("--master", help="Spark master, unless spark-submit sets it")
     source.add_argument("--source", help="files of order documents; by default the landing collection")
-    source.add_argument("--format", choices=FILE_FORMATS, default="parquet")
+    source.add_argument("--format", choices=[*FILE_FORMATS, "lines"], default="parquet")
     test_orders.add_argument("--prefix", default=LOAD_TEST_PREFIX, help="start of a load-test order's id")
     test_orders.add_argument("--reset", action="store_true", help="first delete the orders with that prefix")
     result.add_argument("--save", help="write the whole result to this new Parquet folder")

@@ -7,29 +7,63 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.model import FACTS, PRODUCT
+from tallyhouse.operators.execution import shuffle_partitions
+from tallyhouse.operators.merge import stack
 from tallyhouse.operators.scratch import materialize
 from tallyhouse.sources.members import with_customer_id, with_members
 from tallyhouse.sources.warehouse import read_tables
 
+# FP-growth sends the list of frequent products to every task, so it is used only up to this many.
+MAX_SHARED_PRODUCTS = 500_000
+
+_BASKET = ("customer_key", "retailer_key", "date_key")
+
 
 def frequent_product_sets(spark: SparkSession, location: str, min_baskets: int = 5) -> DataFrame:
     """Every set of two or more products found together in at least ``min_baskets`` baskets.
 
     A basket is what one named customer bought at one retailer on one day. Parallel FP-growth counts
-    the sets exactly from shared prefixes, without listing the pairs or subsets of any basket.
+    the sets from shared prefixes, without listing any basket's subsets. A catalogue too large for it
+    is mined level by level instead. Both are exact.
     """
     tables = read_tables(spark, location)
     purchases = with_members(with_customer_id(tables.table(FACTS), tables), tables, PRODUCT)
-    visits = purchases.groupBy("customer_key", "retailer_key", "date_key")
-    baskets = materialize(visits.agg(F.collect_set("product_id").alias("items")).where("size(items) > 1"))
+    items = F.collect_set("product_id").alias("items")
+    baskets = materialize(purchases.groupBy(*_BASKET).agg(items).where("size(items) > 1"))
     count = baskets.count()
-    if count < min_baskets:
-        frequent = baskets.where("false").selectExpr("items", "0L AS freq")
-    else:
+    if count >= min_baskets and tables.table(PRODUCT.table).count() <= MAX_SHARED_PRODUCTS:
         # Half a basket less keeps floating-point error from raising the bar.
-        frequent = FPGrowth(minSupport=(min_baskets - 0.5) / count).fit(baskets.select("items")).freqItemsets
+        miner = FPGrowth(minSupport=(min_baskets - 0.5) / count, numPartitions=shuffle_partitions(spark))
+        frequent = miner.fit(baskets.select("items")).freqItemsets
+    else:
+        frequent = _mine_by_level(baskets, min_baskets)
     return frequent.where("size(items) > 1").select(
         F.array_join(F.sort_array("items"), ",").alias("product_ids"),
         F.size("items").alias("set_size"),
         F.col("freq").alias("baskets"),
     )
+
+
+def _mine_by_level(baskets: DataFrame, min_baskets: int) -> DataFrame:
+    """Grow the frequent sets by one product per level, with shuffles alone.
+
+    A row is a basket with a frequent ``prefix`` and the later ``items`` that may extend it. An item
+    that does not extend a prefix often enough is dropped from all of that prefix's extensions too.
+    """
+    levels = []
+    rows = baskets.withColumn("prefix", F.array().cast("array<string>"))
+    while True:
+        extensions = rows.select(*_BASKET, "prefix", F.explode("items").alias("item"))
+        frequent = materialize(extensions.groupBy("prefix", "item").count().where(F.col("count") >= min_baskets))
+        levels.append(frequent.selectExpr("array_append(prefix, item) AS items", "count AS freq"))
+        if frequent.isEmpty():
+            return stack(levels)
+        rows = materialize(
+            extensions.join(frequent, ["prefix", "item"], "left_semi")
+            .groupBy(*_BASKET, "prefix")
+            .agg(F.sort_array(F.collect_list("item")).alias("items"))
+            .selectExpr("*", "posexplode(items) AS (place, item)")
+            .where("place + 1 < size(items)")
+            .withColumn("prefix", F.expr("array_append(prefix, item)"))
+            .selectExpr(*_BASKET, "prefix", "slice(items, place + 2, size(items)) AS items")
+        )

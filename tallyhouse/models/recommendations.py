@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import or_zero
 from tallyhouse.model import FACTS, PRODUCT
+from tallyhouse.operators.execution import shuffle_partitions
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.operators.scratch import materialize
 from tallyhouse.sources.members import with_age, with_customer_id, with_members
@@ -23,6 +24,7 @@ from tallyhouse.sources.warehouse import read_tables
 # The whole range weighs as much as this many of a customer's own purchases.
 GENERAL_TASTE = 10.0
 _WHOLE_RANGE = "all"
+_STRETCH = 4_096
 
 
 def product_recommendations(
@@ -41,30 +43,41 @@ def recommend(purchases: DataFrame, places: int) -> DataFrame:
     shelved = purchases.withColumn("shelf", F.explode(F.array(F.lit(_WHOLE_RANGE), _category_shelf())))
     popularity = shelved.groupBy("shelf", "product_id").agg(F.count("*").alias("buyers"))
     slots = number_rows(popularity, ["shelf", F.desc("buyers"), "product_id"], "slot").rows
+    candidates = (
+        _slots_to_try(shelved, slots, places, general_weight=GENERAL_TASTE / max(purchases.count(), 1))
+        .join(slots, "slot")
+        .groupBy("customer_id", "product_id")
+        .agg(F.max(F.col("weight") * F.col("buyers")).alias("score"))
+        .join(purchases, ["customer_id", "product_id"], "left_anti")
+    )
+    ranking = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    ranked = candidates.select("customer_id", F.row_number().over(ranking).alias("rank_no"), "product_id")
+    return ranked.where(F.col("rank_no") <= places)
+
+
+def _slots_to_try(shelved: DataFrame, slots: DataFrame, places: int, general_weight: float) -> DataFrame:
+    """The top of each shelf that a customer uses, deep enough to hold ``places`` products new to them.
+
+    The slots are dealt out in stretches, so that no one task lists those of a customer who owns most
+    of the range.
+    """
     shelves = materialize(
         slots.groupBy("shelf").agg(
             F.min("slot").alias("top"), F.max("slot").alias("bottom"), F.sum("buyers").alias("shelf_buyers")
         )
     )
-    general_weight = GENERAL_TASTE / max(purchases.count(), 1)
     own_weight = F.when(F.col("shelf") != _WHOLE_RANGE, F.col("owned") / F.col("shelf_buyers"))
-    deepest = F.least("bottom", F.col("top") + F.col("owned") + (places - 1))
-    candidates = (
+    return (
         shelved.groupBy("customer_id", "shelf")
         .agg(F.count("*").alias("owned"))
         .join(shelves, "shelf")
-        .select(
-            "customer_id",
-            (or_zero(own_weight) + general_weight).alias("weight"),
-            F.explode(F.sequence("top", deepest)).alias("slot"),
-        )
-        .join(slots, "slot")
-        .groupBy("customer_id", "product_id")
-        .agg(F.max(F.col("weight") * F.col("buyers")).alias("score"))
-        .join(purchases, ["customer_id", "product_id"], "left_anti")
+        .withColumn("weight", or_zero(own_weight) + general_weight)
+        .withColumn("deepest", F.least("bottom", F.col("top") + F.col("owned") + (places - 1)))
+        .withColumn("start", F.explode(F.sequence("top", "deepest", F.lit(_STRETCH))))
+        .repartition(shuffle_partitions(slots.sparkSession), "customer_id", "start")
+        .withColumn("slot", F.explode(F.sequence("start", F.least("deepest", F.col("start") + (_STRETCH - 1)))))
+        .select("customer_id", "weight", "slot")
     )
-    rank_no = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
-    return candidates.select("customer_id", rank_no.alias("rank_no"), "product_id").where(F.col("rank_no") <= places)
 
 
 def _category_shelf() -> Column:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.cleaning.document import with_string_fields
-from tallyhouse.cleaning.strict import accepted_orders
 from tallyhouse.model import DOCUMENT_COLUMNS, LANDING, LANDING_UNKEYED, LOAD_TEST_PREFIX, SOURCE, TABLES
 from tallyhouse.operators.execution import spread
 from tallyhouse.operators.merge import stack
@@ -19,6 +18,8 @@ from tallyhouse.sources.warehouse import Snapshot, Warehouse, branch
 
 log = logging.getLogger(__name__)
 
+_STARTED = "landing started"
+
 
 class BulkWrite(NamedTuple):
     """The collection afterwards, each document with its ``action``, and how many were written."""
@@ -44,8 +45,8 @@ def replace_documents(
         incoming = with_string_fields(documents.select(*DOCUMENT_COLUMNS), "order_id")
         tx.recreate(LANDING, TABLES[LANDING])
         written = tx.route(_merge(stored, incoming), {"keyed": LANDING, "unkeyed": LANDING_UNKEYED})
-        tx.notes["landing started"] = True
-    collection = written.where("route = 'keyed'")
+        tx.notes[_STARTED] = True
+    collection = written.where("route = 'keyed'").select("order_id", "action", "mongo_id", "payload")
     result = BulkWrite(collection, collection.where("action <> 'kept'").count())
     log.info("Wrote %d documents to the landing collection", result.written)
     return result
@@ -69,23 +70,21 @@ def landing_replace_by_key(
 ) -> DataFrame:
     """Clear earlier load-test orders, write the source into the collection, and return the collection."""
     warehouse = branch(spark, location, output)
-    collection = replace_documents(warehouse, spread(warehouse.table(SOURCE)), prefix, reset).collection
-    return collection.select("order_id", "action", "mongo_id", "payload")
+    return replace_documents(warehouse, spread(warehouse.table(SOURCE)), prefix, reset).collection
 
 
 def load_test_seed(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Swap the collection's load-test orders for as many fresh ones as the source has rows.
 
-    This prepares a test at the size of real traffic. Returns the seeded orders as silver would read them.
+    This prepares a test at the size of real traffic. Returns the collection, real orders included.
     """
     warehouse = branch(spark, location, output)
-    seeded = seed_orders(warehouse, max(warehouse.table(SOURCE).count(), 1), reset=True).collection
-    return accepted_orders(seeded.where("action <> 'kept'").select("payload"))
+    return seed_orders(warehouse, max(warehouse.table(SOURCE).count(), 1), reset=True).collection
 
 
 def _stored_documents(tables: Snapshot) -> DataFrame:
     """The collection. Before its first write, that is the source as the warehouse last landed it."""
-    if tables.notes.get("landing started") or tables.has_files(LANDING):
+    if _STARTED in tables.notes or tables.has_files(LANDING):
         return tables.table(LANDING)
     landed = progress.last_landed_rows(tables).selectExpr(
         "bronze_id AS doc_seq", "mongo_id", "extracted_at AS written_at", "payload"

@@ -35,7 +35,7 @@ def purge_orders(warehouse: Warehouse, prefix: str) -> DataFrame:
 def without_prefix(rows: DataFrame, prefix: str) -> DataFrame:
     """The rows to keep, judged by their ``order_id`` column or else by the id in their payload."""
     keyed = rows if "order_id" in rows.columns else with_string_fields(spread(rows), "order_id")
-    matches = F.ltrim("order_id", F.lit(WHITE_SPACE)).startswith(prefix)
+    matches = F.regexp_replace("order_id", f"^[{WHITE_SPACE}]+", "").startswith(prefix)
     return keyed.where(~matches.eqNullSafe(True)).select(*rows.columns)
 
 

@@ -14,10 +14,13 @@ from tallyhouse.model import (
     AMOUNTS,
     BATCH_RUNS,
     BRONZE,
+    CHECK_RESULTS,
     DATE,
+    DEAD_LETTERS,
     DIMENSIONS,
     FACT_COLUMNS,
     FACTS,
+    JOB_AUDIT,
     ORDER_FIELDS,
     REJECTED,
     SILVER,
@@ -99,6 +102,12 @@ KEY_CONSTRAINTS = (
     *(Unique(table, columns[0]) for table, columns in _MANDATORY.items()),
     *(Unique(d.table, d.natural_key[0], d.natural_key[1:]) for d in DIMENSIONS if d.has_surrogate),
     Unique(DATE.table, "full_date"),
+    Unique(CHECK_RESULTS, "check_name", within=("batch_id", "layer")),
+    ForeignKey(CHECK_RESULTS, "batch_id", BATCH_RUNS),
+    ForeignKey(DEAD_LETTERS, "job_id", JOB_AUDIT),
+    Rule(CHECK_RESULTS, "status", "IN ('passed', 'failed')"),
+    Rule(CHECK_RESULTS, "severity", "IN ('error', 'warning')"),
+    Rule(JOB_AUDIT, "status", "IN ('RUNNING', 'SUCCESS', 'FAILED')"),
     *(NotNull(table, column) for table, columns in _MANDATORY.items() for column in columns),
 )
 
@@ -125,7 +134,7 @@ def constraint_report(spark: SparkSession, location: str) -> DataFrame:
 
 
 def key_constraint_report(spark: SparkSession, location: str) -> DataFrame:
-    """Violations of what the jobs take for granted: unique primary and natural keys, filled columns.
+    """Violations of what the jobs take for granted: unique keys, filled columns, sound bookkeeping.
 
     Run it before adopting tables that another system wrote.
     """

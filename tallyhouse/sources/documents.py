@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import is_blank
 from tallyhouse.model import DOCUMENT_COLUMNS, SOURCE, ddl
 from tallyhouse.operators.execution import spread
+from tallyhouse.operators.numbering import number_rows
 from tallyhouse.sources.warehouse import read_tables
 
 FILE_FORMATS = ("parquet", "json")
@@ -26,6 +28,26 @@ def read_documents(spark: SparkSession, path: str, file_format: str = "parquet")
     return spark.read.load(str(path), file_format, ddl(DOCUMENT_COLUMNS), mode="FAILFAST")
 
 
+def read_document_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read a plain dump of a document store, with one document per line, into the source's layout.
+
+    Lines are numbered by file name and position, so a later line is a newer version. The document's id
+    is its ``_id``, also in the form ``{"$oid": ...}``. A line without one is given an id of its own, so
+    that every broken line reaches the quarantine.
+    """
+    place = {"file": "_metadata.file_path", "split": "_metadata.file_block_start"}
+    lines = spark.read.text(str(path)).select(
+        F.col("value").alias("payload"),
+        F.col("_metadata.file_modification_time").alias("written_at"),
+        *(F.col(source).alias(name) for name, source in place.items()),
+        F.monotonically_increasing_id().alias("line"),
+    )
+    numbered = number_rows(lines.where(~is_blank("payload")), [*place, "line"], "doc_seq").rows
+    ids = (F.get_json_object("payload", where) for where in ("$._id['$oid']", "$._id"))
+    identified = numbered.withColumn("mongo_id", F.coalesce(*ids, F.concat(F.lit("line-"), "doc_seq")))
+    return identified.withColumn("shard_key", F.lit(None).cast("string")).select(*DOCUMENT_COLUMNS)
+
+
 def stream_documents(
     spark: SparkSession, path: str, file_format: str = "parquet", files_per_increment: int | None = None
 ) -> DataFrame:

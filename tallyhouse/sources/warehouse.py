@@ -167,11 +167,11 @@ class Transaction(Snapshot):
         rows: DataFrame,
         targets: Mapping[str, str],
         batches: Sequence[str] | None = None,
-        replacing: str | None = None,
+        replacing: Sequence[str] = (),
     ) -> DataFrame:
         """Add each row to the table that ``targets`` names for its ``route`` column, in one pass.
 
-        Stored rows of the ``batches`` that share the column ``replacing`` with a new row are dropped.
+        Stored rows of the ``batches`` that equal a new row in the columns ``replacing`` are dropped.
         All rows are returned as written, with columns that the tables do not show.
         """
         folder = f"{ROUTED}/{uuid.uuid4().hex}"
@@ -199,17 +199,16 @@ class Transaction(Snapshot):
         _conform(rows, self.tables[name].columns).write.parquet(self.locate(segment))
         return segment
 
-    def _drop_replaced(self, name: str, new: Segment, key: str) -> None:
+    def _drop_replaced(self, name: str, new: Segment, key: Sequence[str]) -> None:
         """Rewrite the folders that may hold the new segment's batches, if they share a key with it."""
         suspects = self._segments(name, new.batches)
         if not suspects:
             return
-        stored, keys = self._scan(name, suspects), self._scan(name, [new]).select(F.col(key).alias("new_key"))
-        replaced = in_batches(new.batches) & (F.col(key) == F.col("new_key"))
-        if stored.join(keys, replaced, "left_semi").isEmpty():
+        stored, keys = self._scan(name, suspects), self._scan(name, [new]).select(*key)
+        if stored.where(in_batches(new.batches)).join(keys, keys.columns, "left_semi").isEmpty():
             return
         others = [segment for segment in self.tables[name].segments if segment not in suspects]
-        self.tables[name].segments = [*others, self._write(name, stored.join(keys, replaced, "left_anti"))]
+        self.tables[name].segments = [*others, self._write(name, stored.join(keys, keys.columns, "left_anti"))]
 
 
 class Warehouse:

@@ -88,7 +88,7 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 def records(result: DataFrame | pa.Table) -> list[dict]:
     """The rows as dictionaries, with instants as plain UTC times."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    plain = {c.name: pa.timestamp("us") if pa.types.is_timestamp(c.type) else c.type for c in table.schema}
+    plain = [(c.name, pa.timestamp("us") if pa.types.is_timestamp(c.type) else c.type) for c in table.schema]
     return table.cast(pa.schema(plain)).to_pylist()
 
 

@@ -67,6 +67,7 @@ def test_seeding_overlapping_ranges_and_resetting(warehouse):
 
 def test_a_load_test_is_as_large_as_the_source_and_wholly_valid(spark, awkward):
     size = len(run_sql(awkward, "FROM order_docs"))
-    seeded = records(landing.load_test_seed(spark, awkward))
-    assert len(seeded) == size
-    assert_same_rows(seeded, accepted_orders(synthetic_documents(spark, size).select("payload")))
+    collection = landing.load_test_seed(spark, awkward)
+    seeded = collection.where("order_id LIKE 'ORD-SCALE-%'").select("payload")
+    assert_same_rows(seeded, synthetic_documents(spark, size).select("payload"))
+    assert accepted_orders(seeded).count() == size < collection.count()

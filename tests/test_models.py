@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.definitions import definition
 from tallyhouse.model import FACTS, PRODUCT, SILVER
-from tallyhouse.models import anomalies, categories, demand, recommendations, repeat_purchase, segments
+from tallyhouse.models import anomalies, baskets, categories, demand, recommendations, repeat_purchase, segments
 from tallyhouse.operators.merge import latest, update_where
 from tallyhouse.sources.members import with_age
 from tallyhouse.sources.warehouse import branch, read_tables
@@ -33,6 +33,13 @@ def purchases(location: str) -> pd.DataFrame:
     return frame(run_sql(location, statement))
 
 
+def test_a_catalogue_too_large_to_share_is_mined_by_level(spark, large_sample, monkeypatch):
+    monkeypatch.setattr(baskets, "MAX_SHARED_PRODUCTS", 0)
+    expected = run_sql(large_sample, definition("frequent_product_sets"))
+    assert max(row["set_size"] for row in expected) > 2
+    assert_same_rows(baskets.frequent_product_sets(spark, large_sample), expected)
+
+
 @pytest.mark.parametrize("tables", ["sample", "large_sample"])
 def test_segments_are_tight(spark, request, tables):
     customers = frame(segments.customer_segments(spark, request.getfixturevalue(tables)))

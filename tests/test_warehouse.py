@@ -1,11 +1,13 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from tallyhouse.operators.scratch import materialize, scratch_location
 from tallyhouse.plans.backup import unused_folders
 from tallyhouse.sources import warehouse as storage
-from tallyhouse.sources.documents import FILE_FORMATS, read_documents, write_documents
+from tallyhouse.sources.documents import FILE_FORMATS, read_document_lines, read_documents, write_documents
 from tallyhouse.sources.warehouse import ConcurrentWriteError, read_tables
 from tests.support import assert_same_rows, by_key
 
@@ -87,6 +89,25 @@ def test_exported_documents_come_back_unchanged(spark, awkward, tmp_path, file_f
     assert_same_rows(read_documents(spark, tmp_path / "export", file_format), documents)
 
 
+def test_a_plain_dump_is_numbered_by_file_and_line(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "200"})
+    # The last two lines are broken on purpose.
+    lines = ['{"_id": {"$oid": "ab12"}}', *(f'{{"_id": "d{n}"}}' for n in range(60)), '{"_id": "cut', "[]"]
+    (tmp_path / "1.jsonl").write_text("\n".join(lines[:5]) + "\n\n")
+    (tmp_path / "2.jsonl").write_text("\n".join(lines[5:]))
+    documents = read_document_lines(spark, tmp_path)
+    assert by_key(documents, "doc_seq", "payload") == dict(enumerate(lines, 1))
+    ids = by_key(documents, "doc_seq", "mongo_id")
+    assert [ids[doc_seq] for doc_seq in (1, 2, 62, 63)] == ["ab12", "d0", "line-62", "line-63"]
+
+
+def test_staged_rows_are_discarded_with_their_transaction(spark, warehouse):
+    with warehouse.transaction() as tx:
+        [file] = tx.stage(spark.range(1, numPartitions=1)).inputFiles()
+        assert Path(urlparse(file).path).exists()
+    assert not Path(urlparse(file).path).exists()
+
+
 def test_scratch_tables_go_to_the_configured_checkpoint_folder(spark):
     [file] = materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file
