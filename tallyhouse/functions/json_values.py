@@ -22,8 +22,8 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 
 def parse_json(text: Column | str, shape: str = "variant") -> Column:
     """Parse strict JSON into the type ``shape``. Parts that do not fit the shape are null."""
-    pair = F.try_variant_get(F.try_parse_json(_as_pair(text)), "$", f"array<{shape}>")
-    return _using(pair, lambda values: F.when(F.size(values) == 2, values[0]))
+    parsed = F.try_variant_get(F.try_parse_json(_enveloped(text)), "$", f"struct<{_envelope_fields(shape)}>")
+    return _using(parsed, lambda envelope: F.when(_is_whole(envelope), envelope.content[0]))
 
 
 def parse_object(text: Column | str, shape: str) -> Column:
@@ -32,14 +32,13 @@ def parse_object(text: Column | str, shape: str) -> Column:
     ``from_json`` is the faster reader, but it also gives up on valid JSON that does not fit the shape,
     such as a string where an object is expected. Only the texts it gives up on are parsed again.
     """
-    wrapped = F.concat(F.lit('{"pair":'), _as_pair(text), F.lit("}"))
-    scanned = F.from_json(wrapped, f"pair array<{shape}>, unread string", _STRICT_JSON)
+    parsed = F.from_json(_enveloped(text), f"struct<{_envelope_fields(shape)},unread:string>", _STRICT_JSON)
 
-    def fields(scan: Column) -> Column:
-        whole = scan.unread.isNull() & (F.size(scan.pair) == 2)
-        return F.when(whole, scan.pair[0]).otherwise(parse_json(text, shape))
+    def content(envelope: Column) -> Column:
+        fully_read = envelope.unread.isNull() & _is_whole(envelope)
+        return F.when(fully_read, envelope.content[0]).otherwise(parse_json(text, shape))
 
-    return _using(scanned, fields)
+    return _using(parsed, content)
 
 
 def is_string(value: Column) -> Column:
@@ -81,12 +80,20 @@ def timestamp_value(text: Column) -> Column:
     return F.timestamp_micros(F.unix_micros(as_utc) - offset * MINUTE)
 
 
-def _as_pair(text: Column | str) -> Column:
-    """Wrap JSON text in an array that has two elements only if the text is one whole value.
+def _enveloped(text: Column | str) -> Column:
+    """Wrap JSON text so that a parser must read past its end.
 
     Spark's parsers stop after the first value, and would otherwise accept ``{"a": 1} junk``.
     """
-    return F.concat(F.lit("["), text, F.lit(",null]"))
+    return F.concat(F.lit('{"content":['), text, F.lit('],"envelope_closed":true}'))
+
+
+def _envelope_fields(shape: str) -> str:
+    return f"content:array<{shape}>,envelope_closed:boolean"
+
+
+def _is_whole(envelope: Column) -> Column:
+    return envelope.envelope_closed & (F.size(envelope.content) == 1)
 
 
 def _using(value: Column, expression: Callable[[Column], Column]) -> Column:

@@ -59,6 +59,7 @@ def test_values_are_read_from_their_written_form(spark, name):
 def test_the_first_broken_rule_gives_the_reason(spark):
     not_objects = [None, "", "null", "7", f"[{order()}]", order()[:-1], order() + "}", order() + " x"]
     not_objects += [f"{order()},{order()}", order() + "]}", order().replace('"', "'"), written("tax", "NaN")]
+    not_objects += [f"{order()},{order()}]", f"{order()},{order()}]}}"]
     not_objects += [written("tax", "01"), written("street", '"\\q"'), written("customer_email", "tru")]
     reasons = {
         **dict.fromkeys(not_objects, "payload must be a JSON object"),
