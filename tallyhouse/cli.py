@@ -81,6 +81,12 @@ def refresh_summary(warehouse: Warehouse, options: Namespace) -> None:
     daily_sales.refresh_summary(warehouse)
 
 
+def compact(warehouse: Warehouse, options: Namespace) -> None:
+    """Rewrite a table that a stream has left in many small folders."""
+    with warehouse.transaction() as tx:
+        tx.replace(options.table, tx.table(options.table))
+
+
 def back_up(warehouse: Warehouse, options: Namespace) -> None:
     """Copy the current version of all tables to a new location, and verify the copy."""
     backup.warehouse_backup(warehouse.spark, options.warehouse, options.to).show(100)
@@ -169,6 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     seeding.add_argument("--start-index", type=int, default=1)
     add(purge_orders).add_argument("--prefix", default=LOAD_TEST_PREFIX)
     add(refresh_summary)
+    add(compact).add_argument("table")
     add(back_up).add_argument("--to", required=True)
     add(unused_folders)
     streaming = add(stream)

@@ -40,7 +40,7 @@ def predict_categories(products: DataFrame) -> DataFrame:
     )
     best = earliest(scores, ["product_id"], F.struct(-F.col("score"), "predicted_category"))
     return products.join(best, "product_id", "left").select(
-        *("product_id", "product_category", "predicted_category"),
+        "product_id", "product_category", "predicted_category",
         F.coalesce("product_category", "predicted_category").alias("filled_category"),
     )
 

@@ -28,6 +28,7 @@ def resume_batches(warehouse: Warehouse) -> list[str]:
 
     The outcome is that of resuming them one by one, oldest first, but the star is rewritten only
     once. If that fails they are tried singly, so that one broken batch does not hold up the rest.
+    Like any load, a resumed batch takes over its orders, so resume before running a newer batch.
     """
     stopped = progress.batch_ids(warehouse.snapshot(), f"{progress.LANDED} AND {progress.AWAITING_GOLD}")
     attempts = [stopped] if stopped else []
@@ -60,7 +61,7 @@ def batch_resume_after_stop(spark: SparkSession, location: str, output: str | No
         .select(
             "batch_id",
             F.when(F.col("batch_id").isin(uncleaned), "silver").otherwise("gold").alias("resumed_at"),
-            *("silver_accepted_count", "silver_rejected_count", "gold_loaded_count"),
+            "silver_accepted_count", "silver_rejected_count", "gold_loaded_count",
             or_zero("facts").alias("facts_held"),
             or_zero("net").alias("net_amount"),
             "status",

@@ -82,7 +82,7 @@ RELATION_CONSTRAINTS = (
 # The columns that must be filled in each table. The first one is its primary key.
 _MANDATORY = {
     BATCH_RUNS: [
-        *("batch_id", "job_name", "source_database", "source_collection", "started_at", "status"),
+        "batch_id", "job_name", "source_database", "source_collection", "started_at", "status",
         *(name for name in TABLES[BATCH_RUNS] if name.endswith("_count")),
     ],
     BRONZE: [name for name in TABLES[BRONZE] if name != "doc_seq"],

@@ -25,4 +25,5 @@ def latest_batch_quality_report(spark: SparkSession, location: str) -> DataFrame
     tables = read_tables(spark, location)
     names = [check.name for check in sorted(CHECKS, key=lambda check: (check.layer, check.name))]
     line_no = F.array_position(F.lit(names), F.col("check_name")).cast("int").alias("line_no")
-    return run_checks(tables, progress.batch_ids(tables, progress.LOADED)[-1:]).select(line_no, *RESULT_COLUMNS)
+    results = run_checks(tables, progress.batch_ids(tables, progress.LOADED)[-1:])
+    return results.select(line_no, *RESULT_COLUMNS).orderBy("line_no")

@@ -48,7 +48,7 @@ def reject_resolution(spark: SparkSession, location: str) -> DataFrame:
     later = salted_join(accepted, last_rejections, "mongo_id", "silver_id").where("bronze_id > last_rejected")
     fixes = earliest(later, ["mongo_id"], F.struct("bronze_id", "silver_id"))
     return rejections.join(fixes, "mongo_id", "left").select(
-        *("mongo_id", "first_reason", "last_reason", "times_rejected"),
+        "mongo_id", "first_reason", "last_reason", "times_rejected",
         F.when(F.isnull("silver_id"), "open").otherwise("fixed").alias("outcome"),
         F.col("silver_id").alias("fix_silver_id"),
         whole_seconds(micros_between("first_rejected_at", "cleaned_at")).alias("seconds_to_fix"),

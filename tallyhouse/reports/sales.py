@@ -69,7 +69,7 @@ def sales_calendar_rollup(spark: SparkSession, location: str) -> DataFrame:
     return periods.select(
         "grain",
         F.coalesce("day", "month", "year", F.lit("all")).alias("period_label"),
-        *("order_count", "customers", "units", "gross_amount", "discount_amount", "tax_amount"),
+        "order_count", "customers", "units", "gross_amount", "discount_amount", "tax_amount",
         F.expr("gross_amount - discount_amount + tax_amount AS net_amount"),
     )
 

@@ -53,5 +53,6 @@ class StagingFolder(Folder):
     def __init__(self, spark: SparkSession):
         super().__init__(spark, scratch_location(spark, "staging"))
 
-    def discard(self) -> None:
+    def close(self) -> None:
+        """Remove the folder with all that was staged in it."""
         self._fs.delete(self._resolve(""), True)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import copy
 import json
+import threading
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -30,6 +31,9 @@ MANIFESTS = "_manifests"
 ROUTED = "routed"
 MAX_UNMERGED_UPSERTS = 16
 
+# The streams of one application take turns to publish.
+_COMMITTING = threading.Lock()
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job committed first. Nothing was published, so the job can simply be run again."""
@@ -91,6 +95,10 @@ class Snapshot:
         for name in self.tables:
             self.table(name).createOrReplaceTempView(name)
 
+    def locate(self, segment: Segment) -> str:
+        """A segment's full path. A warehouse lists its own folders relative to itself, so it can be moved."""
+        return segment.path if ":/" in segment.path else self.folder.path(segment.path)
+
     def _segments(self, name: str, batches: Sequence[str] | None = None) -> list[Segment]:
         return [segment for segment in self.tables[name].segments if segment.may_hold(batches)]
 
@@ -104,10 +112,6 @@ class Snapshot:
         table = self.tables[name]
         return latest(rows, table.keys, F.struct(table.version)).select(*table.columns) if table.keys else rows
 
-    def locate(self, segment: Segment) -> str:
-        """A segment's full path. A warehouse lists its own folders relative to itself, so it can be moved."""
-        return segment.path if ":/" in segment.path else self.folder.path(segment.path)
-
 
 @dataclass
 class Transaction(Snapshot):
@@ -151,9 +155,8 @@ class Transaction(Snapshot):
         """
         if version is None:
             version = "revision"
-            self.notes[version] = self.notes.get(version, 0) + 1
             self.define(name, {version: "bigint"})
-            rows = rows.withColumn(version, F.lit(self.notes[version]))
+            rows = rows.withColumn(version, F.lit(self.reserve_ids(name, version, 1) + 1))
         table = self.tables[name]
         if table.segments:
             table.keys, table.version = list(keys), version
@@ -189,7 +192,7 @@ class Transaction(Snapshot):
 
     def reserve_ids(self, name: str, column: str, count: int) -> int:
         """Reserve ``count`` ids and return the one before them. Ids of deleted rows are not reused."""
-        note = f"last {column}"
+        note = f"last {name}.{column}"
         last = self.notes[note] if note in self.notes else self.highest(name, column)
         self.notes[note] = last + count
         return last
@@ -212,30 +215,30 @@ class Transaction(Snapshot):
 
 
 class Warehouse:
-    """The warehouse at ``location``. It takes one writer at a time, and any number of readers."""
+    """The warehouse at ``location``. Each table takes one writer at a time, and any number of readers."""
 
     transaction_type = Transaction
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.folder = Folder(spark, location)
+        manifests = (name for name in self.folder.names(MANIFESTS) if name.endswith(".json"))
+        self._known_version = int(max(manifests, default="0").removesuffix(".json"))
 
     def snapshot(self) -> Snapshot:
         """The latest published version."""
-        manifests = [name for name in self.folder.names(MANIFESTS) if name.endswith(".json")]
-        if not manifests:
-            files = set(self.folder.names())
-            tables = {
-                name: Table(dict(columns), [Segment(file) for file in files & {f"{name}.parquet"}])
-                for name, columns in TABLES.items()
-            }
-            return Snapshot(self.spark, self.folder, 0, tables, {})
-        manifest = json.loads(self.folder.read_text(f"{MANIFESTS}/{manifests[-1]}"))
+        version = self._known_version
+        while self.folder.exists(_manifest_name(version + 1)):
+            version += 1
+        self._known_version = version
+        if version == 0:
+            return Snapshot(self.spark, self.folder, version, self._plain_tables(), {})
+        manifest = json.loads(self.folder.read_text(_manifest_name(version)))
         tables = {
             name: Table(**{**table, "segments": [Segment(**segment) for segment in table["segments"]]})
             for name, table in manifest["tables"].items()
         }
-        return Snapshot(self.spark, self.folder, manifest["version"], tables, manifest["notes"])
+        return Snapshot(self.spark, self.folder, version, tables, manifest["notes"])
 
     def table(self, name: str, batches: Sequence[str] | None = None) -> DataFrame:
         return self.snapshot().table(name, batches)
@@ -245,15 +248,19 @@ class Warehouse:
         """Publish all writes of the block together when it ends, or none of them if it raises."""
         base = self.snapshot()
         draft = self.transaction_type(
-            self.spark, self.folder, base.version + 1, copy.deepcopy(base.tables), copy.deepcopy(base.notes)
+            self.spark, self.folder, base.version, copy.deepcopy(base.tables), copy.deepcopy(base.notes)
         )
         try:
             yield draft
         finally:
             if draft.staging:
-                draft.staging.discard()
-        if (draft.tables, draft.notes) != (base.tables, base.notes):
-            self._publish(draft.version, draft.tables, draft.notes)
+                draft.staging.close()
+        if (draft.tables, draft.notes) == (base.tables, base.notes):
+            return
+        with _COMMITTING:
+            newest = self.snapshot()
+            tables = _with_changes(newest.tables, base.tables, draft.tables)
+            self._publish(newest.version + 1, tables, _with_changes(newest.notes, base.notes, draft.notes))
 
     def create(self, layout: Mapping[str, Columns] = TABLES) -> None:
         """Start this new warehouse with empty tables."""
@@ -267,11 +274,18 @@ class Warehouse:
                 segment.path = origin.locate(segment)
         self._publish(1, tables, origin.notes)
 
+    def _plain_tables(self) -> dict[str, Table]:
+        files = set(self.folder.names())
+        return {
+            name: Table(dict(columns), [Segment(f"{name}.parquet")] if f"{name}.parquet" in files else [])
+            for name, columns in TABLES.items()
+        }
+
     def _publish(self, version: int, tables: Mapping[str, Table], notes: Mapping[str, Any]) -> None:
         entries = {name: asdict(table) for name, table in tables.items()}
         manifest = json.dumps({"version": version, "tables": entries, "notes": notes})
         try:
-            self.folder.publish_text(f"{MANIFESTS}/{version:012d}.json", manifest)
+            self.folder.publish_text(_manifest_name(version), manifest)
         except FileExistsError as error:
             raise ConcurrentWriteError(f"Version {version} of {self.folder.uri} already exists") from error
 
@@ -301,7 +315,21 @@ def in_batches(batches: Sequence[str] | None) -> Column:
     return F.lit(True) if batches is None else F.col("batch_id").isin(list(batches))
 
 
+def _manifest_name(version: int) -> str:
+    return f"{MANIFESTS}/{version:012d}.json"
+
+
+def _with_changes(newest: Mapping[str, Any], base: Mapping[str, Any], draft: Mapping[str, Any]) -> dict[str, Any]:
+    """Lay what a transaction changed over what other jobs have published since it began."""
+    changed = {name: entry for name, entry in draft.items() if entry != base.get(name)}
+    contested = [name for name in changed if newest.get(name) != base.get(name)]
+    if contested:
+        raise ConcurrentWriteError(f"Another job has changed {', '.join(contested)}")
+    return {**newest, **changed}
+
+
 def _conform(rows: DataFrame, columns: Columns) -> DataFrame:
+    """Exactly these columns, in their order and types; null where the rows lack one."""
     present = set(rows.columns)
     values = {name: f"`{name}`" if name in present else "NULL" for name in columns}
     return rows.selectExpr(*(f"CAST({values[name]} AS {kind}) AS `{name}`" for name, kind in columns.items()))

@@ -93,9 +93,9 @@ def stream_star_upsert(spark: SparkSession, location: str, output: str | None =
     """The star that the stream builds from nothing: each order's newest valid version, with its members."""
     tables = replay(spark, location, output, start_star)
     return with_members(tables.table(FACTS), tables, CUSTOMER, PRODUCT, RETAILER, ADDRESS, PAYMENT).select(
-        *("order_id", "doc_seq", "date_key", *MEASURES),
-        *("customer_id", "customer_name", "product_id", "product_name", "retailer_id", "retailer_name"),
-        *("province_city", "payment_type"),
+        "order_id", "doc_seq", "date_key", *MEASURES,
+        "customer_id", "customer_name", "product_id", "product_name", "retailer_id", "retailer_name",
+        "province_city", "payment_type",
     )
 
 

@@ -34,14 +34,14 @@ READINGS = {
         **dict.fromkeys(['"2026"', '"09:15"', '" 2026-03-01"', '"2026-03-01\\n"', '""', "20260301", "null"]),
     },
     "quantity": {
-        **{"3": 3, "2.9": 2, "-2.9": -2, "0.5": 0, "1e2": 100, "true": 1, "false": 0, "2147483647.5": 2**31 - 1},
-        **{'"3"': 3, '"+03"': 3, '"\\u00a0-3\\t"': -3, "-2147483648": -(2**31)},
+        "3": 3, "2.9": 2, "-2.9": -2, "0.5": 0, "1e2": 100, "true": 1, "false": 0, "2147483647.5": 2**31 - 1,
+        '"3"': 3, '"+03"': 3, '"\\u00a0-3\\t"': -3, "-2147483648": -(2**31),
         **dict.fromkeys(['"2.7"', '"2.0"', '"1e2"', '"true"', '"1_000"', '"٣"', '"1 2"', "2147483648", "1e30", "[1]"]),
     },
     "price": {
-        **{"1.005": money("1.01"), '"-1.005"': money("-1.01"), "2.6749999999999998": money("2.67")},
-        **{"12345678.5": money("12345678.5"), '" 1.5e+2 "': money(150), '".5"': money(0.5), '"5."': money(5)},
-        **{"9999999999.994": money("9999999999.99"), '"1e-999999999"': money(0), '"0e999"': money(0)},
+        "1.005": money("1.01"), '"-1.005"': money("-1.01"), "2.6749999999999998": money("2.67"),
+        "12345678.5": money("12345678.5"), '" 1.5e+2 "': money(150), '".5"': money(0.5), '"5."': money(5),
+        "9999999999.994": money("9999999999.99"), '"1e-999999999"': money(0), '"0e999"': money(0),
         **dict.fromkeys(["9999999999.995", '"1e999999999"', "1e999", '"NaN"', '"Infinity"', '"1,5"', '"1d"']),
         **dict.fromkeys(["true", '""', '"0x10"', "{}", "null"]),
     },

@@ -25,18 +25,18 @@ def test_a_synthetic_order_in_full(spark):
     assert json.loads(document["payload"]) == {
         "order_id": "ORD-SCALE-00005123",
         "sold_at": "2025-01-14 11:31:00",
-        **{"quantity": 4, "price": 768.9, "discount": 276.8, "tax": 223.9},
+        "quantity": 4, "price": 768.9, "discount": 276.8, "tax": 223.9,
         "customer": {
-            **{"customer_id": "CUS-00124", "customer_name": "Tran Minh 00124", "phone_number": "0900000124"},
-            **{"email": "cus-00124@example.com", "membership": "Platinum"},
+            "customer_id": "CUS-00124", "customer_name": "Tran Minh 00124", "phone_number": "0900000124",
+            "email": "cus-00124@example.com", "membership": "Platinum",
         },
         "product": {
-            **{"product_id": "PRO-MOB-00124", "product_name": "Smartphone 00124", "product_category": "Mobile"},
-            **{"product_brand": "Aster", "quantity_in_stock": 143},
+            "product_id": "PRO-MOB-00124", "product_name": "Smartphone 00124", "product_category": "Mobile",
+            "product_brand": "Aster", "quantity_in_stock": 143,
         },
         "retailer": {
-            **{"retailer_id": "RET-004", "retailer_name": "Campus Kiosk", "phone_number": "02873000004"},
-            **{"email": "campus@example.com", "rating": 4.2},
+            "retailer_id": "RET-004", "retailer_name": "Campus Kiosk", "phone_number": "02873000004",
+            "email": "campus@example.com", "rating": 4.2,
         },
         "address": {"street": "12 Le Loi", "commune_ward": "Ben Nghe", "province_city": "Ho Chi Minh City"},
         "payment": {"payment_type": "Bank Transfer", "method_provider": "Vietcombank"},

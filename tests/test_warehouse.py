@@ -4,7 +4,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tallyhouse.operators.scratch import materialize, scratch_location
+from tallyhouse.operators.scratch import scratch_location
 from tallyhouse.plans.backup import unused_folders
 from tallyhouse.sources import warehouse as storage
 from tallyhouse.sources.documents import FILE_FORMATS, read_document_lines, read_documents, write_documents
@@ -50,6 +50,15 @@ def test_the_slower_of_two_writers_is_refused(spark, filled):
     assert by_key(filled.table("things"), "id", "batch_id")[3] == "fast"
 
 
+def test_writers_of_different_tables_both_succeed(spark, filled):
+    with filled.transaction() as slower:
+        slower.append("things", rows(spark, "slow", 3, 4))
+        with storage.Warehouse(spark, filled.folder.uri).transaction() as faster:
+            faster.define("others", COLUMNS)
+            faster.upsert("others", rows(spark, "fast", 0, 1), ["id"])
+    assert (filled.table("things").count(), filled.table("others").count()) == (4, 1)
+
+
 def test_reading_a_batch_opens_only_its_folders(spark, filled):
     with filled.transaction() as tx:
         written = tx.append("things", rows(spark, "b", 3, 5), ["b"])
@@ -108,12 +117,20 @@ def test_staged_rows_are_discarded_with_their_transaction(spark, warehouse):
     assert not Path(urlparse(file).path).exists()
 
 
-def test_scratch_tables_go_to_the_configured_checkpoint_folder(spark):
-    [file] = materialize(spark.range(1, numPartitions=1)).inputFiles()
-    assert spark.conf.get("spark.checkpoint.dir") in file
+def session_stub(master: str, settings: dict[str, str]) -> SimpleNamespace:
+    folders = [None]
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    return SimpleNamespace(conf=settings, sparkContext=context)
+
+
+def test_scratch_tables_go_to_the_configured_checkpoint_folder():
+    cluster = session_stub("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert scratch_location(cluster, "rows").startswith("hdfs:///shared/rows-")
 
 
-def test_a_cluster_must_name_its_checkpoint_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_only_a_local_session_gets_a_checkpoint_folder_of_its_own():
+    local = session_stub("local[2]", {})
+    first, second = (Path(scratch_location(local, "rows")) for _ in range(2))
+    assert first != second and first.parent == second.parent and first.parent.is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_location(SimpleNamespace(conf={}, sparkContext=context), "rows")
+        scratch_location(session_stub("yarn", {}), "rows")
