@@ -56,13 +56,15 @@ def _signals() -> dict[str, tuple[Column, Column]]:
     """Per signal, the context that an order is compared within and the value that is compared."""
     gross = gross_amount().cast("double")
     hour = F.pmod(time_slot("sold_at", HOUR), F.lit(24))
+    all_orders = F.lit(0)
     customer, product, retailer = map(F.col, _PARTIES)
     return {
         "price_for_product": (product, _magnitude(F.col("price") * 100)),
-        "quantity": (F.lit(0), _magnitude(F.col("quantity"))),
-        "order_value": (F.lit(0), _magnitude(net_amount())),
-        "discount_rate": (F.lit(0), _magnitude(F.try_divide(F.col("discount") * 20, gross))),
-        "tax_rate": (F.lit(0), _magnitude(F.try_divide(F.col("tax") * 100, gross - F.col("discount")))),
+        "price": (all_orders, _magnitude(F.col("price"))),
+        "quantity": (all_orders, _magnitude(F.col("quantity"))),
+        "order_value": (all_orders, _magnitude(net_amount())),
+        "discount_rate": (all_orders, _magnitude(F.try_divide(F.col("discount") * 20, gross))),
+        "tax_rate": (all_orders, _magnitude(F.try_divide(F.col("tax") * 100, gross - F.col("discount")))),
         "hour_for_retailer": (retailer, F.floor(hour / 3)),
         "retailer_for_customer": (customer, retailer),
         "city_for_customer": (customer, F.col("province_city")),

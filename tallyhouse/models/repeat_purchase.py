@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +46,7 @@ def _customers_as_of(visits: DataFrame, cutoff_age: int, horizon_days: int) -> D
         F.array(*map(F.log1p, habits)).alias("features"),
         (F.count(days_before) * horizon_days / (F.max(days_before) + horizon_days)).alias("expected_visits"),
     )
-    return customers.where("past_orders > 0").withColumn("features", array_to_vector(F.col("features")))
+    return customers.where("past_orders > 0")
 
 
 def _with_probability(customers: DataFrame, training: DataFrame) -> DataFrame:
@@ -54,6 +54,9 @@ def _with_probability(customers: DataFrame, training: DataFrame) -> DataFrame:
     if returned in (0, count):
         # With only one outcome there is nothing to fit, so each customer is taken to keep their pace.
         return customers.withColumn("probability", 1 - F.exp(-F.col("expected_visits")))
-    labelled = training.withColumn("label", F.col("bought_again").cast("double"))
-    model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(labelled)
-    return model.transform(customers).withColumn("probability", vector_to_array(F.col("probability"))[1])
+    examples = {"features": array_to_vector(F.col("features")), "label": F.col("bought_again").cast("double")}
+    model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(training.withColumns(examples))
+    # The last digits of the weights depend on the order in which partitions were summed.
+    intercept, *weights = (round(float(weight), 6) for weight in (model.intercept, *model.coefficients))
+    log_odds = sum((F.col("features")[place] * weight for place, weight in enumerate(weights)), F.lit(intercept))
+    return customers.withColumn("probability", 1 / (1 + F.exp(-log_odds)))

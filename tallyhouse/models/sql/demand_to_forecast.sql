@@ -2,7 +2,8 @@
 WITH calendar AS (
     SELECT date_key, max(full_date) OVER () AS last_day, last_day - full_date AS age FROM dim_date
 ), categories AS (
-    SELECT product_category, last_day, list(age) AS ages, count(*) FILTER (age BETWEEN 28 AND 55) / 28 AS baseline_orders
+    SELECT product_category, last_day, list(age) AS ages,
+        count(*) FILTER (age BETWEEN 28 AND 55) / 28 AS baseline_orders
     FROM fact_sales JOIN dim_product USING (product_key) JOIN calendar USING (date_key)
     WHERE product_category IS NOT NULL
     GROUP BY ALL

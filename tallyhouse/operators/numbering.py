@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 from itertools import accumulate
 from typing import NamedTuple
@@ -18,14 +18,19 @@ KEY_LANES = 1024
 _ROWS_PER_PARTITION = 2**33
 
 
+class Numbered(NamedTuple):
+    rows: DataFrame
+    size: int
+
+
 class Accumulated(NamedTuple):
-    """Rows with a running column, and the value that it reaches in the last of them."""
+    """Rows with running sums, and the value that each sum reaches in the last row."""
 
     rows: DataFrame
-    total: int | Decimal
+    totals: dict[str, int | Decimal]
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Accumulated:
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Numbered:
     """Number all rows from 1 by ``order``, which must have no ties, in a single shuffle.
 
     The rows are sorted into ranges, counted off within each, and written out, which pins the sampled
@@ -34,18 +39,19 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Ac
     in_ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     place_in_range = F.monotonically_increasing_id() % _ROWS_PER_PARTITION + 1
     ranges = materialize(in_ranges.withColumns({"_range": F.spark_partition_id(), name: place_in_range}))
-    start, total = _range_starts(ranges, F.count("*"))
-    return Accumulated(ranges.withColumn(name, start + F.col(name)).drop("_range"), total)
+    starts, totals = _range_starts(ranges, {name: F.lit(1)})
+    return Numbered(ranges.withColumn(name, starts[name] + F.col(name)).drop("_range"), totals[name])
 
 
-def running_total(rows: DataFrame, order: Sequence[Column | str], amount: str, name: str) -> Accumulated:
-    """Add the sum of the integer or decimal ``amount`` through each row, by the method of ``number_rows``."""
+def running_totals(rows: DataFrame, order: Sequence[Column | str], **amounts: Column) -> Accumulated:
+    """Add each integer or decimal amount's sum through every row, by the method of ``number_rows``."""
     ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    start, total = _range_starts(ranges, F.sum(amount))
+    starts, totals = _range_starts(ranges, amounts)
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = {name: starts[name] + F.sum(amount).over(so_far) for name, amount in amounts.items()}
     # Sent to a task each by number: hashing so few values would put several ranges on one task.
     apart = ranges.repartitionById(shuffle_partitions(rows.sparkSession), "_range")
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return Accumulated(apart.withColumn(name, start + F.sum(amount).over(so_far)).drop("_range"), total)
+    return Accumulated(apart.withColumns(sums).drop("_range"), totals)
 
 
 def fill_keys(rows: DataFrame, key: str, identity: Sequence[str], above: int) -> DataFrame:
@@ -64,8 +70,13 @@ def fill_keys(rows: DataFrame, key: str, identity: Sequence[str], above: int) ->
     )
 
 
-def _range_starts(ranges: DataFrame, size: Column) -> tuple[Column, int | Decimal]:
-    """The summed ``size`` of the ranges before a row's, and of all. One number per partition is collected."""
-    sizes = dict(ranges.groupBy("_range").agg(size).collect())
-    starts = list(accumulate((sizes.get(index) or 0 for index in range(max(sizes, default=0) + 1)), initial=0))
-    return F.expr(f"array({', '.join(map(str, starts))})[_range]"), starts[-1]
+def _range_starts(ranges: DataFrame, amounts: Mapping[str, Column]) -> tuple[dict[str, Column], dict]:
+    """Each amount's sum over the ranges before a row's, and over all. One row per partition is collected."""
+    per_range = ranges.groupBy("_range").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    sums = {row["_range"]: row for row in per_range.collect()}
+    starts, totals = {}, {}
+    for name in amounts:
+        sizes = (sums[index][name] if index in sums else 0 for index in range(max(sums, default=0) + 1))
+        *before, totals[name] = accumulate(sizes, initial=0)
+        starts[name] = F.expr(f"array({', '.join(map(str, before))})[_range]")
+    return starts, totals

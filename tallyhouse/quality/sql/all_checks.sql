@@ -4,7 +4,8 @@ WITH batches AS (
     UNION SELECT batch_id FROM silver_rejected UNION SELECT batch_id FROM fact_sales WHERE batch_id IS NOT NULL
 ), landed AS (
     SELECT batch_id, count(*) AS b, count(DISTINCT mongo_id) AS b_ids,
-        count(*) FILTER (coalesce(trim(if(json_valid(payload), payload ->> '$.order_id', NULL), ' '), '') = '') AS b_no_order,
+        count(*) FILTER (coalesce(trim(if(json_valid(payload), payload ->> '$.order_id', NULL), ' '), '') = '')
+            AS b_no_order,
         count(*) FILTER (trim(payload_hash, ' ') = '') AS b_no_hash
     FROM bronze_orders GROUP BY 1
 ), clean AS (
@@ -15,7 +16,8 @@ WITH batches AS (
         count(DISTINCT silver_id) FILTER (fault NOT LIKE 'blank:%') AS c_range
     FROM {{dq_invalid_silver_rows}} GROUP BY 1
 ), unloaded AS (
-    SELECT batch_id, count(*) AS c_no_fact FROM silver_orders ANTI JOIN fact_sales USING (silver_id, batch_id) GROUP BY 1
+    SELECT batch_id, count(*) AS c_no_fact
+    FROM silver_orders ANTI JOIN fact_sales USING (silver_id, batch_id) GROUP BY 1
 ), figures AS (
     SELECT batch_id, coalesce(COLUMNS(* EXCLUDE (batch_id)), 0)
     FROM (
@@ -44,11 +46,14 @@ WITH batches AS (
         gold_loaded_count, abs(f - gold_loaded_count),
         printf('{"batch_gold_loaded_count": %d, "gold_fact_rows": %d}', gold_loaded_count, f)
     UNION ALL FROM figures SELECT batch_id, 'gold', 'fact_rows_have_silver_lineage', f, f - f_traced, '{}'
-    UNION ALL FROM figures SELECT batch_id, 'gold', 'every_silver_row_loaded_to_fact', silver_accepted_count, c_no_fact, '{}'
+    UNION ALL FROM figures SELECT batch_id, 'gold', 'every_silver_row_loaded_to_fact',
+        silver_accepted_count, c_no_fact, '{}'
     UNION ALL FROM figures SELECT batch_id, 'gold', 'fact_dimension_references_valid', f, f_orphans, '{}'
-    UNION ALL FROM figures SELECT batch_id, 'reconciliation', 'silver_gold_gross_amount_match', 1, if(c_gross = f_gross, 0, 1),
+    UNION ALL FROM figures SELECT batch_id, 'reconciliation', 'silver_gold_gross_amount_match',
+        1, if(c_gross = f_gross, 0, 1),
         printf('{"gold_gross_amount": "%s", "silver_gross_amount": "%s"}', f_gross::VARCHAR, c_gross::VARCHAR)
-    UNION ALL FROM figures SELECT batch_id, 'reconciliation', 'silver_gold_net_amount_match', 1, if(c_net = f_net, 0, 1),
+    UNION ALL FROM figures SELECT batch_id, 'reconciliation', 'silver_gold_net_amount_match',
+        1, if(c_net = f_net, 0, 1),
         printf('{"gold_net_amount": "%s", "silver_net_amount": "%s"}', f_net::VARCHAR, c_net::VARCHAR)
 )
 SELECT *, if(failed_count = 0, 'passed', 'failed') AS status,

@@ -27,7 +27,8 @@ WITH counts AS (
         'check quantity': count_if(quantity <= 0), 'check price': count_if(price < 0),
         'check discount': count_if(discount < 0), 'check tax': count_if(tax < 0)}
     FROM fact_sales
-    UNION ALL SELECT 'batch_runs', count(*), MAP {'check status': count_if(status NOT IN ('running', 'failed', 'success'))}
+    UNION ALL SELECT 'batch_runs', count(*), MAP {
+        'check status': count_if(status NOT IN ('running', 'failed', 'success'))}
     FROM batch_runs
 )
 SELECT table_name, split_part(entry.key, ' ', 1) AS kind, split_part(entry.key, ' ', 2) AS column_name,

@@ -26,4 +26,4 @@ def latest_batch_quality_report(spark: SparkSession, location: str) -> DataFrame
     names = [check.name for check in sorted(CHECKS, key=lambda check: (check.layer, check.name))]
     line_no = F.array_position(F.lit(names), F.col("check_name")).cast("int").alias("line_no")
     results = run_checks(tables, progress.batch_ids(tables, progress.LOADED)[-1:])
-    return results.select(line_no, *RESULT_COLUMNS).orderBy("line_no")
+    return results.select(line_no, *RESULT_COLUMNS).sortWithinPartitions("line_no")

@@ -9,7 +9,7 @@ from tallyhouse.functions.amounts import AMOUNT, gross_amount, net_amount, or_ze
 from tallyhouse.functions.dates import floor_div, month_start
 from tallyhouse.functions.text import first_name_where, or_unknown
 from tallyhouse.model import DATE, FACTS, PRODUCT
-from tallyhouse.operators.numbering import number_rows, running_total
+from tallyhouse.operators.numbering import running_totals
 from tallyhouse.operators.sequences import KeyedSequence, id_piece
 from tallyhouse.operators.skew import hot_keys, salted_join
 from tallyhouse.sources.members import with_age, with_members
@@ -49,10 +49,10 @@ def product_abc_classes(spark: SparkSession, location: str) -> DataFrame:
     revenue = sales.groupBy("product_key").agg(F.sum(gross_amount()).alias("gross"))
     products = tables.table(PRODUCT.table).join(revenue, "product_key", "left")
     products = products.select("product_id", or_zero("gross").alias("gross_amount"))
-    numbered = number_rows(products, [F.desc("gross_amount"), "product_id"], "rank_no").rows
-    ranked, overall = running_total(numbered, ["rank_no"], "gross_amount", "running_gross")
-    ahead = F.col("running_gross") - F.col("gross_amount")
-    classes = {name: ahead * 100 < F.lit(overall) * limit for name, limit in ABC_LIMITS.items()}
+    ranking = [F.desc("gross_amount"), "product_id"]
+    ranked, totals = running_totals(products, ranking, rank_no=F.lit(1), running_gross=F.col("gross_amount"))
+    ahead, overall = F.col("running_gross") - F.col("gross_amount"), F.lit(totals["running_gross"])
+    classes = {name: ahead * 100 < overall * limit for name, limit in ABC_LIMITS.items()}
     return ranked.withColumns(
         {
             "running_gross": F.col("running_gross").cast(AMOUNT),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.merge import earliest, latest
-from tallyhouse.operators.numbering import fill_keys, number_rows, running_total
+from tallyhouse.operators.numbering import fill_keys, number_rows, running_totals
 from tallyhouse.operators.sequences import KeyedSequence
 from tallyhouse.operators.skew import hot_keys, salted_join
 from tests.support import assert_same_rows, by_key, final_plan, records
@@ -67,16 +67,16 @@ def test_numbers_and_running_totals_over_all_rows(events):
     order = [F.desc("key"), "place"]
     places = [place for key in sorted(BY_KEY, reverse=True) for _, place, _ in BY_KEY[key]]
     numbered, count = number_rows(events, order, "number")
-    summed, total = running_total(numbered, order, "place", "sum")
+    summed, totals = running_totals(numbered, order, sum=F.col("place"))
     assert by_key(summed, "number", "sum") == dict(enumerate(accumulate(places), 1))
-    assert (count, total) == (len(places), sum(places))
+    assert (count, totals) == (len(places), {"sum": sum(places)})
     assert final_plan(summed).count("Exchange") == 1
 
 
 def test_numbering_no_rows(events):
     numbered, count = number_rows(events.where("false"), ["place"], "number")
-    summed, total = running_total(numbered, ["number"], "place", "sum")
-    assert summed.isEmpty() and count == total == 0
+    summed, totals = running_totals(numbered, ["number"], sum=F.col("place"))
+    assert summed.isEmpty() and count == totals["sum"] == 0
 
 
 def test_new_keys_are_unique_and_independent_of_partitioning(spark):
