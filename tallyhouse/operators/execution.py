@@ -15,13 +15,19 @@ Result = TypeVar("Result")
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than there are cores.
+    """Share a small Parquet scan among all cores if its splits would leave most of them idle.
 
-    Payloads compress so well that a few small files can hold minutes of parsing. A scan with enough
-    splits is returned as it is, so large inputs are never shuffled here.
+    Payloads compress so well that one row group can hold many seconds of parsing, and a filter on a
+    batch may leave rows in only a few splits. A scan with many splits is never shuffled here.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 0 < scan.rdd.getNumPartitions() <= cores // 2 else scan
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    if not 0 < splits <= 4 * cores:
+        return scan
+    if splits > cores // 2:
+        sizes = [size for _, size in scan.groupBy(F.spark_partition_id()).count().collect()]
+        if max(sizes, default=0) <= 1.5 * sum(sizes) / cores:
+            return scan
+    return scan.repartition(cores)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.json_text import canonical_json, fingerprint
 from tallyhouse.model import BRONZE, DOCUMENT_COLUMNS, SOURCE
+from tallyhouse.operators.execution import spread
 from tallyhouse.operators.merge import latest
 from tallyhouse.operators.sequences import KeyedSequence, id_piece
 from tallyhouse.operators.skew import hot_keys, salted_join
@@ -31,13 +32,13 @@ HISTORY_COLUMNS = {
 def capture_changes(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
     """Compare the source with the last landed batch and store its new and changed documents.
 
-    The increment has the source's layout, so ``run_batch`` can load it in place of the whole source.
+    The increment has the source's layout, so the loading jobs can take it in place of the whole source.
     Fingerprints are computed afresh on both sides, since stored ones may be wrong. Returns every
     document's ``change_kind``. Documents without an id cannot be followed and are ignored.
     """
     with warehouse.transaction() as tx:
         source = latest(documents.where("mongo_id <> ''"), ["mongo_id"], "doc_seq")
-        landed = progress.last_landed_rows(tx).where("mongo_id <> ''")
+        landed = spread(progress.last_landed_rows(tx)).where("mongo_id <> ''")
         hashes = landed.select("mongo_id", "bronze_id", fingerprint(canonical_json("payload")).alias("was"))
         both = source.join(latest(hashes, ["mongo_id"], "bronze_id"), "mongo_id", "full")
         # New documents have nothing to be compared with, so their payloads stay out of Python.

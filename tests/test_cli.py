@@ -35,6 +35,24 @@ def test_a_failed_batch_gives_a_failing_exit_status(spark, command, tmp_path):
     assert status == 1 and "gold_loaded_count=2" in printed and "Data quality checks failed" in printed
 
 
+def test_direct_load_and_housekeeping(spark, command, tmp_path):
+    orders = str(tmp_path / "orders")
+    write_documents(source(spark, deliveries(order(), order(order_id="ORD-SCALE-1"), "[]")), orders)
+    assert command("land", "--source", orders) == (0, "2 documents written\n")
+    assert command("load-direct") == (0, "job 1: records_processed=2, error_count=0\n")
+    for arguments in (["refresh-summary"], ["purge-orders"], ["replay"], ["compact", "daily_sales"]):
+        assert command(*arguments)[0] == 0
+    assert "|20260301|1 " in command("sql", "SELECT date_key, orders FROM daily_sales")[1]
+    assert "/fact_sales/" in command("unused-folders")[1]
+    assert "false" not in command("back-up", "--to", str(tmp_path / "backup"))[1]
+
+
+def test_a_stream_takes_json_lines(spark, command, tmp_path):
+    write_documents(source(spark, deliveries(order(quantity_in_stock=41))), tmp_path / "orders", "json")
+    command("stream", "stock-levels", "--source", str(tmp_path / "orders"), "--format", "json")
+    assert "|41 " in command("sql", "SELECT quantity_in_stock FROM live_stock")[1]
+
+
 def test_an_unknown_parameter_is_refused(command):
     with pytest.raises(SystemExit, match="no parameter colour"):
         command("query", "sales_cube", "--set", "colour=red")

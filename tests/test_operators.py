@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.execution import spread
 from tallyhouse.operators.merge import earliest, latest
 from tallyhouse.operators.numbering import fill_keys, number_rows, running_totals
 from tallyhouse.operators.sequences import KeyedSequence
@@ -95,6 +96,14 @@ def test_a_salted_join_is_a_join_that_scatters_the_hot_key(events, as_if_large):
     assert max(map(tasks.count, tasks)) < len(tasks) / 2
 
 
+def test_only_a_lopsided_scan_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    even, many = (spark.range(100 * cores, numPartitions=splits) for splits in (cores, 5 * cores))
+    assert spread(even) is even and spread(many) is many
+    busy_tasks = spread(even.where("id < 100")).select(F.spark_partition_id()).distinct()
+    assert busy_tasks.count() == cores
+
+
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "40"})
     chain = random.Random(1).sample(range(300), 300)

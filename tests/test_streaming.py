@@ -10,7 +10,7 @@ from tallyhouse.catalog import find_queries
 from tallyhouse.definitions import definition
 from tallyhouse.model import CUSTOMER, FACTS
 from tallyhouse.quality.faults import with_missing_dimensions
-from tallyhouse.sources.documents import stream_documents
+from tallyhouse.sources.documents import stream_documents, write_documents
 from tallyhouse.sources.warehouse import Warehouse, read_tables
 from tallyhouse.streaming import increments, ingest, live_sales, sessions
 from tests.support import arrow_table, assert_same_rows, by_key, delivery, order, records, run_sql
@@ -67,6 +67,18 @@ def test_a_replay_comes_in_several_increments_and_can_be_repeated(spark, sample,
     assert batches.count() == increments.REPLAY_INCREMENTS
 
 
+def test_streams_can_share_a_warehouse(spark, awkward, warehouse, tmp_path):
+    write_documents(read_tables(spark, awkward).table("order_docs").repartition(2), tmp_path / "arrivals")
+    documents = stream_documents(spark, tmp_path / "arrivals", files_per_increment=1)
+    queries = [start(documents, warehouse) for start in (ingest.start_landing, ingest.start_routing)]
+    for query in queries:
+        query.awaitTermination()
+    tables = warehouse.snapshot()
+    landed, clean, rejected = (tables.table(name).count() for name in (ingest.LANDED, ingest.CLEAN, ingest.QUARANTINE))
+    assert landed == clean + rejected == 500
+    assert {note.split()[-1] for note in tables.notes} == {query.id for query in queries}
+
+
 def test_the_live_star_keeps_its_keys_and_ignores_a_late_old_version(warehouse, deliver):
     deliver(live_sales.start_star, [delivery(5, order(quantity=5, customer_name="New"))])
     keys = by_key(warehouse.table(CUSTOMER.table), "customer_id", "customer_key")
