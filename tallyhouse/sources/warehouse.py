@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import copy
 import json
+import logging
 import threading
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -27,6 +28,8 @@ from tallyhouse.operators.merge import latest
 from tallyhouse.operators.scratch import scratch_location
 from tallyhouse.sources.filesystem import Folder, StagingFolder
 
+log = logging.getLogger(__name__)
+
 MANIFESTS = "_manifests"
 ROUTED = "routed"
 MAX_UNMERGED_UPSERTS = 16
@@ -288,6 +291,7 @@ class Warehouse:
             self.folder.publish_text(_manifest_name(version), manifest)
         except FileExistsError as error:
             raise ConcurrentWriteError(f"Version {version} of {self.folder.uri} already exists") from error
+        log.info("Published version %d of %s", version, self.folder.uri)
 
 
 def read_tables(spark: SparkSession, location: str) -> Snapshot:
