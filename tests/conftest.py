@@ -15,6 +15,7 @@ def spark():
     """A session far from UTC, so that any reliance on its time zone shows."""
     settings = {
         "spark.driver.memory": "6g",
+        "spark.default.parallelism": "4",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.ui.showConsoleProgress": "false",
