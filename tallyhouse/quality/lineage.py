@@ -15,7 +15,7 @@ def lineage_trace_order(spark: SparkSession, location: str, order_id: str = "ORD
     """The clean row and the raw document behind one order's fact; no row if a link is broken.
 
     Each hop looks up one unique id. Handing it to the next scan as a constant lets Parquet skip
-    nearly all row groups, where a join would read every payload.
+    the row groups and pages whose statistics rule it out, where a join would read every payload.
     """
     tables = read_tables(spark, location)
 

@@ -1,4 +1,4 @@
-"""Estimates from mergeable summaries of bounded size: one pass, and no shuffle of the rows."""
+"""Estimates from mergeable summaries of bounded size, which are shuffled in place of the rows."""
 
 from __future__ import annotations
 

@@ -24,31 +24,19 @@ def assert_close_counts(estimated: list[dict], exact: list[dict], column: str) -
 
 
 def test_distinct_customers(spark, location):
-    exact = """
-        SELECT coalesce(retailer_id, '(all)') AS retailer_id, coalesce(month, '(all)') AS month_label,
-            count(*) AS order_count, count(DISTINCT customer_key) AS customers
-        FROM fact_sales JOIN dim_retailer USING (retailer_key)
-        JOIN (SELECT date_key, strftime(full_date, '%Y-%m') AS month FROM dim_date) USING (date_key)
-        GROUP BY CUBE (retailer_id, month)"""
+    exact = definition("exact_distinct_customers")
     estimated = records(estimates.approx_distinct_customers(spark, location))
     assert_close_counts(estimated, run_sql(location, exact), "customers")
 
 
 def test_silver_profile(spark, location):
-    exact = """
-        SELECT batch_id, column_name, count(*) AS row_count, count(*) - count(value) AS null_count,
-            count(*) FILTER (trim(value, ' ') = '') AS blank_count, count(DISTINCT value) AS distinct_values
-        FROM silver_orders UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (batch_id, silver_id,
-            bronze_id, sold_at, quantity, price, discount, tax, quantity_in_stock, retailer_rating, cleaned_at))))
-        GROUP BY ALL"""
+    exact = definition("exact_silver_profile")
     estimated = records(estimates.approx_silver_profile(spark, location))
     assert_close_counts(estimated, run_sql(location, exact), "distinct_values")
 
 
 def test_order_value_quantiles_are_real_values_of_nearly_the_right_rank(spark, location):
-    exact = f"""
-        SELECT coalesce(product_category, '(unknown)') AS category, list(net ORDER BY net) AS amounts
-        FROM ({definition("priced_facts")}) LEFT JOIN dim_product USING (product_key) GROUP BY 1"""
+    exact = definition("sorted_order_values")
     categories = {row["category"]: row["amounts"] for row in run_sql(location, exact)}
     estimated = records(estimates.approx_order_value_quantiles(spark, location))
     assert sorted(row["product_category"] for row in estimated) == sorted(categories)
@@ -63,12 +51,9 @@ def test_order_value_quantiles_are_real_values_of_nearly_the_right_rank(spark, l
 
 def test_hot_keys_include_all_dominant_values_and_no_rare_ones(spark, location):
     estimated = records(estimates.approx_hot_keys(spark, location))
+    exact = run_sql(location, definition("source_key_counts"))
     for kind in ("customer", "product", "retailer"):
-        exact = f"""
-            SELECT id ->> '$' AS key, count(*) AS n
-            FROM (SELECT try(json_extract(payload, '$.{kind}.{kind}_id')) AS id FROM order_docs)
-            WHERE json_type(id) = 'VARCHAR' AND key <> '' GROUP BY 1"""
-        counts = {row["key"]: row["n"] for row in run_sql(location, exact)}
+        counts = {row["key_value"]: row["row_count"] for row in exact if row["key_kind"] == kind}
         total = sum(counts.values())
         reported = {row["key_value"]: row for row in estimated if row["key_kind"] == kind}
         assert {key for key, count in counts.items() if count >= 0.01 * total} <= set(reported)

@@ -26,11 +26,7 @@ def without_last_days(spark, location: str, days: int) -> str:
 
 
 def purchases(location: str) -> pd.DataFrame:
-    statement = f"""
-        SELECT DISTINCT customer_id, product_id, coalesce('#' || product_category, '') AS category,
-            full_date <= (SELECT max(full_date) - 60 FROM dim_date) AS known
-        FROM ({definition("customer_purchases")}) JOIN dim_product USING (product_key)"""
-    return frame(run_sql(location, statement))
+    return frame(run_sql(location, definition("products_bought")))
 
 
 def test_a_catalogue_too_large_to_share_is_mined_by_level(spark, large_sample, monkeypatch):
