@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.model import SOURCE
-from tallyhouse.operators.execution import spread
+from tallyhouse.operators.execution import SHUFFLE_PARTITIONS, shuffle_partitions, spread
 from tallyhouse.sources.documents import read_documents, stream_documents
 from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.warehouse import Snapshot, Transaction, Warehouse, output_warehouse, read_tables
 
 REPLAY_INCREMENTS = 3
 _ARRIVALS = "replayed_source"
+_ROWS_PER_STATE_STORE = 250_000
 
 
 def commit_increments(
@@ -52,12 +54,32 @@ def replay(
     spark: SparkSession, location: str, output: str | None, start: Callable[[DataFrame, Warehouse], StreamingQuery]
 ) -> Snapshot:
     """Run a stream over the source stored at ``location`` to its end, and return the tables it wrote."""
-    warehouse = output_warehouse(spark, output)
-    start(_as_stream(read_tables(spark, location), warehouse.folder), warehouse).awaitTermination()
+    tables, warehouse = read_tables(spark, location), output_warehouse(spark, output)
+    rows = tables.table(SOURCE).count()
+    documents = _as_stream(tables, rows, warehouse.folder)
+    with _state_sized_for(spark, rows):
+        query = start(documents, warehouse)
+    query.awaitTermination()
     return warehouse.snapshot()
 
 
-def _as_stream(tables: Snapshot, workspace: Folder) -> DataFrame:
+@contextmanager
+def _state_sized_for(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Lower the shuffle partitions, for streams started in the block, to what so many rows need.
+
+    A stream opens and commits a state store per partition in every increment, and adaptive execution
+    cannot merge those. It copies the setting when it starts, so the session's own is put back at once.
+    """
+    configured = shuffle_partitions(spark)
+    needed = max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_STATE_STORE)
+    spark.conf.set(SHUFFLE_PARTITIONS, min(configured, needed))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, configured)
+
+
+def _as_stream(tables: Snapshot, rows: int, workspace: Folder) -> DataFrame:
     """The stored source as a stream of several increments.
 
     A file is the smallest unit that a stream takes, so a source in too few files is first split up. That
@@ -69,7 +91,7 @@ def _as_stream(tables: Snapshot, workspace: Folder) -> DataFrame:
     else:
         folder = workspace.path(_ARRIVALS)
         if not workspace.exists(f"{_ARRIVALS}/_SUCCESS"):
-            rows_per_file = source.count() // (REPLAY_INCREMENTS * spark.sparkContext.defaultParallelism) + 1
+            rows_per_file = rows // (REPLAY_INCREMENTS * spark.sparkContext.defaultParallelism) + 1
             spread(source).write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     files = len(read_documents(spark, folder).inputFiles())
     return stream_documents(spark, folder, files_per_increment=math.ceil(files / REPLAY_INCREMENTS))

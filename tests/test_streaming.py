@@ -67,6 +67,13 @@ def test_a_replay_comes_in_several_increments_and_can_be_repeated(spark, sample,
     assert batches.count() == increments.REPLAY_INCREMENTS
 
 
+def test_a_small_replay_keeps_few_state_stores_and_leaves_the_session_as_it_was(spark, awkward, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "200"})
+    ingest.stream_bronze_ingest(spark, awkward, str(tmp_path))
+    assert len(list(tmp_path.glob("_streams/landing/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+
+
 def test_streams_can_share_a_warehouse(spark, awkward, warehouse, tmp_path):
     write_documents(read_tables(spark, awkward).table("order_docs").repartition(2), tmp_path / "arrivals")
     documents = stream_documents(spark, tmp_path / "arrivals", files_per_increment=1)
