@@ -25,17 +25,17 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 
 
 def salted_join(
-    rows: DataFrame, summary: DataFrame, key: str, row_id: str, hot: Sequence | None = None
+    rows: DataFrame, summary: DataFrame, key: str, row_id: str, hot: Sequence | None = None, how: str = "inner"
 ) -> DataFrame:
-    """Inner-join ``rows`` to a ``summary`` with a few rows per key, scattering hot keys by ``row_id``.
+    """Inner- or left-join ``rows`` to a ``summary`` with a few rows per key, scattering hot keys by ``row_id``.
 
     Adaptive execution splits skewed joins between tables, but not when one side comes straight from
     an aggregation on the join key. Here the summaries of hot keys are copied to every task instead.
     """
     hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
-        return rows.join(summary, key)
+        return rows.join(summary, key, how)
     salts = F.when(F.col(key).isin(list(hot)), 4 * shuffle_partitions(rows.sparkSession)).otherwise(1).cast("bigint")
     scattered = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), salts))
     copied = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return scattered.join(copied, [key, "_salt"]).drop("_salt")
+    return scattered.join(copied, [key, "_salt"], how).drop("_salt")
