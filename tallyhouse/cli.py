@@ -65,12 +65,6 @@ def land(warehouse: Warehouse, options: Namespace) -> None:
     print(f"{result.written} documents written")
 
 
-def seed(warehouse: Warehouse, options: Namespace) -> None:
-    """Write made-up orders to the landing collection, for a load test."""
-    result = landing.seed_orders(warehouse, options.count, options.start_index, options.prefix, options.reset)
-    print(f"{result.written} documents written")
-
-
 def purge_orders(warehouse: Warehouse, options: Namespace) -> None:
     """Take the orders whose id has a prefix out of every layer."""
     purge.purge_orders(warehouse, options.prefix).show()
@@ -146,13 +140,11 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    common, source, test_orders, result = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    common, source, result = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     common.add_argument("--warehouse", required=True, help="folder or URI of the warehouse")
     common.add_argument("--master", help="Spark master, unless spark-submit sets it")
     source.add_argument("--source", help="files of order documents; by default the landing collection")
     source.add_argument("--format", choices=[*FILE_FORMATS, "lines"], default="parquet")
-    test_orders.add_argument("--prefix", default=LOAD_TEST_PREFIX, help="start of a load-test order's id")
-    test_orders.add_argument("--reset", action="store_true", help="first delete the orders with that prefix")
     result.add_argument("--save", help="write the whole result to this new Parquet folder")
     result.add_argument("--rows", type=int, default=20, help="rows to show otherwise")
 
@@ -169,10 +161,9 @@ def _parser() -> argparse.ArgumentParser:
     add(resume)
     add(replay)
     add(load_direct, source)
-    add(land, source, test_orders)
-    seeding = add(seed, test_orders)
-    seeding.add_argument("--count", type=int, default=10_000)
-    seeding.add_argument("--start-index", type=int, default=1)
+    replacing = add(land, source)
+    replacing.add_argument("--prefix", default=LOAD_TEST_PREFIX, help="start of a load-test order's id")
+    replacing.add_argument("--reset", action="store_true", help="first delete the orders with that prefix")
     add(purge_orders).add_argument("--prefix", default=LOAD_TEST_PREFIX)
     add(refresh_summary)
     add(compact).add_argument("table")

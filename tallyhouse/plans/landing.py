@@ -13,7 +13,6 @@ from tallyhouse.model import DOCUMENT_COLUMNS, LANDING, LANDING_UNKEYED, LOAD_TE
 from tallyhouse.operators.execution import spread
 from tallyhouse.operators.merge import stack
 from tallyhouse.sources import progress
-from tallyhouse.sources.synthetic import synthetic_documents
 from tallyhouse.sources.warehouse import Snapshot, Warehouse, branch
 
 log = logging.getLogger(__name__)
@@ -52,15 +51,6 @@ def replace_documents(
     return result
 
 
-def seed_orders(
-    warehouse: Warehouse, count: int, start_index: int = 1, prefix: str = LOAD_TEST_PREFIX, reset: bool = False
-) -> BulkWrite:
-    """Write load-test orders to the landing collection. Seeding the same range again adds none."""
-    last_seq = warehouse.snapshot().highest(LANDING, "doc_seq")
-    documents = synthetic_documents(warehouse.spark, count, start_index, prefix, last_seq)
-    return replace_documents(warehouse, documents, prefix, reset)
-
-
 def landing_replace_by_key(
     spark: SparkSession,
     location: str,
@@ -73,15 +63,6 @@ def landing_replace_by_key(
     return replace_documents(warehouse, spread(warehouse.table(SOURCE)), prefix, reset).collection
 
 
-def load_test_seed(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Swap the collection's load-test orders for as many fresh ones as the source has rows.
-
-    This prepares a test at the size of real traffic. Returns the collection, real orders included.
-    """
-    warehouse = branch(spark, location, output)
-    return seed_orders(warehouse, max(warehouse.table(SOURCE).count(), 1), reset=True).collection
-
-
 def _stored_documents(tables: Snapshot) -> DataFrame:
     """The collection. Before its first write, that is the source as the warehouse last landed it."""
     if _STARTED in tables.notes or tables.has_files(LANDING):

@@ -17,14 +17,16 @@ def command(spark, tmp_path, monkeypatch, capsys):
     return run
 
 
-def test_seed_load_and_ask(spark, command, tmp_path):
-    assert command("seed", "--count", "50") == (0, "50 documents written\n")
+def test_land_load_and_ask(spark, command, tmp_path):
+    orders = deliveries(*(order(order_id=f"ORD-{number}") for number in range(1, 51)))
+    write_documents(source(spark, orders), tmp_path / "orders")
+    assert command("land", "--source", str(tmp_path / "orders")) == (0, "50 documents written\n")
     status, printed = command("run")
     assert status == 0 and "success: extracted_count=50, silver_accepted_count=50" in printed
     assert "|50 " in command("sql", "SELECT count(*) FROM fact_sales JOIN dim_date USING (date_key)")[1]
 
     saved = str(tmp_path / "trace")
-    command("query", "lineage_trace_order", "--set", "order_id=ORD-SCALE-00000007", "--save", saved)
+    command("query", "lineage_trace_order", "--set", "order_id=ORD-7", "--save", saved)
     assert spark.read.parquet(saved).first().bronze_id == 7
     assert command("resume") == (0, "")
 

@@ -1,12 +1,6 @@
-import json
-
-import pytest
-
-from tallyhouse.cleaning.strict import accepted_orders
 from tallyhouse.model import LANDING, LANDING_UNKEYED
 from tallyhouse.plans import landing
-from tallyhouse.sources.synthetic import synthetic_documents
-from tests.support import assert_same_rows, by_key, deliveries, delivery, order, records, run_sql, source
+from tests.support import by_key, deliveries, delivery, order, source
 
 
 def test_documents_are_replaced_whole_and_keyless_ones_set_aside(spark, warehouse):
@@ -18,56 +12,3 @@ def test_documents_are_replaced_whole_and_keyless_ones_set_aside(spark, warehous
     collection = warehouse.table(LANDING)
     assert by_key(collection, "mongo_id", "payload") == {"doc-0": '{"order_id": "A"}', "doc-2": order(order_id="TX1")}
     assert set(by_key(warehouse.table(LANDING_UNKEYED), "doc_seq", "payload")) == {3, 4}
-
-
-def test_a_synthetic_order_in_full(spark):
-    [document] = records(synthetic_documents(spark, 1, start_index=5_123))
-    assert json.loads(document["payload"]) == {
-        "order_id": "ORD-SCALE-00005123",
-        "sold_at": "2025-01-14 11:31:00",
-        "quantity": 4, "price": 768.9, "discount": 276.8, "tax": 223.9,
-        "customer": {
-            "customer_id": "CUS-00124", "customer_name": "Tran Minh 00124", "phone_number": "0900000124",
-            "email": "cus-00124@example.com", "membership": "Platinum",
-        },
-        "product": {
-            "product_id": "PRO-MOB-00124", "product_name": "Smartphone 00124", "product_category": "Mobile",
-            "product_brand": "Aster", "quantity_in_stock": 143,
-        },
-        "retailer": {
-            "retailer_id": "RET-004", "retailer_name": "Campus Kiosk", "phone_number": "02873000004",
-            "email": "campus@example.com", "rating": 4.2,
-        },
-        "address": {"street": "12 Le Loi", "commune_ward": "Ben Nghe", "province_city": "Ho Chi Minh City"},
-        "payment": {"payment_type": "Bank Transfer", "method_provider": "Vietcombank"},
-    }
-
-
-def test_synthetic_amounts_go_to_the_nearest_cent_of_the_exact_double(spark):
-    for document in records(synthetic_documents(spark, 3_000, start_index=0)):
-        sale, index = json.loads(document["payload"]), document["doc_seq"] - 1
-        gross = sale["price"] * sale["quantity"]
-        assert sale["discount"] == round(gross * (index % 4 * 0.03), 2)
-        assert sale["tax"] == round((gross - sale["discount"]) * 0.08, 2)
-
-
-@pytest.mark.parametrize("arguments", [{"count": 0}, {"count": 1, "start_index": -1}])
-def test_impossible_ranges_are_refused(spark, arguments):
-    with pytest.raises(ValueError):
-        synthetic_documents(spark, **arguments)
-
-
-def test_seeding_overlapping_ranges_and_resetting(warehouse):
-    landing.seed_orders(warehouse, 10)
-    landing.seed_orders(warehouse, 10, start_index=6)
-    assert len(by_key(warehouse.table(LANDING), "doc_seq", "order_id")) == 15
-    landing.seed_orders(warehouse, 2, reset=True)
-    assert warehouse.table(LANDING).count() == 2
-
-
-def test_a_load_test_is_as_large_as_the_source_and_wholly_valid(spark, awkward):
-    size = len(run_sql(awkward, "FROM order_docs"))
-    collection = landing.load_test_seed(spark, awkward)
-    seeded = collection.where("order_id LIKE 'ORD-SCALE-%'").select("payload")
-    assert_same_rows(seeded, synthetic_documents(spark, size).select("payload"))
-    assert accepted_orders(seeded).count() == size < collection.count()
