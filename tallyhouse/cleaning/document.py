@@ -23,12 +23,15 @@ from tallyhouse.operators.execution import computed_once
 _INTEGERS = ("quantity", "quantity_in_stock")
 _DECIMALS = (*AMOUNTS, "retailer_rating")
 _TYPED = ("sold_at", *_INTEGERS, *_DECIMALS)
+_TEXTS = tuple(name for name in ORDER_FIELDS if name not in _TYPED)
 _ZERO_WHEN_ABSENT = ("discount", "tax")
 
 # How the JSON values that count as "nothing" read as text. Strings can read the same.
 _EMPTY_VALUE_TEXTS = ("0", "0.0", "-0.0", "false", "[]", "{}")
 # A first character that only a string can have, then two plain integers and four plain decimals.
 _ORDINARY_VALUES = r"\A[^-\d\[{tf](?: \d{1,9}){2}(?: \d{1,10}(?:\.\d\d?)?){4}\z"
+# How a text ends that may be a number in Java's spelling.
+_EXPONENT = r"E-?\d++(?: |\z)"
 # A variant cannot hold a key twice. Such a document gets no numbers, rather than unchecked ones.
 _WITHOUT_NUMBERS = '{"price": null}'
 
@@ -44,13 +47,14 @@ def parse_orders(documents: DataFrame) -> DataFrame:
 def order_rows(parsed: DataFrame, **results: Column) -> DataFrame:
     """Finish parsed documents: add the text fields and the rules' ``results``, drop working columns.
 
-    A text field that holds another JSON type gives that value's JSON text. A result that is named
-    like a field takes its place.
+    A text field that holds another JSON type gives that value's JSON text, a number as bronze spells
+    it. A result that is named like a field takes its place.
     """
     settled = list(dict.fromkeys([*_TYPED, *results]))
     rows = parsed.withColumns(results).drop("_variant", "_integers", "_decimals")
-    texts = {name: text(name) for name in ORDER_FIELDS if name not in settled}
-    return computed_once(rows, "_texts", *settled).withColumns(texts).drop("_texts")
+    spelt = {name: F.coalesce(F.col("_floats")[place], text(name)) for place, name in enumerate(_TEXTS)}
+    texts = {name: value for name, value in spelt.items() if name not in settled}
+    return computed_once(rows, "_texts", "_floats", *settled).withColumns(texts).drop("_texts", "_floats")
 
 
 def with_string_fields(documents: DataFrame, *names: str) -> DataFrame:
@@ -96,7 +100,7 @@ def is_unreadable(name: str) -> Column:
 
 def is_negative(name: str) -> Column:
     """Whether an amount is below zero as written: -0.001 is, although it is stored as 0.00."""
-    return ~_is_ordinary() & (_digits(name).try_cast("double") < 0)
+    return ~_is_ordinary() & json_values.is_written_negative(_digits(name))
 
 
 def has_string_customer_name() -> Column:
@@ -112,13 +116,21 @@ def _parsing_steps() -> tuple[dict[str, Column], ...]:
     plan and generate a method too long for the JVM to compile.
     """
     variant = F.coalesce(F.try_parse_json("payload"), F.parse_json(F.lit(_WITHOUT_NUMBERS)))
+    keys = F.lit([ORDER_FIELDS[name].path.rpartition(".")[2] for name in _DECIMALS])
+    paths = F.lit([f"$.{ORDER_FIELDS[name].path}" for name in _TEXTS])
     return (
         {"_texts": json_values.parse_object("payload", _shape(ORDER_FIELDS, "string"))},
         {"_variant": F.when(is_object() & ~_looks_ordinary(), variant)},
         {
             "sold_at": json_values.timestamp_value(text("sold_at")),
-            "_integers": _converted(_INTEGERS, json_values.integer_value, "int"),
-            "_decimals": _converted(_DECIMALS, json_values.decimal_text, "string"),
+            "_integers": _converted(_INTEGERS, lambda value, place: json_values.integer_value(value), "int"),
+            "_decimals": _converted(
+                _DECIMALS, lambda value, place: json_values.decimal_text(value, keys[place], "payload"), "string"
+            ),
+            "_floats": F.when(
+                ~_is_ordinary(),
+                F.zip_with(paths, F.array(*map(text, _TEXTS)), lambda at, own: json_values.float_text(_value_at(at), own)),
+            ),
         },
         {
             **{name: F.col("_integers")[place] for place, name in enumerate(_INTEGERS)},
@@ -136,14 +148,14 @@ def _looks_ordinary() -> Column:
     plain = F.concat_ws(" ", F.substring(text("customer_name"), 1, 1), *numbers).rlike(_ORDINARY_VALUES)
     # Null, and so not false, if a required text is null.
     maybe_empty = F.arrays_overlap(F.array(*map(text, REQUIRED_TEXT)), F.lit(["", *_EMPTY_VALUE_TEXTS]))
-    return plain & maybe_empty.eqNullSafe(False)
+    return plain & maybe_empty.eqNullSafe(False) & ~F.concat_ws(" ", *map(text, _TEXTS)).rlike(_EXPONENT)
 
 
 def _is_ordinary() -> Column:
     return F.isnull("_variant")
 
 
-def _converted(names: Sequence[str], convert: Callable[[Column], Column], kind: str) -> Column:
+def _converted(names: Sequence[str], convert: Callable[[Column, Column], Column], kind: str) -> Column:
     from_texts = F.array(*map(text, names)).try_cast(f"array<{kind}>")
     return F.when(_is_ordinary(), from_texts).otherwise(F.transform(F.array(*map(_value, names)), convert))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -12,18 +13,27 @@ from tallyhouse.functions.text import strip
 
 _INTEGER = r"\A[+-]?\d++\z"
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
-_ISO_TIME = (
+ISO_TIME = (
     r"\A((?!0000)\d{4}-\d\d-\d\d(?:\z|[T ]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?))"
     r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
 )
 _OMITTED_PARTS = "0000-00-00T00:00:00"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unread"}
+# A name that no payload can know; see ``_enveloped``.
+_SEAL = f"s{secrets.token_hex(8)}"
+_WRITTEN_NEGATIVE = r"\A-[0.]*+[1-9]"
+# Variants hold integers of up to 18 digits as such, and all other numbers as decimals or doubles.
+_FLOAT_TYPE = r"\A(?:DOUBLE|DECIMAL\((?:\d+,[1-9]|(?:\d|1[0-8]),0))"
 
 
 def parse_json(text: Column | str, shape: str = "variant") -> Column:
     """Parse strict JSON into the type ``shape``. Parts that do not fit the shape are null."""
-    parsed = F.try_variant_get(F.try_parse_json(_enveloped(text)), "$", f"struct<{_envelope_fields(shape)}>")
-    return _using(parsed, lambda envelope: F.when(_is_whole(envelope), envelope.content[0]))
+
+    def content(values: Column) -> Column:
+        sealed = (F.size(values) == 2) & F.try_variant_get(F.get(values, 1), f"$.{_SEAL}", "boolean")
+        return F.when(sealed, F.try_variant_get(values[0], "$", shape))
+
+    return _using(F.try_variant_get(F.try_parse_json(_enveloped(text)), f"$.{_SEAL}", "array<variant>"), content)
 
 
 def parse_object(text: Column | str, shape: str) -> Column:
@@ -32,11 +42,13 @@ def parse_object(text: Column | str, shape: str) -> Column:
     ``from_json`` is the faster reader, but it also gives up on valid JSON that does not fit the shape,
     such as a string where an object is expected. Only the texts it gives up on are parsed again.
     """
-    parsed = F.from_json(_enveloped(text), f"struct<{_envelope_fields(shape)},unread:string>", _STRICT_JSON)
+    sealable = f"{shape.removesuffix('>')},{_SEAL}:boolean>"
+    parsed = F.from_json(_enveloped(text), f"struct<{_SEAL}:array<{sealable}>,unread:string>", _STRICT_JSON)
 
     def content(envelope: Column) -> Column:
-        fully_read = envelope.unread.isNull() & _is_whole(envelope)
-        return F.when(fully_read, envelope.content[0]).otherwise(parse_json(text, shape))
+        values = envelope[_SEAL]
+        fully_read = envelope.unread.isNull() & (F.size(values) == 2) & F.get(values, 1)[_SEAL]
+        return F.when(fully_read, values[0]).otherwise(parse_json(text, sealable))
 
     return _using(parsed, content)
 
@@ -57,13 +69,47 @@ def integer_value(value: Column) -> Column:
     return F.when(is_string(value), from_string).otherwise(value.try_cast("int"))
 
 
-def decimal_text(value: Column) -> Column:
-    """The digits of a variant that is a number or a string holding one, ready for a decimal cast."""
-    digits = strip(value.cast("string"))
-    # Extreme exponents are settled as doubles: rescaling 1e-999999999 exactly would stall a task.
-    nearest = digits.try_cast("double")
-    moderate = F.when(F.abs(nearest).between(1e-38, 1e38), digits).otherwise(nearest.cast("string"))
-    return F.when(digits.rlike(_DECIMAL), moderate)
+def decimal_text(value: Column, key: Column, document: Column | str) -> Column:
+    """The digits of a variant that is a number or a string holding one, ready for a decimal cast.
+
+    The parser has rounded a number with an exponent to a double, so its digits are looked up again
+    in the ``document``, among the numbers under its ``key``.
+    """
+    written = F.regexp_extract_all(document, F.concat(F.lit('"'), key, F.lit(r'"\s*:\s*(-?\d[\d.eE+-]*)')))
+    as_written = F.get(F.filter(written, lambda number: number.try_cast("double") == value.try_cast("double")), 0)
+
+    def moderated(digits: Column) -> Column:
+        # Extreme exponents are replaced: rescaling 1e-999999999 exactly would stall a task.
+        size = F.abs(digits.try_cast("double"))
+        negligible = F.when(is_written_negative(digits), "-1e-9").otherwise("0")
+        return F.when(digits.rlike(_DECIMAL), F.when(size < 1e-9, negligible).when(size < 1e38, digits))
+
+    rounded = F.schema_of_variant(value) == "DOUBLE"
+    return _using(F.coalesce(F.when(rounded, as_written), strip(value.cast("string"))), moderated)
+
+
+def is_written_negative(digits: Column) -> Column:
+    """Whether a decimal number is below zero, by however little."""
+    return digits.rlike(_WRITTEN_NEGATIVE)
+
+
+def float_text(value: Column, text: Column) -> Column:
+    """The canonical spelling of a variant that is a number but no integer; null for all others.
+
+    ``text`` is either parser's own spelling. One gives ``2.0260301E7``, the other ``20260301``.
+    """
+
+    def respelled(number: Column) -> Column:
+        shortest = number.cast("string")
+        plain = F.regexp_replace(shortest.try_cast("decimal(38,21)").cast("string"), r"(?<=\d)0+\z", "")
+        exponent = F.format_string("e%+03d", F.substring_index(shortest, "E", -1).try_cast("int"))
+        return (
+            F.when(~shortest.contains("E"), shortest)
+            .when((F.abs(number) >= 1e-4) & (F.abs(number) < 1e16), plain)
+            .otherwise(F.concat(F.regexp_replace(shortest, r"(\.0)?E.*", ""), exponent))
+        )
+
+    return F.when(F.schema_of_variant(value).rlike(_FLOAT_TYPE), _using(text.try_cast("double"), respelled))
 
 
 def timestamp_value(text: Column) -> Column:
@@ -71,7 +117,7 @@ def timestamp_value(text: Column) -> Column:
 
     A plain cast would also accept ``2026-03`` or ``09:15``, and would apply the session's zone.
     """
-    local = F.regexp_extract(text, _ISO_TIME, 1)
+    local = F.regexp_extract(text, ISO_TIME, 1)
     rest = F.length(local) + 1
     as_utc = F.concat(local, F.substr(F.lit(_OMITTED_PARTS), rest), F.lit("Z")).try_cast("timestamp")
     zone = F.substr(text, rest)
@@ -83,17 +129,11 @@ def timestamp_value(text: Column) -> Column:
 def _enveloped(text: Column | str) -> Column:
     """Wrap JSON text so that a parser must read past its end.
 
-    Spark's parsers stop after the first value, and would otherwise accept ``{"a": 1} junk``.
+    Spark's parsers stop after the first value, and would otherwise accept ``{"a": 1} junk``. The text
+    is whole if its array has one more value, the seal. Text that closes the array early can neither
+    forge the seal nor open the array again, since both need the secret name.
     """
-    return F.concat(F.lit('{"content":['), text, F.lit('],"envelope_closed":true}'))
-
-
-def _envelope_fields(shape: str) -> str:
-    return f"content:array<{shape}>,envelope_closed:boolean"
-
-
-def _is_whole(envelope: Column) -> Column:
-    return envelope.envelope_closed & (F.size(envelope.content) == 1)
+    return F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
 
 
 def _using(value: Column, expression: Callable[[Column], Column]) -> Column:

@@ -1,5 +1,6 @@
 """The cleaning rules, case by case. The documents are made up, and many are corrupted on purpose."""
 
+import json
 from datetime import datetime
 
 import pytest
@@ -42,6 +43,7 @@ READINGS = {
         "1.005": money("1.01"), '"-1.005"': money("-1.01"), "2.6749999999999998": money("2.67"),
         "12345678.5": money("12345678.5"), '" 1.5e+2 "': money(150), '".5"': money(0.5), '"5."': money(5),
         "9999999999.994": money("9999999999.99"), '"1e-999999999"': money(0), '"0e999"': money(0),
+        "100.49999999999999999e-2": money(1), '"100.49999999999999999e-2"': money(1), "100.5e-2": money("1.01"),
         **dict.fromkeys(["9999999999.995", '"1e999999999"', "1e999", '"NaN"', '"Infinity"', '"1,5"', '"1d"']),
         **dict.fromkeys(["true", '""', '"0x10"', "{}", "null"]),
     },
@@ -60,6 +62,7 @@ def test_the_first_broken_rule_gives_the_reason(spark):
     not_objects = [None, "", "null", "7", f"[{order()}]", order()[:-1], order() + "}", order() + " x"]
     not_objects += [f"{order()},{order()}", order() + "]}", order().replace('"', "'"), written("tax", "NaN")]
     not_objects += [f"{order()},{order()}]", f"{order()},{order()}]}}"]
+    not_objects += [order() + '],"x":[1', order() + '],"envelope_closed":true} junk', order() + ',{}],"x":[1']
     not_objects += [written("tax", "01"), written("street", '"\\q"'), written("customer_email", "tru")]
     reasons = {
         **dict.fromkeys(not_objects, "payload must be a JSON object"),
@@ -71,6 +74,7 @@ def test_the_first_broken_rule_gives_the_reason(spark):
         order(tax=None): "invalid order fields: tax",
         order(quantity=0.9, price=-1): "quantity must be greater than 0",
         order(price=-0.001, tax=-1): "price must be greater than or equal to 0",
+        **{written("price", tiny): "price must be greater than or equal to 0" for tiny in ('"-1e-400"', "-1e-400")},
         order(tax="-1e-50", customer=None): "discount and tax must be greater than or equal to 0",
         order(retailer=[], payment=ABSENT): "missing or invalid retailer",
         order(customer_id=0, product_name=False, street=[], payment={}): (
@@ -100,6 +104,16 @@ def test_order_ids_are_trimmed_only_when_accepted(spark):
     assert [row["order_id"] for row in rejected] == ["\u00a0A 1\t", "42", None, None, "0", None, None]
 
 
+def test_numbers_in_text_fields_are_spelt_as_in_bronze_by_both_parsers(spark):
+    numbers = ["20260301.0", "84901234567.0", "0.0001", "7.0", "7", "12.50", "1e2", "-0.00001234", "1e16", "1.5E300"]
+    numbers += ["123456789012345678901234", "9999999.5", "-3e15"]
+    # A section that is no object sends a payload to the second parser.
+    payloads = [written("order_id", number) for number in numbers]
+    payloads += [order(order_id="<value>", payment="cash").replace('"<value>"', number) for number in numbers]
+    rows = cleaned(spark, judge_orders, [*payloads, order(order_id="1.0E7")])
+    assert [row["order_id"] for row in rows] == [*(json.dumps(json.loads(number)) for number in numbers * 2), "1.0E7"]
+
+
 def test_the_forgiving_rules_fill_in_only_what_is_absent(spark):
     payloads = [order(price=ABSENT, quantity=ABSENT, customer=ABSENT), order(quantity=-3, price=-0.001)]
     absent, negative = cleaned(spark, repair_orders, payloads)
