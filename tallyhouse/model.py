@@ -14,6 +14,10 @@ RATING = "decimal(3,2)"
 WALK_IN_CUSTOMER = "CU-WALKIN"
 LOAD_TEST_PREFIX = "ORD-SCALE-"
 
+# What the audit calls the source, unless a job is given other names.
+SOURCE_DATABASE = "landing"
+SOURCE_COLLECTION = "orders_raw"
+
 SOURCE = "order_docs"
 LANDING = "landing_orders"
 LANDING_UNKEYED = "landing_unkeyed"
@@ -125,6 +129,10 @@ ADDRESS = Dimension("address", ("street", "commune_ward", "province_city"))
 PAYMENT = Dimension("payment", ("payment_type", "method_provider"))
 DIMENSIONS = (CUSTOMER, PRODUCT, RETAILER, DATE, ADDRESS, PAYMENT)
 
+# The tables that keep every batch's rows, and those that a folder of plain files is expected to have.
+LAYER_TABLES = {BRONZE, SILVER, REJECTED}
+CORE_TABLES = (SOURCE, BATCH_RUNS, BRONZE, SILVER, REJECTED, FACTS, *(dimension.table for dimension in DIMENSIONS))
+
 FACT_COLUMNS = {
     "order_id": "string",
     "customer_key": "bigint",

@@ -26,6 +26,11 @@ def probably_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> D
     return _against_filter(rows, wanted, keys, "left_semi")
 
 
+def among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An exact semi-join that shuffles only the rows which ``probably_among`` lets pass."""
+    return probably_among(rows, wanted, keys).join(wanted.select(*keys), list(keys), "left_semi")
+
+
 def without(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An exact anti-join that shuffles only the rows which ``probably_among`` cannot clear."""
     unwanted = unwanted.select(*keys)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from dataclasses import replace
+from pathlib import PurePosixPath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,31 +14,33 @@ from tallyhouse.operators.merge import stack
 from tallyhouse.sources.warehouse import ROUTED, Snapshot, Warehouse, output_warehouse, read_tables
 
 
-def copy_warehouse(origin: Snapshot, target: Warehouse) -> None:
+def copy_warehouse(origin: Snapshot, target: Warehouse, changed: Mapping[str, DataFrame] | None = None) -> None:
     """Write one version of every table to a new warehouse, which then shares no file with the origin.
 
-    Loads may go on meanwhile. To restore a backup, open it, or copy it to where it is needed.
+    Loads may go on meanwhile. To restore a backup, open it, or copy it to where it is needed. Streams
+    started there read their source again, and skip what the tables already hold. Tables named in
+    ``changed`` get those rows instead of their own.
     """
+    contents = {name: origin.table(name) for name in origin.tables if origin.has_files(name)} | dict(changed or {})
     with target.transaction() as tx:
         if any(map(tx.has_files, tx.tables)):
             raise FileExistsError(f"{target.folder.uri} already holds a warehouse")
-        for name, table in origin.tables.items():
-            tx.recreate(name, table.columns)
-        filled = filter(origin.has_files, origin.tables)
-        concurrently(tx.spark, lambda name: tx.replace(name, origin.table(name)), filled)
+        tx.tables.update({name: replace(table, segments=[]) for name, table in origin.tables.items()})
+        concurrently(tx.spark, lambda name: tx.replace(name, contents[name]), contents)
         tx.notes.update(origin.notes)
 
 
 def compare_copies(origin: Snapshot, copy: Snapshot) -> DataFrame:
     """Per table with rows on either side: both row counts, and whether the rows' checksums agree too."""
+    # The hash skips nulls, so where they are is hashed as well.
     hashes = stack(
         tables.table(name).select(
             F.lit(name).alias("table_name"),
             F.lit(side).alias("side"),
-            F.xxhash64(*origin.tables[name].columns).cast("decimal(20,0)").alias("row_hash"),
+            F.xxhash64(*table.columns, *map(F.isnull, table.columns)).cast("decimal(20,0)").alias("row_hash"),
         )
         for side, tables in ((1, origin), (-1, copy))
-        for name in origin.tables
+        for name, table in origin.tables.items()
     )
     return hashes.groupBy("table_name").agg(
         F.expr("count_if(side = 1) AS source_rows"),
@@ -49,10 +55,17 @@ def unused_folders(tables: Snapshot) -> list[str]:
     Nothing is deleted here. A running job, an older version or a branch may still use such a folder,
     so when to remove it is a matter of the site's retention policy.
     """
-    paths = (segment.path for table in tables.tables.values() for segment in table.segments)
-    in_use = {"/".join(path.split("/")[:2]) for path in paths}
-    written = (f"{parent}/{name}" for parent in (*tables.tables, ROUTED) for name in tables.folder.names(parent))
-    return [tables.folder.path(folder) for folder in written if folder not in in_use]
+    in_use = {segment.path for table in tables.tables.values() for segment in table.segments}
+    partly_used = {str(parent) for path in in_use for parent in PurePosixPath(path).parents}
+
+    def search(parent: str) -> Iterator[str]:
+        for name in tables.folder.names(parent):
+            if (folder := f"{parent}/{name}") in partly_used:
+                yield from search(folder)
+            elif folder not in in_use and not name.startswith("_"):
+                yield tables.folder.path(folder)
+
+    return [folder for parent in (*tables.tables, ROUTED) for folder in search(parent)]
 
 
 def warehouse_backup(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:

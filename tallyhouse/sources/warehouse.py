@@ -4,6 +4,9 @@ Plain Parquet has no transactions, yet a stage must change several tables at onc
 ever write new folders, and then publish one small manifest listing the folders of every table.
 A job that dies before that leaves nothing visible, and readers keep the version they opened.
 
+The layers are kept in a folder per batch, and merged ledgers in a folder per bucket of their keys,
+so a job opens only the parts it needs.
+
 A folder of ``<table>.parquet`` files without a manifest is read as a warehouse's first version.
 """
 
@@ -18,11 +21,12 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.model import TABLES, Columns, ddl
+from tallyhouse.model import CORE_TABLES, LAYER_TABLES, TABLES, Columns, ddl
 from tallyhouse.operators.execution import concurrently
 from tallyhouse.operators.merge import latest
 from tallyhouse.operators.scratch import scratch_location
@@ -33,6 +37,9 @@ log = logging.getLogger(__name__)
 MANIFESTS = "_manifests"
 ROUTED = "routed"
 MAX_UNMERGED_UPSERTS = 16
+KEY_BUCKETS = 256
+# How Spark names the folder of a null or empty partition value.
+_NO_PART = "__HIVE_DEFAULT_PARTITION__"
 
 # The streams of one application take turns to publish.
 _COMMITTING = threading.Lock()
@@ -44,13 +51,13 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass
 class Segment:
-    """A folder of one table's rows, with the batches it holds where that is known."""
+    """A folder of one table's rows, with the batches or key buckets it holds where that is known."""
 
     path: str
-    batches: Sequence[str] | None = None
+    parts: Sequence[str] | None = None
 
-    def may_hold(self, batches: Sequence[str] | None) -> bool:
-        return batches is None or self.batches is None or not set(self.batches).isdisjoint(batches)
+    def may_hold(self, parts: Sequence[str] | None) -> bool:
+        return parts is None or self.parts is None or not set(self.parts).isdisjoint(parts)
 
 
 @dataclass
@@ -75,12 +82,18 @@ class Snapshot:
 
     def table(self, name: str, batches: Sequence[str] | None = None) -> DataFrame:
         """A table's rows, or those of some batches, whose folders alone are then opened."""
-        rows = self._current(name, self._scan(name, self._segments(name, batches)))
+        segments = self._segments(name, None if self._entry(name).keys else batches)
+        rows = self._current(name, self._scan(name, segments))
         return rows if batches is None else rows.where(in_batches(batches))
 
-    def lookup(self, name: str, keys: DataFrame) -> DataFrame:
-        """The rows whose key columns match a row of ``keys``; only their versions are merged."""
-        return self._current(name, self.unmerged(name).join(keys, keys.columns, "left_semi"))
+    def lookup(self, name: str, keys: DataFrame, within: Column | str = "true") -> DataFrame:
+        """The rows whose key columns match a row of ``keys``; only their buckets are opened and merged.
+
+        ``within`` goes to the scan. If a row meets it, so must all its later versions.
+        """
+        bucketed = self._entry(name).keys and any(segment.parts for segment in self._segments(name))
+        rows = self._scan(name, self._segments(name, self._buckets_of(name, keys) if bucketed else None))
+        return self._current(name, rows.where(within).join(keys, keys.columns, "left_semi"))
 
     def unmerged(self, name: str) -> DataFrame:
         """All rows in a table's files, including those that an upsert has since replaced."""
@@ -102,8 +115,19 @@ class Snapshot:
         """A segment's full path. A warehouse lists its own folders relative to itself, so it can be moved."""
         return segment.path if ":/" in segment.path else self.folder.path(segment.path)
 
-    def _segments(self, name: str, batches: Sequence[str] | None = None) -> list[Segment]:
-        return [segment for segment in self.tables[name].segments if segment.may_hold(batches)]
+    def _entry(self, name: str) -> Table:
+        if name not in self.tables:
+            raise FileNotFoundError(f"{self.folder.uri} has no table {name}")
+        return self.tables[name]
+
+    def _segments(self, name: str, parts: Sequence[str] | None = None) -> list[Segment]:
+        return [segment for segment in self._entry(name).segments if segment.may_hold(parts)]
+
+    def _bucket(self, name: str) -> Column:
+        return F.pmod(F.xxhash64(self.tables[name].keys[0]), F.lit(KEY_BUCKETS)).cast("string")
+
+    def _buckets_of(self, name: str, rows: DataFrame) -> list[str]:
+        return [bucket for (bucket,) in rows.select(self._bucket(name)).distinct().collect()]
 
     def _scan(self, name: str, segments: Sequence[Segment]) -> DataFrame:
         columns = self.tables[name].columns
@@ -147,14 +171,14 @@ class Transaction(Snapshot):
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows``, which may be computed from the table itself, its whole content."""
-        self.tables[name] = Table(self.tables[name].columns, [self._write(name, rows)])
+        self.tables[name].segments = self._write_parts(name, rows)
         return self.table(name)
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], version: str | None = None) -> DataFrame:
         """Insert or replace rows, unique by ``keys``, and return them as written.
 
         They are only appended, and readers take the row with the greatest ``version`` column per key, or
-        the one written last. The table is merged now and then so that reads stay cheap.
+        the one written last. Now and then they are merged into the key buckets that they touch.
         """
         if version is None:
             version = "revision"
@@ -164,8 +188,10 @@ class Transaction(Snapshot):
         if table.segments:
             table.keys, table.version = list(keys), version
         written = self.append(name, rows)
-        if len(table.segments) > MAX_UNMERGED_UPSERTS:
-            self.replace(name, self.table(name))
+        unmerged = [segment for segment in table.segments if not segment.parts]
+        if len(unmerged) > MAX_UNMERGED_UPSERTS:
+            touched = self._segments(name, self._buckets_of(name, self._scan(name, unmerged)))
+            self._rewrite(name, touched, self._current(name, self._scan(name, touched)))
         return written
 
     def route(
@@ -181,17 +207,19 @@ class Transaction(Snapshot):
         All rows are returned as written, with columns that the tables do not show.
         """
         folder = f"{ROUTED}/{uuid.uuid4().hex}"
-        rows.write.partitionBy("route").parquet(self.folder.path(folder))
+        by_batch = {"part": F.col("batch_id")} if batches is None and set(targets.values()) <= LAYER_TABLES else {}
+        rows.withColumns(by_batch).write.partitionBy("route", *by_batch).parquet(self.folder.path(folder))
 
         def add(route: str) -> None:
-            segment = Segment(f"{folder}/route={route}", batches)
-            if self.folder.exists(segment.path):
+            path = f"{folder}/route={route}"
+            if self.folder.exists(path):
+                segments = self._parts_in(path) if by_batch else [Segment(path, batches)]
                 if replacing:
-                    self._drop_replaced(targets[route], segment, replacing)
-                self.tables[targets[route]].segments.append(segment)
+                    self._drop_replaced(targets[route], self._scan(targets[route], segments).select(*replacing), batches)
+                self.tables[targets[route]].segments += segments
 
         concurrently(self.spark, add, targets)
-        return self.spark.read.schema(rows.schema).parquet(self.folder.path(folder))
+        return self.spark.read.schema(rows.schema).parquet(self.folder.path(folder)).drop(*by_batch)
 
     def reserve_ids(self, name: str, column: str, count: int) -> int:
         """Reserve ``count`` ids and return the one before them. Ids of deleted rows are not reused."""
@@ -205,16 +233,32 @@ class Transaction(Snapshot):
         _conform(rows, self.tables[name].columns).write.parquet(self.locate(segment))
         return segment
 
-    def _drop_replaced(self, name: str, new: Segment, key: Sequence[str]) -> None:
-        """Rewrite the folders that may hold the new segment's batches, if they share a key with it."""
-        suspects = self._segments(name, new.batches)
-        if not suspects:
-            return
-        stored, keys = self._scan(name, suspects), self._scan(name, [new]).select(*key)
-        if stored.where(in_batches(new.batches)).join(keys, keys.columns, "left_semi").isEmpty():
-            return
-        others = [segment for segment in self.tables[name].segments if segment not in suspects]
-        self.tables[name].segments = [*others, self._write(name, stored.join(keys, keys.columns, "left_anti"))]
+    def _write_parts(self, name: str, rows: DataFrame) -> list[Segment]:
+        """Write rows into a folder per key bucket or batch, if the table is kept that way."""
+        table, folder = self._entry(name), f"{name}/{uuid.uuid4().hex}"
+        if table.keys:
+            rows = _conform(rows, table.columns).withColumn("part", self._bucket(name)).hint("rebalance", "part")
+        elif name in LAYER_TABLES:
+            rows = _conform(rows, table.columns).withColumn("part", F.col("batch_id"))
+        else:
+            return [self._write(name, rows)]
+        rows.write.partitionBy("part").parquet(self.folder.path(folder))
+        return self._parts_in(folder)
+
+    def _parts_in(self, folder: str) -> list[Segment]:
+        parts = (name.removeprefix("part=") for name in self.folder.names(folder) if name.startswith("part="))
+        return [Segment(f"{folder}/part={part}", None if part == _NO_PART else [unquote(part)]) for part in parts]
+
+    def _rewrite(self, name: str, old: Sequence[Segment], rows: DataFrame) -> None:
+        others = [segment for segment in self._segments(name) if segment not in old]
+        self.tables[name].segments = others + self._write_parts(name, rows)
+
+    def _drop_replaced(self, name: str, keys: DataFrame, batches: Sequence[str] | None) -> None:
+        """Rewrite the folders that may hold the batches, if they have any of the keys."""
+        suspects = self._segments(name, batches)
+        stored = self._scan(name, suspects)
+        if suspects and not stored.where(in_batches(batches)).join(keys, keys.columns, "left_semi").isEmpty():
+            self._rewrite(name, suspects, stored.join(keys, keys.columns, "left_anti"))
 
 
 class Warehouse:
@@ -295,11 +339,13 @@ class Warehouse:
 
 
 def read_tables(spark: SparkSession, location: str) -> Snapshot:
-    """The tables stored at ``location``, all of one version."""
-    warehouse = Warehouse(spark, location)
-    if not warehouse.folder.exists():
-        raise FileNotFoundError(f"No warehouse at {location}")
-    return warehouse.snapshot()
+    """The tables stored at ``location``, all of one version. A core table that plain files lack cannot be read."""
+    found = Warehouse(spark, location).snapshot()
+    if found.version == 0:
+        if not any(map(found.has_files, found.tables)):
+            raise FileNotFoundError(f"No warehouse at {location}")
+        found.tables = {name: table for name, table in found.tables.items() if table.segments or name not in CORE_TABLES}
+    return found
 
 
 def output_warehouse(spark: SparkSession, output: str | None = None) -> Warehouse:

@@ -17,10 +17,7 @@ from tallyhouse import model
 
 ABSENT = object()
 START = datetime(2026, 3, 1, tzinfo=UTC)
-STORED_TABLES = [
-    *(model.SOURCE, model.BATCH_RUNS, model.BRONZE, model.SILVER, model.REJECTED, model.FACTS),
-    *(dimension.table for dimension in model.DIMENSIONS),
-]
+STORED_TABLES = model.CORE_TABLES
 _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),

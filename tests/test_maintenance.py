@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import net_amount
-from tallyhouse.model import FACTS, LOAD_TEST_PREFIX
-from tallyhouse.plans import backup, daily_sales, gold, purge
+from tallyhouse.model import BRONZE, FACTS, LOAD_TEST_PREFIX, SILVER
+from tallyhouse.plans import backup, daily_sales, gold, purge, silver
 from tallyhouse.quality.constraints import key_constraint_report
 from tallyhouse.sources.warehouse import Warehouse, branch, read_tables
 from tests.support import STORED_TABLES, assert_same_rows, by_key, records, write_tables
@@ -64,6 +64,29 @@ def test_verification_notices_a_changed_value(spark, awkward):
     assert [row["table_name"] for row in records(report.where("NOT verified"))] == [FACTS]
 
 
+def test_verification_notices_a_value_in_the_wrong_column(spark, tmp_path):
+    customer = {"customer_key": 1, "customer_id": "C-1", "customer_name": "Ada Vel"}
+    origin, copy = (
+        read_tables(spark, write_tables(tmp_path / column, dim_customer=[{**customer, column: "5550100"}]))
+        for column in ("phone_number", "email")
+    )
+    assert by_key(backup.compare_copies(origin, copy), "table_name", "verified") == {"dim_customer": False}
+
+
+def test_a_batch_keeps_files_of_its_own_through_a_backup_a_purge_and_a_replay(spark, awkward, warehouse):
+    def assert_pruned() -> None:
+        for name in (BRONZE, SILVER):
+            files = warehouse.table(name, ["b2"]).inputFiles()
+            assert records(spark.read.parquet(*files).select("batch_id").distinct()) == [{"batch_id": "b2"}]
+
+    backup.copy_warehouse(read_tables(spark, awkward), warehouse)
+    assert_pruned()
+    purge.purge_orders(warehouse, LOAD_TEST_PREFIX)
+    assert_pruned()
+    silver.replay_batches(warehouse)
+    assert_pruned()
+
+
 def test_key_constraints_find_repeated_keys_and_missing_values(spark, tmp_path):
     payments = [(1, "Credit", "Anycard"), (1, "Credit", "Othercard"), (2, "Credit", "Anycard"), (None, "Cash", None)]
     location = write_tables(

@@ -6,6 +6,7 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import joins
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.execution import spread
 from tallyhouse.operators.merge import earliest, latest
@@ -111,3 +112,12 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark, configure):
     leaders = by_key(connected_components(spark.createDataFrame(links, "source long, target long")), "node", "leader")
     components = {frozenset(node for node in leaders if leaders[node] == leader) for leader in set(leaders.values())}
     assert components == {frozenset(chain), frozenset([-1, *range(1000, 1200)]), frozenset([2**62, -(2**62)])}
+
+
+@pytest.mark.parametrize("filter_words", [1, 2**19])
+def test_filtered_joins_are_exact_even_when_the_filter_is_full(spark, as_if_large, monkeypatch, filter_words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", filter_words)
+    rows = spark.range(2_000).selectExpr("id", "nullif(id % 1000, 3) AS key")
+    wanted = spark.range(0, 1_000, 3).toDF("key")
+    assert_same_rows(joins.among(rows, wanted, ["key"]), rows.join(wanted, "key", "left_semi"))
+    assert_same_rows(joins.without(rows, wanted, ["key"]), rows.join(wanted, "key", "left_anti"))

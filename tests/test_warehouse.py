@@ -1,3 +1,4 @@
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -6,6 +7,7 @@ import pytest
 
 from tallyhouse.operators.scratch import scratch_location
 from tallyhouse.plans.backup import unused_folders
+from tallyhouse.quality.constraints import constraint_report
 from tallyhouse.sources import warehouse as storage
 from tallyhouse.sources.documents import FILE_FORMATS, read_document_lines, read_documents, write_documents
 from tallyhouse.sources.warehouse import ConcurrentWriteError, read_tables
@@ -75,7 +77,24 @@ def test_upserts_are_merged_on_reading_and_compacted_in_time(spark, warehouse, m
             tx.upsert("things", rows(spark, f"v{start}", start, start + 3), ["id"])
         expected |= dict.fromkeys(range(start, start + 3), f"v{start}")
         assert by_key(warehouse.table("things"), "id", "batch_id") == expected
-        assert len(warehouse.snapshot().tables["things"].segments) <= 2
+        assert sum(not segment.parts for segment in warehouse.snapshot().tables["things"].segments) <= 2
+
+
+def test_lookups_and_merges_touch_only_their_own_key_buckets(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_UNMERGED_UPSERTS", 1)
+    monkeypatch.setattr(storage, "KEY_BUCKETS", 8)
+
+    def upsert_twice(start: int, end: int) -> set[str]:
+        with warehouse.transaction() as tx:
+            tx.define("things", COLUMNS)
+            for version in ("first", "second"):
+                tx.upsert("things", rows(spark, f"{version} of {end}", start, end), ["id"])
+        return set(warehouse.table("things").inputFiles())
+
+    before, after = upsert_twice(0, 100), upsert_twice(7, 8)
+    assert len(before) == len(after) == 8 and len(after - before) == 1
+    found = warehouse.snapshot().lookup("things", spark.range(7, 8))
+    assert set(found.inputFiles()) == after - before and by_key(found, "id", "batch_id") == {7: "second of 8"}
 
 
 def test_ids_are_not_reused_after_rows_are_deleted(filled):
@@ -91,6 +110,15 @@ def test_a_mistyped_location_is_not_an_empty_warehouse(spark, tmp_path):
         read_tables(spark, str(tmp_path / "nowhere"))
 
 
+def test_a_missing_table_is_not_an_empty_one(spark, awkward, tmp_path):
+    with pytest.raises(FileNotFoundError, match="No warehouse"):
+        constraint_report(spark, str(tmp_path))
+    shutil.copy(f"{awkward}/fact_sales.parquet", tmp_path)
+    assert not read_tables(spark, str(tmp_path)).table("fact_sales").isEmpty()
+    with pytest.raises(FileNotFoundError, match="has no table"):
+        constraint_report(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
 def test_exported_documents_come_back_unchanged(spark, awkward, tmp_path, file_format):
     documents = read_tables(spark, awkward).table("order_docs")
@@ -105,7 +133,7 @@ def test_a_plain_dump_is_numbered_by_file_and_line(spark, tmp_path, configure):
     (tmp_path / "1.jsonl").write_text("\n".join(lines[:5]) + "\n\n")
     (tmp_path / "2.jsonl").write_text("\n".join(lines[5:]))
     documents = read_document_lines(spark, tmp_path)
-    assert by_key(documents, "doc_seq", "payload") == dict(enumerate(lines, 1))
+    assert by_key(documents, "doc_seq", "payload") == dict(enumerate(['{"_id": "ab12"}', *lines[1:]], 1))
     ids = by_key(documents, "doc_seq", "mongo_id")
     assert [ids[doc_seq] for doc_seq in (1, 2, 62, 63)] == ["ab12", "d0", "line-62", "line-63"]
 
