@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.json_values import parse_object, string_value
+from tallyhouse.functions.native_values import unwrap_native_values
 from tallyhouse.functions.text import is_blank
 from tallyhouse.model import DOCUMENT_COLUMNS, SOURCE, ddl
-from tallyhouse.operators.execution import spread
+from tallyhouse.operators.execution import computed_once, spread
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.sources.warehouse import read_tables
 
@@ -31,29 +33,35 @@ def read_documents(spark: SparkSession, path: str, file_format: str = "parquet")
 def read_document_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a plain dump of a document store, with one document per line, into the source's layout.
 
-    Lines are numbered by file name and position, so a later line is a newer version. The document's id
-    is its ``_id``, also in the form ``{"$oid": ...}``. A line without one is given an id of its own, so
-    that every broken line reaches the quarantine.
+    Wrapped ids and dates become strings. Lines are numbered by file name and position, so a later line
+    is a newer version. A document's id is its ``_id``, null unless that is a string. A line that is no
+    JSON object is given an id of its own, so that every broken line reaches the quarantine.
     """
     place = {"file": "_metadata.file_path", "split": "_metadata.file_block_start"}
-    lines = spark.read.text(str(path)).select(
-        F.col("value").alias("payload"),
+    lines = spark.read.text(str(path)).where(~is_blank("value")).select(
+        unwrap_native_values("value").alias("payload"),
         F.col("_metadata.file_modification_time").alias("written_at"),
         *(F.col(source).alias(name) for name, source in place.items()),
         F.monotonically_increasing_id().alias("line"),
     )
-    numbered = number_rows(lines.where(~is_blank("payload")), [*place, "line"], "doc_seq").rows
-    ids = (F.get_json_object("payload", where) for where in ("$._id['$oid']", "$._id"))
-    identified = numbered.withColumn("mongo_id", F.coalesce(*ids, F.concat(F.lit("line-"), "doc_seq")))
-    return identified.withColumn("shard_key", F.lit(None).cast("string")).select(*DOCUMENT_COLUMNS)
+    parsed = computed_once(lines.withColumn("top", parse_object("payload", "struct<_id:variant>")), "top")
+    described = parsed.withColumns({"mongo_id": string_value(F.col("top._id")), "broken": F.isnull("top")}).drop("top")
+    numbered = number_rows(described, [*place, "line"], "doc_seq").rows
+    mongo_id = F.when(F.col("broken"), F.concat(F.lit("line-"), "doc_seq")).otherwise(F.col("mongo_id"))
+    return numbered.withColumns({"mongo_id": mongo_id, "shard_key": F.lit(None).cast("string")}).select(*DOCUMENT_COLUMNS)
 
 
 def stream_documents(
-    spark: SparkSession, path: str, file_format: str = "parquet", files_per_increment: int | None = None
+    spark: SparkSession,
+    path: str,
+    file_format: str = "parquet",
+    files_per_increment: int | None = None,
+    bytes_per_increment: int | None = None,
 ) -> DataFrame:
-    """Read the files that appear in a folder as a stream, with the declared schema."""
-    limit = {"maxFilesPerTrigger": files_per_increment} if files_per_increment else {}
-    return spark.readStream.load(str(path), file_format, ddl(DOCUMENT_COLUMNS), mode="FAILFAST", **limit)
+    """Read the files that appear in a folder as a stream, with the declared schema and at most one limit."""
+    limits = {"maxFilesPerTrigger": files_per_increment, "maxBytesPerTrigger": bytes_per_increment}
+    given = {name: limit for name, limit in limits.items() if limit}
+    return spark.readStream.load(str(path), file_format, ddl(DOCUMENT_COLUMNS), mode="FAILFAST", **given)
 
 
 def write_documents(documents: DataFrame, path: str, file_format: str = "parquet") -> None:
