@@ -51,3 +51,8 @@ def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iter
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in running]
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """``concurrently`` for different jobs."""
+    return concurrently(spark, lambda job: job(), jobs)

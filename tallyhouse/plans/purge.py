@@ -27,8 +27,7 @@ def purge_orders(warehouse: Warehouse, prefix: str) -> DataFrame:
     with warehouse.transaction() as tx:
         names = [name for name in (*PURGED_TABLES, LANDING) if tx.has_files(name)]
         concurrently(tx.spark, lambda name: tx.replace(name, without_prefix(tx.table(name), prefix)), names)
-        if daily_sales.SUMMARY in tx.tables:
-            daily_sales.rebuild_summary(tx)
+        daily_sales.follow_rewrite(tx)
     return _row_counts(before, warehouse.snapshot())
 
 

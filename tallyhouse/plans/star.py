@@ -16,10 +16,17 @@ from tallyhouse.sources.warehouse import Snapshot, Transaction
 
 Members = Mapping[str, DataFrame]
 
+# The column that marks a star as a stream's: the version of the order that each row came from.
+STREAM_VERSION = "doc_seq"
+
 _KEYED = [dimension for dimension in DIMENSIONS if dimension.has_surrogate]
 _KEYS_IN_USE = "highest dimension keys"
 
 
+class MixedWritersError(RuntimeError):
+    """Batches rank orders by load and streams by version, so either could undo the other's newer rows."""
+
+
 def with_calendar(orders: DataFrame) -> DataFrame:
     """Add the date dimension's columns for the UTC day of ``sold_at``."""
     return orders.withColumn("full_date", utc_date("sold_at")).withColumns(
@@ -38,24 +45,48 @@ def load_star(tx: Transaction, orders: DataFrame, precedence: str) -> None:
     Dimensions learn from every order, also from one whose fact a later row replaces. A batch restates
     most of the star, so its tables are rewritten, which leaves readers nothing to merge.
     """
-    orders = with_calendar(orders)
-    load_dimensions(tx, orders, precedence)
+    facts = enrol_orders(tx, orders, precedence)
     untouched = tx.table(FACTS).join(orders.select("order_id").distinct(), "order_id", "left_anti")
-    tx.replace(FACTS, stack([untouched, build_facts(orders, stored_members(tx), precedence)]))
+    tx.replace(FACTS, stack([untouched, facts]))
+
+
+def enrol_orders(tx: Transaction, orders: DataFrame, precedence: str, overwrite: bool = True) -> DataFrame:
+    """Write the dimensions that a batch of orders needs, and return its facts, which are yet to be written."""
+    if STREAM_VERSION in tx.table(FACTS).columns:
+        raise MixedWritersError(f"A stream keeps the star of {tx.folder.uri}; load batches into another warehouse")
+    orders = with_calendar(orders)
+    load_dimensions(tx, orders, precedence, overwrite=overwrite)
+    return build_facts(orders, stored_members(tx), precedence)
 
 
 def load_dimensions(
-    tx: Transaction, orders: DataFrame, precedence: str, dimensions: Sequence[Dimension] = DIMENSIONS
+    tx: Transaction,
+    orders: DataFrame,
+    precedence: str,
+    dimensions: Sequence[Dimension] = DIMENSIONS,
+    overwrite: bool = True,
 ) -> None:
-    """Write the next version of each dimension. ``orders`` must have the calendar columns."""
+    """Write the next version of each dimension. ``orders`` must have the calendar columns.
+
+    Without ``overwrite``, missing members are added and stored ones stay as they are.
+    """
     highest = _highest_keys(tx, dimensions)
 
     def load(dimension: Dimension) -> None:
-        tx.replace(dimension.table, _merge_members(tx.table(dimension.table), orders, dimension, precedence, highest))
+        stored = tx.table(dimension.table)
+        tx.replace(dimension.table, _merge_members(stored, orders, dimension, precedence, highest, overwrite))
 
     concurrently(tx.spark, load, dimensions)
 
 
+def claim_for_stream(tx: Transaction) -> None:
+    """Prepare the star for ``load_increment``, unless batches have loaded it."""
+    if tx.has_files(FACTS) and STREAM_VERSION not in tx.tables[FACTS].columns and not tx.table(FACTS).isEmpty():
+        raise MixedWritersError(f"Batches load the star of {tx.folder.uri}; stream into another warehouse")
+    for table in (FACTS, *(dimension.table for dimension in DIMENSIONS)):
+        tx.define(table, {STREAM_VERSION: "bigint"})
+
+
 def load_increment(tx: Transaction, orders: DataFrame, version: str) -> None:
     """Apply a few orders that may be older than those stored, writing only the rows they touch.
 
@@ -64,8 +95,6 @@ def load_increment(tx: Transaction, orders: DataFrame, version: str) -> None:
     """
     orders = with_calendar(orders)
     highest = _highest_keys(tx, DIMENSIONS)
-    for table in (FACTS, *(dimension.table for dimension in DIMENSIONS)):
-        tx.define(table, {version: "bigint"})
 
     def load(dimension: Dimension) -> tuple[str, DataFrame]:
         touched = tx.lookup(dimension.table, orders.select(*dimension.natural_key).distinct())
@@ -102,7 +131,12 @@ def stored_members(tables: Snapshot) -> Members:
 
 
 def _merge_members(
-    stored: DataFrame, orders: DataFrame, dimension: Dimension, precedence: str, highest: Mapping[str, int]
+    stored: DataFrame,
+    orders: DataFrame,
+    dimension: Dimension,
+    precedence: str,
+    highest: Mapping[str, int],
+    overwrite: bool = True,
 ) -> DataFrame:
     """Each member with its stored or a new key, and the attributes of its last order.
 
@@ -114,7 +148,8 @@ def _merge_members(
     carried = [name for name in stored.columns if name in dimension.attributes or name == precedence]
     aggregates = [F.max(dimension.key).alias(dimension.key)] if dimension.has_surrogate else []
     if carried:
-        aggregates.append(F.max_by(F.struct(*carried), F.struct(precedence)).alias("newest"))
+        rank = F.struct(precedence) if overwrite else F.struct(F.isnull(precedence), precedence)
+        aggregates.append(F.max_by(F.struct(*carried), rank).alias("newest"))
     members = stack([stored, incoming]).groupBy(*dimension.natural_key).agg(*aggregates)
     members = members.withColumns({name: F.col(f"newest.{name}") for name in carried}).drop("newest")
     if not dimension.has_surrogate:

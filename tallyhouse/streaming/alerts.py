@@ -11,13 +11,16 @@ from tallyhouse.cleaning.document import with_string_fields
 from tallyhouse.functions.dates import DAY, floor_div, whole_seconds
 from tallyhouse.functions.text import strip
 from tallyhouse.operators.merge import stack
-from tallyhouse.sources.warehouse import Transaction, Warehouse
+from tallyhouse.operators.skew import salted_join
+from tallyhouse.operators.tiling import join_tiles, plan_tiles
+from tallyhouse.sources.warehouse import Snapshot, Transaction, Warehouse
 from tallyhouse.streaming.increments import commit_increments, replay
 
 QUALITY_WINDOWS = "quality_windows"
 SUBMISSIONS = "submissions"
 RESUBMISSIONS = "resubmission_alerts"
 RESUBMISSION_GAP = 2 * DAY
+BLOCK_SUBMISSIONS = 256
 
 _WINDOW_COLUMNS = {
     "window_start": "timestamp",
@@ -27,7 +30,6 @@ _WINDOW_COLUMNS = {
     "alert_level": "string",
 }
 _SUBMISSION_COLUMNS = {"doc_seq": "bigint", "order_id": "string", "mongo_id": "string", "micros": "bigint"}
-_CELL = ["order_id", "slot", "mongo_id", "is_new"]
 _PAIR_COLUMNS = {"first_seq": "bigint", "second_seq": "bigint", "order_id": "string", "gap_seconds": "bigint"}
 
 
@@ -61,22 +63,23 @@ def start_resubmission_alerts(documents: DataFrame, warehouse: Warehouse, every:
     """Append an alert for every two versions that give one order different document ids within two days.
 
     Earlier submissions are kept in a table, and each increment is compared with those of its orders.
-    Every join side is written out first, which lets Spark broadcast it or split a dominant order.
+    An order with very many of them is compared block by block, in many tasks.
     """
 
     def write(tx: Transaction, arrived: DataFrame) -> None:
         tx.define(SUBMISSIONS, _SUBMISSION_COLUMNS)
         tx.define(RESUBMISSIONS, _PAIR_COLUMNS)
-        stored = tx.table(SUBMISSIONS)
-        new = tx.append(SUBMISSIONS, arrived)
-        orders = tx.stage(new.select("order_id").distinct())
-        earlier = tx.stage(stored.join(orders, "order_id", "left_semi"))
-        known = stack([earlier.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True))])
-        known = known.withColumn("slot", floor_div(F.col("micros"), RESUBMISSION_GAP))
-        tx.append(RESUBMISSIONS, _pairs(tx.stage(_matching_cells(known)), known))
+        new = tx.stage(arrived)
+        earlier = tx.lookup(SUBMISSIONS, new.select("order_id").distinct())
+        known = stack([earlier.withColumn("active", F.lit(False)), new.withColumn("active", F.lit(True))])
+        tx.append(RESUBMISSIONS, _pairs(tx, tx.stage(known)))
+        tx.upsert(SUBMISSIONS, new, ["order_id", "doc_seq"], "micros")
+
+    def recorded(tables: Snapshot) -> DataFrame:
+        return tables.unmerged(SUBMISSIONS).select("doc_seq")
 
     submissions = _submissions(documents).dropDuplicates(["doc_seq"])
-    return commit_increments(submissions, warehouse, "resubmission_alerts", write, every=every)
+    return commit_increments(submissions, warehouse, "resubmission_alerts", write, every=every, recorded=recorded)
 
 
 def stream_quality_monitor(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
@@ -95,33 +98,26 @@ def _submissions(documents: DataFrame) -> DataFrame:
     return identified.select(*columns).where("order_id <> ''")
 
 
-def _matching_cells(submissions: DataFrame) -> DataFrame:
-    """Gather submissions by order, two-day slot and document, and match the cells that can raise an alert.
+def _pairs(tx: Transaction, submissions: DataFrame) -> DataFrame:
+    """The alerts in which at least one submission is new, or ``active``.
 
-    Only cells of different documents in neighbouring slots meet, one of them new. The many versions of
-    one document are never compared with each other, so the work follows the number of alerts.
+    Submissions meet in the two-day slot of the later one, so each takes part in its own slot and in
+    the next. The versions of the document that dominates a slot are never compared with each other.
     """
-    cells = submissions.groupBy(*_CELL).agg(F.min("micros").alias("first"), F.max("micros").alias("last"))
-    return (
-        cells.where("is_new")
-        .withColumn("other_slot", F.expr("explode(array(slot - 1, slot, slot + 1))"))
-        .join(_as_other(cells), ["order_id", "other_slot"])
-        .where("mongo_id < other_mongo_id OR (mongo_id > other_mongo_id AND NOT other_is_new)")
-        .where(F.expr("greatest(first - other_last, other_first - last)") <= RESUBMISSION_GAP)
+    slot = floor_div(F.col("micros"), RESUBMISSION_GAP)
+    entries = submissions.withColumn("ahead", F.explode(F.lit([0, 1]))).withColumns(
+        {"meeting": F.concat_ws(" ", slot + F.col("ahead"), "order_id"), "group": F.col("mongo_id")}
     )
-
-
-def _pairs(matches: DataFrame, submissions: DataFrame) -> DataFrame:
-    gap = F.abs(F.col("micros") - F.col("other_micros"))
-    other_cell = _as_other(submissions.select(*_CELL)).columns
-    pairs = matches.join(submissions, _CELL).join(_as_other(submissions), other_cell)
-    return pairs.where(gap <= RESUBMISSION_GAP).select(
-        F.least("doc_seq", "other_doc_seq").alias("first_seq"),
-        F.greatest("doc_seq", "other_doc_seq").alias("second_seq"),
-        "order_id",
-        whole_seconds(gap).alias("gap_seconds"),
+    plan = tx.stage(plan_tiles(entries, "meeting", BLOCK_SUBMISSIONS))
+    gap = F.abs(F.col("a.micros") - F.col("b.micros"))
+    return (
+        join_tiles(tx.stage(salted_join(entries, plan, "meeting", "doc_seq")), "meeting", "doc_seq")
+        .where("least(a.ahead, b.ahead) = 0 AND (a.doc_seq < b.doc_seq OR NOT b.active)")
+        .where(gap <= RESUBMISSION_GAP)
+        .select(
+            F.least("a.doc_seq", "b.doc_seq").alias("first_seq"),
+            F.greatest("a.doc_seq", "b.doc_seq").alias("second_seq"),
+            "a.order_id",
+            whole_seconds(gap).alias("gap_seconds"),
+        )
     )
-
-
-def _as_other(side: DataFrame) -> DataFrame:
-    return side.withColumnsRenamed({name: f"other_{name}" for name in side.columns if name != "order_id"})

@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.model import SOURCE
-from tallyhouse.operators.execution import SHUFFLE_PARTITIONS, shuffle_partitions, spread
-from tallyhouse.sources.documents import read_documents, stream_documents
+from tallyhouse.sources.documents import stream_documents
 from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.warehouse import Snapshot, Transaction, Warehouse, output_warehouse, read_tables
 
 REPLAY_INCREMENTS = 3
+INCREMENT_BYTES_PER_CORE = 64 * 2**20
 _ARRIVALS = "replayed_source"
-_ROWS_PER_STATE_STORE = 250_000
+_MAX_FILE_ROWS = 250_000
 
 
 def commit_increments(
@@ -27,18 +27,27 @@ def commit_increments(
     write: Callable[[Transaction, DataFrame], None],
     output_mode: str = "append",
     every: str | None = None,
+    recorded: Callable[[Snapshot], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Start a query that calls ``write`` in one transaction per increment.
 
     It runs at the interval ``every``, or else stops once it has caught up. The increment's number is
     committed with its rows, so one that Spark delivers again after a crash is recognised and skipped.
+
+    A stream whose checkpoint is gone, as in a restored backup, gets its whole source again. If
+    ``write`` would then count rows twice, ``recorded`` gives the keys of those already in the tables.
     """
 
     def commit(rows: DataFrame, increment: int) -> None:
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        progress = f"last increment of {name} {query_id}"
+        topic = f"last increment of {name} "
+        progress = topic + query_id
         with warehouse.transaction() as tx:
             if increment > tx.notes.get(progress, -1):
+                restarted = any(note.startswith(topic) and note != progress for note in tx.notes)
+                if restarted and recorded:
+                    known = recorded(tx)
+                    rows = rows.join(known, known.columns, "left_anti")
                 write(tx, rows)
                 tx.notes[progress] = increment
             else:
@@ -53,45 +62,34 @@ def commit_increments(
 def replay(
     spark: SparkSession, location: str, output: str | None, start: Callable[[DataFrame, Warehouse], StreamingQuery]
 ) -> Snapshot:
-    """Run a stream over the source stored at ``location`` to its end, and return the tables it wrote."""
-    tables, warehouse = read_tables(spark, location), output_warehouse(spark, output)
-    rows = tables.table(SOURCE).count()
-    documents = _as_stream(tables, rows, warehouse.folder)
-    with _state_sized_for(spark, rows):
-        query = start(documents, warehouse)
-    query.awaitTermination()
-    return warehouse.snapshot()
-
+    """Run a stream over the source stored at ``location`` to its end, and return the tables it wrote.
 
-@contextmanager
-def _state_sized_for(spark: SparkSession, rows: int) -> Iterator[None]:
-    """Lower the shuffle partitions, for streams started in the block, to what so many rows need.
-
-    A stream opens and commits a state store per partition in every increment, and adaptive execution
-    cannot merge those. It copies the setting when it starts, so the session's own is put back at once.
+    Run again on the same ``output``, it goes on where it stopped, with whatever the source has gained.
     """
-    configured = shuffle_partitions(spark)
-    needed = max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_STATE_STORE)
-    spark.conf.set(SHUFFLE_PARTITIONS, min(configured, needed))
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, configured)
+    warehouse = output_warehouse(spark, output)
+    arrivals = Folder(spark, warehouse.folder.path(_ARRIVALS))
+    _take_in(read_tables(spark, location), arrivals)
+    sizes = spark.read.format("binaryFile").load(arrivals.path("*")).agg(F.sum("length"), F.max("length"))
+    total, largest = sizes.first()
+    most = INCREMENT_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    increment_bytes = min(total // REPLAY_INCREMENTS + largest - 1, most)
+    start(stream_documents(spark, arrivals.path("*"), bytes_per_increment=increment_bytes), warehouse).awaitTermination()
+    return warehouse.snapshot()
 
 
-def _as_stream(tables: Snapshot, rows: int, workspace: Folder) -> DataFrame:
-    """The stored source as a stream of several increments.
+def _take_in(tables: Snapshot, arrivals: Folder) -> None:
+    """Cut the source's new and changed files into small ones, since a file is the least that a stream takes.
 
-    A file is the smallest unit that a stream takes, so a source in too few files is first split up. That
-    copy is kept with the stream's checkpoint, where a restart finds it.
+    Each row records the file it came from. An intake that was cut short does not count, so its rows
+    come again, which no stream minds.
     """
-    spark, source, segments = tables.spark, tables.table(SOURCE), tables.tables[SOURCE].segments
-    if len(segments) == 1 and len(source.inputFiles()) >= REPLAY_INCREMENTS:
-        folder = tables.locate(segments[0])
-    else:
-        folder = workspace.path(_ARRIVALS)
-        if not workspace.exists(f"{_ARRIVALS}/_SUCCESS"):
-            rows_per_file = rows // (REPLAY_INCREMENTS * spark.sparkContext.defaultParallelism) + 1
-            spread(source).write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    files = len(read_documents(spark, folder).inputFiles())
-    return stream_documents(spark, folder, files_per_increment=math.ceil(files / REPLAY_INCREMENTS))
+    spark, source = tables.spark, tables.table(SOURCE)
+    origin = "sha2(to_json(struct(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)), 256)"
+    new = source.withColumn("origin", F.expr(origin if tables.has_files(SOURCE) else "''"))
+    finished = [arrivals.path(name) for name in arrivals.names() if arrivals.exists(f"{name}/_SUCCESS")]
+    if finished:
+        new = new.join(spark.read.schema("origin string").parquet(*finished).distinct(), "origin", "left_anti")
+    rows = new.count()
+    if rows or not finished:
+        file_rows = min(rows // (REPLAY_INCREMENTS * spark.sparkContext.defaultParallelism) + 1, _MAX_FILE_ROWS)
+        new.write.option("maxRecordsPerFile", file_rows).parquet(arrivals.path(uuid.uuid4().hex))

@@ -14,7 +14,7 @@ from tallyhouse.functions.json_text import canonical_json, fingerprint
 from tallyhouse.model import ORDER_COLUMNS
 from tallyhouse.operators.merge import stack
 from tallyhouse.sources.documents import document_id
-from tallyhouse.sources.warehouse import Transaction, Warehouse
+from tallyhouse.sources.warehouse import Snapshot, Transaction, Warehouse
 from tallyhouse.streaming.increments import commit_increments, replay
 
 LANDED = "bronze_arrivals"
@@ -47,7 +47,11 @@ def start_landing(documents: DataFrame, warehouse: Warehouse, every: str | None
         tx.define(LANDED, _LANDED_COLUMNS)
         tx.append(LANDED, rows, [batch_id])
 
-    return commit_increments(documents.dropDuplicates(["doc_seq"]), warehouse, "landing", write, every=every)
+    def recorded(tables: Snapshot) -> DataFrame:
+        return tables.table(LANDED).select("doc_seq")
+
+    versions = documents.dropDuplicates(["doc_seq"])
+    return commit_increments(versions, warehouse, "landing", write, every=every, recorded=recorded)
 
 
 def start_routing(documents: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -59,7 +63,11 @@ def start_routing(documents: DataFrame, warehouse: Warehouse, every: str | None
         judged = strict.judge_orders(versions).withColumn("route", strict.route())
         tx.route(judged, {"clean": CLEAN, "rejected": QUARANTINE})
 
-    return commit_increments(documents.dropDuplicates(["doc_seq"]), warehouse, "routing", write, every=every)
+    def recorded(tables: Snapshot) -> DataFrame:
+        return stack(tables.table(name).select("doc_seq") for name in (CLEAN, QUARANTINE))
+
+    versions = documents.dropDuplicates(["doc_seq"])
+    return commit_increments(versions, warehouse, "routing", write, every=every, recorded=recorded)
 
 
 def stream_bronze_ingest(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:

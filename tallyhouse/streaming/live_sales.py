@@ -13,7 +13,7 @@ from tallyhouse.functions.amounts import AMOUNT, gross_amount, net_amount
 from tallyhouse.functions.dates import utc_date
 from tallyhouse.model import ADDRESS, CUSTOMER, FACTS, MEASURES, ORDER_COLUMNS, PAYMENT, PRODUCT, RETAILER
 from tallyhouse.operators.merge import latest
-from tallyhouse.plans import star
+from tallyhouse.plans import daily_sales, star
 from tallyhouse.plans.totals import restate_totals
 from tallyhouse.sources.members import with_members
 from tallyhouse.sources.warehouse import Transaction, Warehouse, read_tables
@@ -40,11 +40,14 @@ def start_star(documents: DataFrame, warehouse: Warehouse, every: str | None = N
     """Upsert the dimensions and the facts per increment, together, so no fact ever lacks its members.
 
     The tables remember the ``doc_seq`` that each row came from. That makes repeated and late documents
-    harmless, without any state in the stream.
+    harmless, without any state in the stream. A star that batches load has no such versions and is refused.
     """
 
     def write(tx: Transaction, arrived: DataFrame) -> None:
-        star.load_increment(tx, tx.stage(accepted_orders(arrived.select("doc_seq", "payload"))), "doc_seq")
+        star.claim_for_stream(tx)
+        orders = tx.stage(accepted_orders(arrived.select(star.STREAM_VERSION, "payload")))
+        daily_sales.follow_increment(tx, orders, star.STREAM_VERSION)
+        star.load_increment(tx, orders, star.STREAM_VERSION)
 
     return commit_increments(documents, warehouse, "star", write, every=every)
 

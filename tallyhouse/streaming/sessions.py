@@ -16,8 +16,10 @@ from tallyhouse.sources.warehouse import Transaction, Warehouse
 from tallyhouse.streaming.increments import commit_increments, replay
 
 SESSIONS = "customer_sessions"
+EVENTS = "session_events"
 SESSION_GAP = 30 * MINUTE
 
+_EVENT_COLUMNS = {"customer_id": "string", "order_id": "string", "sold_at": "timestamp"}
 _SESSION_COLUMNS = {
     "customer_id": "string",
     "session_start": "timestamp",
@@ -30,14 +32,18 @@ def start_sessions(documents: DataFrame, warehouse: Warehouse, every: str | None
     """Keep the sessions table current. A session that another one absorbs stays, with no events."""
 
     def write(tx: Transaction, events: DataFrame) -> None:
+        tx.define(EVENTS, _EVENT_COLUMNS)
         tx.define(SESSIONS, _SESSION_COLUMNS)
-        arrived = tx.stage(_bursts(events))
-        stored = tx.lookup(SESSIONS, arrived.select("customer_id").distinct()).where("event_count > 0")
+        arrived = tx.stage(_bursts(tx.append(EVENTS, events)))
+        # A session only ever grows, so one that ended before these events cannot change.
+        earliest = arrived.agg(F.min(F.unix_micros("session_start"))).first()[0] or 0
+        within_reach = F.col("session_end") >= F.timestamp_micros(F.lit(earliest - SESSION_GAP))
+        stored = tx.lookup(SESSIONS, arrived.select("customer_id").distinct(), within_reach).where("event_count > 0")
         changes = merge_sessions(stored.select(*_SESSION_COLUMNS), arrived)
         tx.upsert(SESSIONS, changes, ["customer_id", "session_start"])
 
-    events = accepted_orders(documents).select("customer_id", "order_id", "sold_at").dropDuplicates()
-    return commit_increments(events, warehouse, "sessions", write, every=every)
+    events = accepted_orders(documents).select(*_EVENT_COLUMNS).dropDuplicates()
+    return commit_increments(events, warehouse, "sessions", write, every=every, recorded=lambda tx: tx.table(EVENTS))
 
 
 def merge_sessions(stored: DataFrame, arrived: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@ import pytest
 from tallyhouse import model
 from tallyhouse.definitions import definition
 from tallyhouse.model import BATCH_RUNS, FACT_COLUMNS, FACTS
-from tallyhouse.plans import dimensions, gold, migration, star
+from tallyhouse.plans import audit, dimensions, gold, migration, star
 from tallyhouse.sources import progress
 from tallyhouse.sources.warehouse import Warehouse, branch, read_tables
 from tests.support import assert_same_rows, by_key, records, run_sql
@@ -54,6 +54,16 @@ def test_the_stage_counts_rows_applied_and_can_be_repeated(spark, awkward):
         assert_same_rows(warehouse.table(table).drop("loaded_at"), loaded.table(table).drop("loaded_at"))
 
 
+def test_rows_of_an_uncleaned_batch_are_counted_but_leave_it_pending(spark, awkward):
+    warehouse = branch(spark, awkward)
+    with warehouse.transaction() as tx:
+        audit.update(tx, ["b4"], {"silver_completed_at": None})
+    gold.load_batches(warehouse)
+    [run] = records(warehouse.table(BATCH_RUNS, ["b4"]))
+    assert run["gold_completed_at"] is None
+    assert run["gold_loaded_count"] == warehouse.table(model.SILVER, ["b4"]).count() > 0
+
+
 def test_lineage_columns_are_added_without_rewriting_old_files(spark, awkward, warehouse: Warehouse):
     facts = read_tables(spark, awkward).table(FACTS)
     without_lineage = facts.batch_id.isNull() & facts.silver_id.isNull()
@@ -70,3 +80,8 @@ def test_lineage_columns_are_added_without_rewriting_old_files(spark, awkward, w
     assert spark.read.parquet(*old_files).columns == list(FACT_COLUMNS)
     assert set(old_files) < set(warehouse.table(FACTS).inputFiles())
     assert_same_rows(warehouse.table(FACTS), facts)
+
+
+def test_lineage_coverage(spark, awkward):
+    coverage = migration.lineage_coverage(read_tables(spark, awkward).table(FACTS))
+    assert_same_rows(coverage, run_sql(awkward, definition("lineage_coverage")))

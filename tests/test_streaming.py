@@ -1,6 +1,9 @@
 """Streams give the same tables whatever the order of arrival, and across crashes and restarts."""
 
+import shutil
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from itertools import cycle
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,12 +12,16 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse.catalog import find_queries
 from tallyhouse.definitions import definition
 from tallyhouse.model import CUSTOMER, FACTS
+from tallyhouse.plans import daily_sales, direct_load, star
+from tallyhouse.plans.backup import copy_warehouse
 from tallyhouse.quality.faults import with_missing_dimensions
+from tallyhouse.sources import warehouse as storage
 from tallyhouse.sources.documents import stream_documents, write_documents
 from tallyhouse.sources.warehouse import Warehouse, read_tables
-from tallyhouse.streaming import increments, ingest, live_sales, sessions
-from tests.support import arrow_table, assert_same_rows, by_key, delivery, order, records, run_sql
+from tallyhouse.streaming import alerts, increments, ingest, live_sales, sessions
+from tests.support import arrow_table, assert_same_rows, by_key, delivery, order, records, run_sql, source
 from tests.test_bronze import digest
+from tests.test_maintenance import recount, summary
 
 STREAM_QUERIES = {name: query for name, query in find_queries().items() if name.startswith("stream_")}
 
@@ -67,11 +74,41 @@ def test_a_replay_comes_in_several_increments_and_can_be_repeated(spark, sample,
     assert batches.count() == increments.REPLAY_INCREMENTS
 
 
-def test_a_small_replay_keeps_few_state_stores_and_leaves_the_session_as_it_was(spark, awkward, tmp_path, configure):
-    configure({"spark.sql.shuffle.partitions": "200"})
-    ingest.stream_bronze_ingest(spark, awkward, str(tmp_path))
-    assert len(list(tmp_path.glob("_streams/landing/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+def test_a_replay_sets_nothing_in_the_session(spark, awkward, monkeypatch):
+    monkeypatch.setattr(type(spark.conf), "set", lambda *arguments: pytest.fail(f"set {arguments}"))
+    assert ingest.stream_bronze_ingest(spark, awkward).count() == 500
+
+
+def test_every_stream_takes_in_new_files_after_a_stop_and_after_a_restore(spark, awkward, tmp_path, monkeypatch):
+    """The source starts as one, two or three files. It grows, and then the warehouse is restored from a backup."""
+    monkeypatch.setattr(increments, "REPLAY_INCREMENTS", 1)
+    monkeypatch.setattr(storage, "MAX_UNMERGED_UPSERTS", 1)
+    monkeypatch.setattr(storage, "KEY_BUCKETS", 3)
+    documents = pq.read_table(f"{awkward}/order_docs.parquet")
+
+    def rehearse(name: str, first_files: int) -> None:
+        location, output, restored = (tmp_path / name / part for part in ("source", "output", "restored"))
+        (folder := location / "order_docs.parquet").mkdir(parents=True)
+        shutil.copy(f"{awkward}/dim_product.parquet", location)
+        for number in range(first_files):
+            pq.write_table(documents.slice(100 * number, 100), folder / f"{number}.parquet")
+        STREAM_QUERIES[name](spark, str(location), str(output))
+        pq.write_table(documents.slice(100 * first_files), folder / "later.parquet")
+        expected = expected_rows(awkward, name)
+        assert_same_rows(STREAM_QUERIES[name](spark, str(location), str(output)), expected)
+        copy_warehouse(read_tables(spark, str(output)), Warehouse(spark, str(restored)))
+        assert_same_rows(STREAM_QUERIES[name](spark, str(location), str(restored)), expected)
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(rehearse, STREAM_QUERIES, cycle([1, 2, 3])))
+
+
+def test_one_order_under_thousands_of_ids_is_paired_in_many_tasks(warehouse, deliver, as_if_large):
+    deliver(alerts.start_resubmission_alerts, [delivery(number, order(), hours=number / 100) for number in range(2000)])
+    pairs = warehouse.table(alerts.RESUBMISSIONS)
+    per_task = [size for _, size in pairs.groupBy("_metadata.file_path").count().collect()]
+    assert sum(per_task) == pairs.select("first_seq", "second_seq").distinct().count() == 2000 * 1999 // 2
+    assert max(per_task) < sum(per_task) / 3
 
 
 def test_streams_can_share_a_warehouse(spark, awkward, warehouse, tmp_path):
@@ -89,6 +126,7 @@ def test_streams_can_share_a_warehouse(spark, awkward, warehouse, tmp_path):
 def test_the_live_star_keeps_its_keys_and_ignores_a_late_old_version(warehouse, deliver):
     deliver(live_sales.start_star, [delivery(5, order(quantity=5, customer_name="New"))])
     keys = by_key(warehouse.table(CUSTOMER.table), "customer_id", "customer_key")
+    daily_sales.refresh_summary(warehouse)
     late = [delivery(1, order(quantity=1, customer_name="Old")), delivery(2, order(order_id="B", customer_id="C-0"))]
     deliver(live_sales.start_star, late)
 
@@ -96,6 +134,16 @@ def test_the_live_star_keeps_its_keys_and_ignores_a_late_old_version(warehouse,
     assert by_key(tables.table(FACTS), "order_id", "quantity") == {"ORD-1": 5, "B": 2}
     assert by_key(tables.table(CUSTOMER.table), "customer_key", "customer_name")[keys["C-1"]] == "New"
     assert with_missing_dimensions(tables.table(FACTS), tables).where("missing_dimensions <> ''").isEmpty()
+    assert_same_rows(summary(warehouse), recount(warehouse))
+    with pytest.raises(star.MixedWritersError):
+        direct_load.load_directly(warehouse, source(warehouse.spark, late))
+
+
+def test_an_old_streamed_version_cannot_replace_a_loaded_fact(spark, warehouse, deliver):
+    direct_load.load_directly(warehouse, source(spark, [delivery(9, order(quantity=9))]))
+    with pytest.raises(StreamingQueryException, match="Batches load the star"):
+        deliver(live_sales.start_star, [delivery(1, order(quantity=1))])
+    assert by_key(warehouse.table(FACTS), "order_id", "quantity") == {"ORD-1": 9}
 
 
 def test_a_late_order_joins_two_sessions(warehouse, deliver):
