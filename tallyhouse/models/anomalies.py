@@ -8,7 +8,9 @@ need no sampling or scaling, and a few wild values cannot distort them as they w
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import gross_amount, net_amount
@@ -17,6 +19,7 @@ from tallyhouse.model import MEASURES, SILVER
 from tallyhouse.operators.merge import latest
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.operators.scratch import materialize
+from tallyhouse.operators.skew import heaviest, salted_join
 from tallyhouse.sources.warehouse import read_tables
 
 _PARTIES = ("customer_id", "product_id", "retailer_id")
@@ -30,45 +33,52 @@ def order_anomaly_scores(spark: SparkSession, location: str) -> DataFrame:
 
 
 def score_orders(orders: DataFrame) -> DataFrame:
-    """Score clean rows, unique by ``silver_id``; ``rank_no`` 1 is the most unusual."""
-    signals = _signals()
-    keys = (
-        F.struct(F.xxhash64(F.lit(name), context).alias("context"), F.xxhash64(value).alias("value"))
-        for name, (context, value) in signals.items()
-    )
-    observed = orders.select("silver_id", F.posexplode(F.array(*keys)).alias("signal", "key"))
-    observed = observed.select("silver_id", "signal", "key.*")
-    scores = (
-        observed.join(materialize(_surprises(observed)), ["context", "value"])
-        .groupBy("silver_id")
-        .agg(
-            F.sum("surprise").cast("double").alias("anomaly_score"),
-            F.lit(list(signals))[F.max_by("signal", F.struct("surprise", "signal"))].alias("main_signal"),
-        )
+    """Score clean rows, unique by ``silver_id``; ``rank_no`` 1 is the most unusual.
+
+    The histograms over all orders have a fixed number of bins and become constants. The others are
+    joined once per party.
+    """
+    overall, by_party = _overall_signals(), _party_signals()
+    scored = orders.withColumns(_overall_surprises(orders, overall))
+    for party, signals in by_party.items():
+        habit = F.xxhash64(party, *signals.values())
+        habits = materialize(_party_surprises(orders, party, signals))
+        hot = heaviest(habits, "habit", "count")
+        scored = salted_join(scored.withColumn("habit", habit), habits.drop("count"), "habit", "silver_id", hot)
+
+    names = [*overall, *(name for signals in by_party.values() for name in signals)]
+    strongest = F.greatest(*(F.struct(F.col(_surprise_in(name)).alias("by"), F.lit(name).alias("name")) for name in names))
+    described = scored.select(
+        "order_id", "silver_id", "sold_at", *_PARTIES,
+        net_amount().alias("net_amount"),
+        sum(F.col(_surprise_in(name)) for name in names).alias("anomaly_score"),
+        strongest["name"].alias("main_signal"),
     )
-    described = orders.select("order_id", "silver_id", "sold_at", *_PARTIES, net_amount().alias("net_amount"))
-    ranking = [F.desc("anomaly_score"), "silver_id"]
-    ranked = number_rows(described.join(scores, "silver_id"), ranking, "rank_no").rows
-    return ranked.select(*described.columns, "anomaly_score", "main_signal", "rank_no")
+    return number_rows(described, [F.desc("anomaly_score"), "silver_id"], "rank_no").rows
 
 
-def _signals() -> dict[str, tuple[Column, Column]]:
-    """Per signal, the context that an order is compared within and the value that is compared."""
+def _overall_signals() -> dict[str, Column]:
+    """The binned values in which an order is compared with all others."""
     gross = gross_amount().cast("double")
-    hour = F.pmod(time_slot("sold_at", HOUR), F.lit(24))
-    all_orders = F.lit(0)
-    customer, product, retailer = map(F.col, _PARTIES)
     return {
-        "price_for_product": (product, _magnitude(F.col("price") * 100)),
-        "price": (all_orders, _magnitude(F.col("price"))),
-        "quantity": (all_orders, _magnitude(F.col("quantity"))),
-        "order_value": (all_orders, _magnitude(net_amount())),
-        "discount_rate": (all_orders, _magnitude(F.try_divide(F.col("discount") * 20, gross))),
-        "tax_rate": (all_orders, _magnitude(F.try_divide(F.col("tax") * 100, gross - F.col("discount")))),
-        "hour_for_retailer": (retailer, F.floor(hour / 3)),
-        "retailer_for_customer": (customer, retailer),
-        "city_for_customer": (customer, F.col("province_city")),
-        "payment_for_customer": (customer, F.col("payment_type")),
+        "price": _magnitude(F.col("price")),
+        "quantity": _magnitude(F.col("quantity")),
+        "order_value": _magnitude(net_amount()),
+        "discount_rate": _magnitude(F.try_divide(F.col("discount") * 20, gross)),
+        "tax_rate": _magnitude(F.try_divide(F.col("tax") * 100, gross - F.col("discount"))),
+    }
+
+
+def _party_signals() -> dict[str, dict[str, Column]]:
+    """Per party, the values in which an order is compared with that party's other orders."""
+    return {
+        "product_id": {"price_for_product": _magnitude(F.col("price") * 100)},
+        "retailer_id": {"hour_for_retailer": F.pmod(time_slot("sold_at", 3 * HOUR), F.lit(8))},
+        "customer_id": {
+            "retailer_for_customer": F.col("retailer_id"),
+            "city_for_customer": F.col("province_city"),
+            "payment_for_customer": F.col("payment_type"),
+        },
     }
 
 
@@ -77,13 +87,36 @@ def _magnitude(number: Column) -> Column:
     return (F.signum(number) * F.ceil(F.log(3.0, F.abs(number.cast("double")) + 1))).cast("int")
 
 
-def _surprises(observed: DataFrame) -> DataFrame:
-    """How much rarer each value is than that of a typical order in its context; never below 0.
+def _surprise_in(signal: str) -> str:
+    return f"{signal}_surprise"
 
-    A customer who buys somewhere else every time is thus never surprising, and a loyal one is.
+
+def _surprise(alike: Column, context: WindowSpec) -> Column:
+    """How much rarer a value is than that of a typical order in its context; never below 0.
+
+    A row stands for ``count`` orders, and ``alike`` orders of its context have its value. A customer who
+    buys somewhere else every time is thus never surprising, and a loyal one is.
     """
-    counts = materialize(observed.groupBy("context", "value").count())
-    count = F.col("count").cast("double")
-    usual = materialize(counts.groupBy("context").agg((F.sum(count * count) / F.sum(count)).alias("usual")))
-    surprise = F.greatest(F.log(F.col("usual") / count), F.lit(0.0)).cast("decimal(12,6)")
-    return counts.join(usual, "context").select("context", "value", surprise.alias("surprise"))
+    usual = F.sum(F.col("count") * alike.cast("decimal(18,0)")).over(context) / F.sum("count").over(context)
+    return F.greatest(F.log(usual.cast("double") / alike), F.lit(0.0))
+
+
+def _overall_surprises(orders: DataFrame, signals: dict[str, Column]) -> dict[str, Column]:
+    """A lookup per signal. Amounts have fewer than a hundred magnitudes, so their histograms are collected."""
+    bins = {name: F.coalesce(value.cast("string"), F.lit("none")) for name, value in signals.items()}
+    counts = orders.select(F.posexplode(F.array(*bins.values())).alias("signal", "bin")).groupBy("signal", "bin").count()
+    found = counts.select("signal", "bin", _surprise(F.col("count"), Window.partitionBy("signal"))).collect()
+    tables = [json.dumps({key: by for signal, key, by in found if signal == number}) for number in range(len(bins))]
+    return {
+        _surprise_in(name): F.from_json(F.lit(table), "map<string,double>")[bins[name]]
+        for name, table in zip(bins, tables)
+    }
+
+
+def _party_surprises(orders: DataFrame, party: str, signals: dict[str, Column]) -> DataFrame:
+    """One row per ``habit``: a party with a combination of values. Even the busiest party has few of those."""
+    habits = orders.groupBy(party, *(value.alias(name) for name, value in signals.items())).count()
+    alike = {_surprise_in(name): F.sum("count").over(Window.partitionBy(party, name)) for name in signals}
+    surprises = (_surprise(F.col(name), Window.partitionBy(party)).alias(name) for name in alike)
+    counted = habits.repartition(party).withColumns(alike)
+    return counted.select(F.xxhash64(party, *signals).alias("habit"), "count", *surprises)

@@ -2,68 +2,54 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.model import FACTS, PRODUCT
-from tallyhouse.operators.execution import shuffle_partitions
 from tallyhouse.operators.merge import stack
 from tallyhouse.operators.scratch import materialize
+from tallyhouse.operators.skew import salted_join
 from tallyhouse.sources.members import with_customer_id, with_members
 from tallyhouse.sources.warehouse import read_tables
 
-# FP-growth sends the list of frequent products to every task, so it is used only up to this many.
-MAX_SHARED_PRODUCTS = 500_000
-
-_BASKET = ("customer_key", "retailer_key", "date_key")
-
 
 def frequent_product_sets(spark: SparkSession, location: str, min_baskets: int = 5) -> DataFrame:
     """Every set of two or more products found together in at least ``min_baskets`` baskets.
 
-    A basket is what one named customer bought at one retailer on one day. Parallel FP-growth counts
-    the sets from shared prefixes, without listing any basket's subsets. A catalogue too large for it
-    is mined level by level instead. Both are exact.
+    A basket is what one named customer bought at one retailer on one day.
     """
     tables = read_tables(spark, location)
     purchases = with_members(with_customer_id(tables.table(FACTS), tables), tables, PRODUCT)
-    items = F.collect_set("product_id").alias("items")
-    baskets = materialize(purchases.groupBy(*_BASKET).agg(items).where("size(items) > 1"))
-    count = baskets.count()
-    if count >= min_baskets and tables.table(PRODUCT.table).count() <= MAX_SHARED_PRODUCTS:
-        # Half a basket less keeps floating-point error from raising the bar.
-        miner = FPGrowth(minSupport=(min_baskets - 0.5) / count, numPartitions=shuffle_partitions(spark))
-        frequent = miner.fit(baskets.select("items")).freqItemsets
-    else:
-        frequent = _mine_by_level(baskets, min_baskets)
-    return frequent.where("size(items) > 1").select(
-        F.array_join(F.sort_array("items"), ",").alias("product_ids"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("baskets"),
-    )
+    items = F.sort_array(F.collect_set("product_id")).alias("items")
+    baskets = purchases.groupBy("customer_key", "retailer_key", "date_key").agg(items).where("size(items) > 1")
+    frequent = frequent_sets(baskets, min_baskets).where("size(items) > 1")
+    return frequent.select(F.array_join("items", ",").alias("product_ids"), F.size("items").alias("set_size"), "baskets")
 
 
-def _mine_by_level(baskets: DataFrame, min_baskets: int) -> DataFrame:
-    """Grow the frequent sets by one product per level, with shuffles alone.
+def frequent_sets(baskets: DataFrame, min_baskets: int) -> DataFrame:
+    """The exact frequent subsets of the baskets' sorted ``items``, grown by one item per level.
 
-    A row is a basket with a frequent ``prefix`` and the later ``items`` that may extend it. An item
-    that does not extend a prefix often enough is dropped from all of that prefix's extensions too.
+    A row is a frequent ``prefix``, the later ``items`` that may extend it, and the number of baskets
+    that agree in both. An item that does not extend a prefix often enough is dropped from all of that
+    prefix's extensions too, so baskets grow alike and collapse. Nothing is collected or broadcast.
     """
     levels = []
-    rows = baskets.withColumn("prefix", F.array().cast("array<string>"))
+    rows = baskets.select(F.array().cast("array<string>").alias("prefix"), "items", F.lit(1).alias("weight"))
     while True:
-        extensions = rows.select(*_BASKET, "prefix", F.explode("items").alias("item"))
-        frequent = materialize(extensions.groupBy("prefix", "item").count().where(F.col("count") >= min_baskets))
-        levels.append(frequent.selectExpr("array_append(prefix, item) AS items", "count AS freq"))
-        if frequent.isEmpty():
+        collapsed = rows.groupBy("prefix", "items").agg(F.sum("weight").alias("weight"))
+        stored = materialize(collapsed.withColumn("row_id", F.unhex(F.sha1(F.to_json(F.struct("prefix", "items"))))))
+        if levels and stored.isEmpty():
             return stack(levels)
-        rows = materialize(
-            extensions.join(frequent, ["prefix", "item"], "left_semi")
-            .groupBy(*_BASKET, "prefix")
+        extensions = stored.select("row_id", "prefix", "weight", F.explode("items").alias("item"))
+        extensions = extensions.withColumn("candidate", F.to_json(F.array_append("prefix", F.col("item"))))
+        counted = extensions.groupBy("candidate").agg(F.sum("weight").alias("baskets"))
+        frequent = materialize(counted.where(F.col("baskets") >= min_baskets))
+        levels.append(frequent.select(F.from_json("candidate", "array<string>").alias("items"), "baskets"))
+        rows = (
+            salted_join(extensions, frequent, "candidate", "row_id")
+            .groupBy("row_id", "prefix", "weight")
             .agg(F.sort_array(F.collect_list("item")).alias("items"))
             .selectExpr("*", "posexplode(items) AS (place, item)")
             .where("place + 1 < size(items)")
-            .withColumn("prefix", F.expr("array_append(prefix, item)"))
-            .selectExpr(*_BASKET, "prefix", "slice(items, place + 2, size(items)) AS items")
+            .selectExpr("array_append(prefix, item) AS prefix", "slice(items, place + 2, size(items)) AS items", "weight")
         )

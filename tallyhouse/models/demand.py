@@ -13,16 +13,17 @@ from tallyhouse.sources.members import last_day, with_age, with_members
 from tallyhouse.sources.warehouse import read_tables
 
 HORIZON_DAYS = 28
-HISTORY_WEEKS = 26
+HALF_LIFE_WEEKS = 13.0
 # A category's week follows that of all categories until it has about this many orders of its own.
 WEEKDAY_PRIOR_ORDERS = 1_000
 # Added to the spread of the week numbers, so that a short history gives a flat trend.
 TREND_DAMPING = 100.0
 
 
-def category_demand_forecast(spark: SparkSession, location: str) -> DataFrame:
-    """Forecast the calendar's last four weeks from the time before them, beside what really sold.
+def category_demand_forecast(spark: SparkSession, location: str, half_life_weeks: float = HALF_LIFE_WEEKS) -> DataFrame:
+    """Forecast the calendar's last four weeks from all the time before them, beside what really sold.
 
+    A week counts half as much as the one ``half_life_weeks`` after it.
     ``baseline_orders``, the daily mean of the four weeks before, is the forecast to beat.
     """
     tables = read_tables(spark, location)
@@ -30,7 +31,7 @@ def category_demand_forecast(spark: SparkSession, location: str) -> DataFrame:
     day = (HORIZON_DAYS - 1 - F.col("age_days")).alias("day")
     sales = with_members(with_age(tables.table(FACTS), tables), tables, PRODUCT)
     daily = materialize(sales.where("product_category IS NOT NULL").groupBy("product_category", day).count())
-    forecast = forecast_orders(daily.where("day < 0"))
+    forecast = forecast_orders(daily.where("day < 0"), half_life_weeks)
     return forecast.join(daily, ["product_category", "day"], "left").select(
         "product_category",
         F.date_add(last_day(tables), F.col("day") + 1 - HORIZON_DAYS).alias("full_date"),
@@ -40,25 +41,33 @@ def category_demand_forecast(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def forecast_orders(history: DataFrame) -> DataFrame:
+def forecast_orders(history: DataFrame, half_life_weeks: float = HALF_LIFE_WEEKS) -> DataFrame:
     """Forecast days 0 and on from a ``count`` per ``product_category`` and negative ``day``."""
     day, count = F.col("day"), F.col("count")
-    recent = F.when(day >= -7 * HISTORY_WEEKS, count)
-    by_weekday = F.array(*(total(F.when(F.pmod(day, F.lit(7)) == weekday, recent)) for weekday in range(7)))
+
+    def weight(week: Column) -> Column:
+        return F.pow(2.0, (week + 1) / half_life_weeks)
+
+    def moment(power: int) -> Column:
+        weeks = F.sequence("first_week", F.lit(-1))
+        return F.aggregate(weeks, F.lit(0.0), lambda so_far, week: so_far + weight(week) * F.pow(week, power))
+
+    weighted = count * weight(floor_div(day, 7))
+    by_weekday = F.array(*(total(F.when(F.pmod(day, F.lit(7)) == weekday, weighted)) for weekday in range(7)))
     pooled = [orders + 1 for orders in history.agg(by_weekday).first()[0]]
     pooled_shares = F.lit([orders / sum(pooled) for orders in pooled])
 
     categories = history.groupBy("product_category").agg(
         (total(F.when(day >= -HORIZON_DAYS, count)) / HORIZON_DAYS).alias("baseline_orders"),
-        F.least(-floor_div(F.min(day), 7), F.lit(HISTORY_WEEKS)).alias("weeks"),
-        total(recent).alias("orders"),
-        total(recent * floor_div(day, 7)).alias("orders_by_week"),
+        floor_div(F.min(day), 7).alias("first_week"),
+        total(weighted).alias("orders"),
+        total(weighted * floor_div(day, 7)).alias("orders_by_week"),
         by_weekday.alias("by_weekday"),
     )
-    # Least squares in closed form, in which the weeks without sales need no rows.
-    weeks, orders = F.col("weeks"), F.col("orders")
-    middle = -(weeks + 1) / 2
-    slope = (F.col("orders_by_week") - middle * orders) / (weeks * (weeks * weeks - 1) / 12 + TREND_DAMPING)
+    # Weighted least squares in closed form, in which the weeks without sales need no rows.
+    weeks, orders = moment(0), F.col("orders")
+    middle = moment(1) / weeks
+    slope = (F.col("orders_by_week") - middle * orders) / (moment(2) - weeks * middle * middle + TREND_DAMPING)
     weekly = F.greatest(orders / weeks + slope * (floor_div(day, 7) - middle), F.lit(0.0))
     prior = pooled_shares[day % 7] * WEEKDAY_PRIOR_ORDERS
     share = (F.col("by_weekday")[day % 7] + prior) / (orders + WEEKDAY_PRIOR_ORDERS)

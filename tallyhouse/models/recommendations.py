@@ -18,12 +18,15 @@ from tallyhouse.model import FACTS, PRODUCT
 from tallyhouse.operators.execution import shuffle_partitions
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.operators.scratch import materialize
+from tallyhouse.operators.skew import salted_join
 from tallyhouse.sources.members import with_age, with_customer_id, with_members
 from tallyhouse.sources.warehouse import read_tables
 
 # The whole range weighs as much as this many of a customer's own purchases.
 GENERAL_TASTE = 10.0
 _WHOLE_RANGE = "all"
+# So many of a shelf's best products travel with the shelf. Only heavy buyers need deeper ones.
+HEAD_PRODUCTS = 64
 _STRETCH = 4_096
 
 
@@ -44,8 +47,7 @@ def recommend(purchases: DataFrame, places: int) -> DataFrame:
     popularity = shelved.groupBy("shelf", "product_id").agg(F.count("*").alias("buyers"))
     slots = number_rows(popularity, ["shelf", F.desc("buyers"), "product_id"], "slot").rows
     candidates = (
-        _slots_to_try(shelved, slots, places, general_weight=GENERAL_TASTE / max(purchases.count(), 1))
-        .join(slots, "slot")
+        _products_to_try(shelved, slots, places, general_weight=GENERAL_TASTE / max(purchases.count(), 1))
         .groupBy("customer_id", "product_id")
         .agg(F.max(F.col("weight") * F.col("buyers")).alias("score"))
         .join(purchases, ["customer_id", "product_id"], "left_anti")
@@ -55,29 +57,39 @@ def recommend(purchases: DataFrame, places: int) -> DataFrame:
     return ranked.where(F.col("rank_no") <= places)
 
 
-def _slots_to_try(shelved: DataFrame, slots: DataFrame, places: int, general_weight: float) -> DataFrame:
+def _products_to_try(shelved: DataFrame, slots: DataFrame, places: int, general_weight: float) -> DataFrame:
     """The top of each shelf that a customer uses, deep enough to hold ``places`` products new to them.
 
-    The slots are dealt out in stretches, so that no one task lists those of a customer who owns most
-    of the range.
+    A shelf's head comes with it as an array. Deeper slots are dealt out in stretches, so that no one
+    task lists those of a customer who owns most of the range.
     """
-    shelves = materialize(
-        slots.groupBy("shelf").agg(
-            F.min("slot").alias("top"), F.max("slot").alias("bottom"), F.sum("buyers").alias("shelf_buyers")
-        )
-    )
+    usage = materialize(shelved.groupBy("customer_id", "shelf").agg(F.count("*").alias("owned")))
     own_weight = F.when(F.col("shelf") != _WHOLE_RANGE, F.col("owned") / F.col("shelf_buyers"))
-    return (
-        shelved.groupBy("customer_id", "shelf")
-        .agg(F.count("*").alias("owned"))
-        .join(shelves, "shelf")
-        .withColumn("weight", or_zero(own_weight) + general_weight)
-        .withColumn("deepest", F.least("bottom", F.col("top") + F.col("owned") + (places - 1)))
-        .withColumn("start", F.explode(F.sequence("top", "deepest", F.lit(_STRETCH))))
+    visits = salted_join(usage, _shelves(slots), "shelf", "customer_id").withColumns(
+        {"weight": or_zero(own_weight) + general_weight, "depth": F.least("products", F.col("owned") + places)}
+    )
+    head = F.slice("head", 1, F.least("depth", F.lit(HEAD_PRODUCTS)).cast("int"))
+    deepest = F.col("top") + F.col("depth") - 1
+    deeper = materialize(
+        visits.where(F.col("depth") > HEAD_PRODUCTS)
+        .withColumn("start", F.explode(F.sequence(F.col("top") + HEAD_PRODUCTS, deepest, F.lit(_STRETCH))))
         .repartition(shuffle_partitions(slots.sparkSession), "customer_id", "start")
-        .withColumn("slot", F.explode(F.sequence("start", F.least("deepest", F.col("start") + (_STRETCH - 1)))))
+        .withColumn("slot", F.explode(F.sequence("start", F.least(deepest, F.col("start") + (_STRETCH - 1)))))
         .select("customer_id", "weight", "slot")
     )
+    from_head = visits.select("customer_id", "weight", F.inline(head))
+    return from_head.unionByName(salted_join(deeper, slots.drop("shelf"), "slot", "customer_id"))
+
+
+def _shelves(slots: DataFrame) -> DataFrame:
+    """Per shelf: its ``top`` slot, its numbers of ``products`` and of buyers, and the products of its ``head``."""
+    totals = slots.groupBy("shelf").agg(
+        F.min("slot").alias("top"), F.count("*").alias("products"), F.sum("buyers").alias("shelf_buyers")
+    )
+    place = F.row_number().over(Window.partitionBy("shelf").orderBy("slot"))
+    best = slots.withColumn("place", place).where(F.col("place") <= HEAD_PRODUCTS)
+    head = F.sort_array(F.collect_list(F.struct("slot", "product_id", "buyers"))).alias("head")
+    return materialize(totals.join(best.groupBy("shelf").agg(head), "shelf"))
 
 
 def _category_shelf() -> Column:

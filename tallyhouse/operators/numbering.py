@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.execution import shuffle_partitions
 from tallyhouse.operators.scratch import materialize
 
-KEY_LANES = 1024
+KEY_LANES = 2**16
 # The low 33 bits of monotonically_increasing_id count the rows of a partition.
 _ROWS_PER_PARTITION = 2**33
 
@@ -57,17 +57,17 @@ def running_totals(rows: DataFrame, order: Sequence[Column | str], **amounts: Co
 def fill_keys(rows: DataFrame, key: str, identity: Sequence[str], above: int) -> DataFrame:
     """Give each row whose ``key`` is null an unused key greater than ``above``.
 
-    Rows are hashed by their unique ``identity`` into lanes, and lane ``n`` hands out the keys that
-    leave the remainder ``n``. Keys have gaps, but depend on the rows alone: a retried task or another
-    partitioning assigns the same ones, which ``monotonically_increasing_id`` does not promise.
+    Only those rows are shuffled. They are hashed by their unique ``identity`` into lanes, and lane ``n``
+    hands out the keys that leave the remainder ``n``. Keys have gaps, but depend on the rows alone: a
+    retried task or another partitioning assigns the same ones, unlike ``monotonically_increasing_id``.
     """
-    lane = Window.partitionBy("_lane").orderBy(F.asc_nulls_first(key), *identity)
-    turn = F.row_number().over(lane).cast("bigint") - 1
-    return (
-        rows.withColumn("_lane", F.pmod(F.xxhash64(*identity), F.lit(KEY_LANES)))
-        .withColumn(key, F.coalesce(key, turn * KEY_LANES + F.col("_lane") + (above + 1)))
-        .drop("_lane")
+    turn = F.row_number().over(Window.partitionBy("_lane").orderBy(*identity)).cast("bigint") - 1
+    numbered = (
+        rows.where(F.isnull(key))
+        .withColumn("_lane", F.pmod(F.xxhash64(*identity), F.lit(KEY_LANES)))
+        .withColumn(key, turn * KEY_LANES + F.col("_lane") + (above + 1))
     )
+    return rows.where(F.isnotnull(key)).unionByName(numbered.drop("_lane"))
 
 
 def _range_starts(ranges: DataFrame, amounts: Mapping[str, Column]) -> tuple[dict[str, Column], dict]:

@@ -19,9 +19,13 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     The list is bounded, and a key left off it holds at most ``HOT_KEY_ROWS`` rows or one part in
     ``MAX_HOT_KEYS`` of the table. It decides only how work is divided, never what the result is.
     """
-    counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
-    heaviest = counts.where(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return [row[key] for row in heaviest.collect()]
+    return heaviest(rows.where(F.col(key).isNotNull()).groupBy(key).count(), key, "count")
+
+
+def heaviest(counts: DataFrame, key: str, count: str) -> list:
+    """``hot_keys`` where the rows per key have been counted already."""
+    top = counts.where(F.col(count) > HOT_KEY_ROWS).orderBy(F.desc(count)).limit(MAX_HOT_KEYS)
+    return [value for (value,) in top.select(key).collect()]
 
 
 def salted_join(

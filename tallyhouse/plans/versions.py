@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.json_text import canonical_json, fingerprint
 from tallyhouse.model import BRONZE, DOCUMENT_COLUMNS, SOURCE
 from tallyhouse.operators.execution import spread
+from tallyhouse.operators.joins import probably_among
 from tallyhouse.operators.merge import latest
+from tallyhouse.operators.scratch import materialize
 from tallyhouse.operators.sequences import KeyedSequence, id_piece
 from tallyhouse.operators.skew import hot_keys, salted_join
 from tallyhouse.sources import progress
@@ -59,9 +61,13 @@ def capture_changes(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
 
 
 def document_versions(landed: DataFrame) -> DataFrame:
-    """One row per stretch of loads in which a document's text stayed the same, with that text."""
+    """One row per stretch of loads in which a document's text stayed the same, with that text.
+
+    The stretches are found on fresh fingerprints. Only the first payload of each is then fetched.
+    """
     landed = landed.where("mongo_id <> ''")
-    loads = KeyedSequence("mongo_id", ["bronze_id"], id_piece("bronze_id"), hot_keys(landed, "mongo_id"))
+    prints = materialize(landed.select("mongo_id", "bronze_id", "extracted_at", fingerprint("payload").alias("print")))
+    loads = KeyedSequence("mongo_id", ["bronze_id"], id_piece("bronze_id"), hot_keys(prints, "mongo_id"))
     measures = {
         "first_bronze_id": (F.min, "bronze_id"),
         "last_bronze_id": (F.max, "bronze_id"),
@@ -69,8 +75,11 @@ def document_versions(landed: DataFrame) -> DataFrame:
         "first_seen": (F.min, "extracted_at"),
         "last_seen": (F.max, "extracted_at"),
     }
-    newest = landed.groupBy("mongo_id").agg(F.max("bronze_id").alias("newest"))
-    versions = salted_join(loads.runs(landed, ["payload"], measures), newest, "mongo_id", "version_no", loads.hot)
+    newest = prints.groupBy("mongo_id").agg(F.max("bronze_id").alias("newest"))
+    runs = materialize(salted_join(loads.runs(prints, ["print"], measures), newest, "mongo_id", "version_no", loads.hot))
+    payloads = probably_among(landed.selectExpr("bronze_id AS first_bronze_id", "payload"), runs, ["first_bronze_id"])
+    # The hint keeps well-compressed payloads from being mistaken for a side small enough to broadcast.
+    versions = payloads.join(runs.hint("merge"), "first_bronze_id")
     return versions.withColumn("is_latest", F.expr("last_bronze_id = newest")).select(*HISTORY_COLUMNS)
 
 

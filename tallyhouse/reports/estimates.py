@@ -25,6 +25,7 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _ORDINARY_QUANTITY = 1_000
 # Counts are off by at most 3.5 parts in this many rows.
 TRACKED_KEYS = 4_096
+MERGE_TEAMS = 1_024
 
 
 def store_buyer_sketches(tx: Transaction) -> DataFrame:
@@ -84,15 +85,22 @@ def approx_hot_keys(spark: SparkSession, location: str, share: float = 0.01) ->
     kinds = ("customer", "product", "retailer")
     keys = with_string_fields(stored_documents(spark, location), *(f"{kind}_id" for kind in kinds))
     most = int(2 / share)
+    tracked = max(TRACKED_KEYS, 16 * most)
 
-    def summary(kind: str) -> Column:
+    def sketch(kind: str) -> Column:
         key = f"nullif({kind}_id, '')"
-        frequent = f"approx_top_k({key}, {most}, {max(TRACKED_KEYS, 16 * most)})"
-        return F.expr(f"struct('{kind}' AS key_kind, {frequent} AS frequent, count({key}) AS total_rows)")
+        counters = f"approx_top_k_accumulate({key}, {tracked})"
+        return F.expr(f"struct('{kind}' AS key_kind, {counters} AS counters, count({key}) AS total_rows)")
 
+    # The tasks' sketches are merged in two levels, so that no task has to read them all.
+    teams = keys.withColumn("team", F.spark_partition_id() % MERGE_TEAMS).groupBy("team")
+    merged = F.expr(f"approx_top_k_combine(counters, {tracked})").alias("counters")
     return (
-        keys.agg(F.array(*map(summary, kinds)).alias("summaries"))
-        .selectExpr("inline(summaries)")
+        teams.agg(F.array(*map(sketch, kinds)).alias("sketches"))
+        .selectExpr("inline(sketches)")
+        .groupBy("key_kind")
+        .agg(merged, F.sum("total_rows").alias("total_rows"))
+        .withColumn("frequent", F.expr(f"approx_top_k_estimate(counters, {most})"))
         .selectExpr("key_kind", "inline(frequent) AS (key_value, estimated_rows)", "total_rows")
         .where("key_value IS NOT NULL")
         .where(F.col("estimated_rows") >= F.col("total_rows") * share * 0.75)

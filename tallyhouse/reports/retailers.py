@@ -43,9 +43,8 @@ def retailer_moving_sales(spark: SparkSession, location: str) -> DataFrame:
     """Each retailer's revenue on every day of the calendar, with seven-day and year-to-date totals."""
     tables = read_tables(spark, location)
     days = tables.table(DATE.table).select("date_key", "full_date", F.year("full_date").alias("year"))
-    years = days.agg(F.collect_set("year")).scalar()
-    retailers = tables.table(RETAILER.table).select("retailer_key", "retailer_id", years.alias("years"))
-    series = retailers.withColumn("year", F.explode("years")).join(days, "year")
+    # Neither the retailers nor the calendar grow with the sales.
+    series = tables.table(RETAILER.table).select("retailer_key", "retailer_id").crossJoin(days)
     sold = tables.table(FACTS).groupBy("retailer_key", "date_key").agg(F.sum(net_amount()).alias("net"))
 
     day = F.unix_date("full_date")

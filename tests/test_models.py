@@ -29,8 +29,7 @@ def purchases(location: str) -> pd.DataFrame:
     return frame(run_sql(location, definition("products_bought")))
 
 
-def test_a_catalogue_too_large_to_share_is_mined_by_level(spark, large_sample, monkeypatch):
-    monkeypatch.setattr(baskets, "MAX_SHARED_PRODUCTS", 0)
+def test_sets_of_many_products_are_mined(spark, large_sample):
     expected = run_sql(large_sample, definition("frequent_product_sets"))
     assert max(row["set_size"] for row in expected) > 2
     assert_same_rows(baskets.frequent_product_sets(spark, large_sample), expected)
@@ -79,6 +78,15 @@ def test_the_forecast_beats_the_recent_mean(spark, request, tables, ratio):
     assert errors.forecast_orders <= ratio * errors.baseline_orders
 
 
+def test_the_forecast_learns_from_all_of_the_history(spark):
+    def forecast(oldest: int) -> float:
+        count = F.when(F.col("id") < -300, oldest).otherwise(50).alias("count")
+        history = spark.range(-350, 0).select(F.lit("Mugs").alias("product_category"), F.col("id").alias("day"), count)
+        return demand.forecast_orders(history).agg(F.avg("forecast_orders")).first()[0]
+
+    assert forecast(oldest=0) > forecast(oldest=50) == pytest.approx(50, rel=0.01)
+
+
 def test_the_forecast_covers_every_day_and_ignores_the_period_it_predicts(spark, awkward):
     forecast = demand.category_demand_forecast(spark, awkward)
     expected = run_sql(awkward, definition("demand_to_forecast"))
@@ -107,7 +115,8 @@ def test_later_purchases_change_no_probability(spark, sample):
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
-def test_recommendations_equal_scoring_every_product_for_every_customer(spark, request, tables):
+def test_recommendations_equal_scoring_every_product_for_every_customer(spark, request, as_if_large, monkeypatch, tables):
+    monkeypatch.setattr(recommendations, "HEAD_PRODUCTS", 12)
     location, expected = request.getfixturevalue(tables), []
     known = purchases(location).query("known")
     products = known.groupby(["product_id", "category"]).size().rename("buyers").reset_index()
@@ -144,6 +153,20 @@ def test_planted_anomalies_rank_near_the_top(spark, large_sample):
     assert scored.rank_no[[slipped, hoarded]].max() <= len(scored) / 200
 
 
+def test_prices_a_hundred_times_too_high_rank_in_the_top_percent(spark, large_sample):
+    scored = frame(anomalies.order_anomaly_scores(spark, large_sample))
+    usual = "median(price) OVER (PARTITION BY product_id)"
+    slipped = frame(run_sql(large_sample, f"SELECT silver_id FROM silver_orders QUALIFY price / {usual} BETWEEN 50 AND 200"))
+    ranks = scored.merge(slipped).rank_no
+    assert len(ranks) >= 5 and ranks.max() <= len(scored) / 100
+
+
+def test_a_dominant_customer_changes_the_plan_but_not_the_scores(spark, awkward, request):
+    plain = frame(anomalies.order_anomaly_scores(spark, awkward)).set_index("order_id").anomaly_score
+    request.getfixturevalue("as_if_large")
+    assert by_key(anomalies.order_anomaly_scores(spark, awkward), "order_id", "anomaly_score") == plain.to_dict()
+
+
 def test_every_awkward_order_gets_a_finite_score(spark, awkward):
     scored = frame(anomalies.order_anomaly_scores(spark, awkward))
     assert len(scored) == len(run_sql(awkward, "SELECT DISTINCT order_id FROM silver_orders"))
