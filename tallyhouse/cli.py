@@ -12,8 +12,22 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tallyhouse.catalog import find_queries
-from tallyhouse.model import LANDING, LOAD_TEST_PREFIX
-from tallyhouse.plans import backup, batch, daily_sales, direct_load, landing, purge, recovery, silver, verdicts
+from tallyhouse.model import LANDING, LOAD_TEST_PREFIX, SOURCE_COLLECTION, SOURCE_DATABASE
+from tallyhouse.plans import (
+    backout,
+    backup,
+    batch,
+    daily_sales,
+    direct_load,
+    erasure,
+    landing,
+    purge,
+    recovery,
+    repair,
+    silver,
+    verdicts,
+)
+from tallyhouse.reports.batches import recorded_checks
 from tallyhouse.session import build_session
 from tallyhouse.sources.documents import FILE_FORMATS, read_document_lines, read_documents, stream_documents
 from tallyhouse.sources.warehouse import Warehouse
@@ -32,14 +46,15 @@ STREAMS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status: 1 if a batch failed, otherwise 0."""
+    """Run one command and return the exit status: 1 if a batch or a verification failed, otherwise 0."""
     options = _parser().parse_args(arguments)
     return options.command(Warehouse(build_session(options.master), options.warehouse), options) or 0
 
 
 def run(warehouse: Warehouse, options: Namespace) -> int:
     """Load the documents as one audited batch, through bronze, silver, the star and the checks."""
-    return _report([batch.run_batch(warehouse, _documents(warehouse, options), raise_on_failed_checks=False)])
+    names = {"source_database": options.database, "source_collection": options.collection}
+    return _report([batch.run_batch(warehouse, _documents(warehouse, options), raise_on_failed_checks=False, **names)])
 
 
 def resume(warehouse: Warehouse, options: Namespace) -> int:
@@ -53,9 +68,31 @@ def replay(warehouse: Warehouse, options: Namespace) -> None:
     silver.replay_batches(warehouse).groupBy("target", "action").count().show()
 
 
+def back_out(warehouse: Warehouse, options: Namespace) -> None:
+    """Take batches out of the star again; by default those that failed their checks."""
+    backout.back_out_batches(warehouse, options.batch_ids or backout.failed_batches(warehouse))
+
+
+def repair_star(warehouse: Warehouse, options: Namespace) -> None:
+    """Restore lost facts and correct altered ones from silver."""
+    repair.repair_star(warehouse)
+    repair.repair_outcomes(warehouse.snapshot()).groupBy("action").count().show()
+
+
+def erase(warehouse: Warehouse, options: Namespace) -> None:
+    """Write a successor of the warehouse without the names and contacts of some customers."""
+    customers = warehouse.spark.read.text(options.customers).toDF("customer_id")
+    erasure.erase_customers(warehouse.snapshot(), Warehouse(warehouse.spark, options.to), customers)
+
+
+def checks(warehouse: Warehouse, options: Namespace) -> None:
+    """Show the check results as they were recorded at load time."""
+    _deliver(recorded_checks(warehouse.snapshot(), options.latest).orderBy("run_no", "line_no"), options)
+
+
 def load_direct(warehouse: Warehouse, options: Namespace) -> None:
     """Load the documents straight into the star under the forgiving rules."""
-    job = direct_load.load_directly(warehouse, _documents(warehouse, options))
+    job = direct_load.load_directly(warehouse, _documents(warehouse, options), f"{options.database}.{options.collection}")
     print(f"job {job.job_id}: records_processed={job.records_processed}, error_count={job.error_count}")
 
 
@@ -81,9 +118,12 @@ def compact(warehouse: Warehouse, options: Namespace) -> None:
         tx.replace(options.table, tx.table(options.table))
 
 
-def back_up(warehouse: Warehouse, options: Namespace) -> None:
+def back_up(warehouse: Warehouse, options: Namespace) -> int:
     """Copy the current version of all tables to a new location, and verify the copy."""
-    backup.warehouse_backup(warehouse.spark, options.warehouse, options.to).show(100)
+    tables = backup.warehouse_backup(warehouse.spark, options.warehouse, options.to).collect()
+    for name, source_rows, copied_rows, verified in sorted(tables):
+        print(f"{name}: {copied_rows} of {source_rows} rows, {'verified' if verified else 'DIFFERENT'}")
+    return 0 if all(table.verified for table in tables) else 1
 
 
 def unused_folders(warehouse: Warehouse, options: Namespace) -> None:
@@ -145,6 +185,8 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--master", help="Spark master, unless spark-submit sets it")
     source.add_argument("--source", help="files of order documents; by default the landing collection")
     source.add_argument("--format", choices=[*FILE_FORMATS, "lines"], default="parquet")
+    source.add_argument("--database", default=SOURCE_DATABASE, help="the source's database, for the audit")
+    source.add_argument("--collection", default=SOURCE_COLLECTION, help="the source's collection, for the audit")
     result.add_argument("--save", help="write the whole result to this new Parquet folder")
     result.add_argument("--rows", type=int, default=20, help="rows to show otherwise")
 
@@ -160,6 +202,12 @@ def _parser() -> argparse.ArgumentParser:
     add(run, source)
     add(resume)
     add(replay)
+    add(back_out).add_argument("batch_ids", nargs="*", metavar="BATCH_ID")
+    add(repair_star)
+    erasing = add(erase)
+    erasing.add_argument("--customers", required=True, help="text files with one customer id per line")
+    erasing.add_argument("--to", required=True, help="where to write the successor")
+    add(checks, result).add_argument("--latest", action="store_true", help="only the batch that started last")
     add(load_direct, source)
     replacing = add(land, source)
     replacing.add_argument("--prefix", default=LOAD_TEST_PREFIX, help="start of a load-test order's id")

@@ -24,6 +24,8 @@ from tallyhouse.model import (
     ORDER_COLUMNS,
     PRODUCT,
     RETAILER,
+    SOURCE_COLLECTION,
+    SOURCE_DATABASE,
     TABLES,
 )
 from tallyhouse.operators.merge import single_row, update_where
@@ -33,7 +35,7 @@ from tallyhouse.sources.documents import stored_documents
 from tallyhouse.sources.members import with_members
 from tallyhouse.sources.warehouse import Transaction, Warehouse, output_warehouse
 
-SOURCE_SYSTEM = "landing.orders_raw"
+SOURCE_SYSTEM = f"{SOURCE_DATABASE}.{SOURCE_COLLECTION}"
 _LETTER_COLUMNS = ("doc_seq", "stage", "failed_field", "record_data", "error_message")
 
 

@@ -1,14 +1,7 @@
 WITH pending AS {{pending_rows}}, facts AS (
     (SELECT DISTINCT ON (order_id) * FROM pending ORDER BY silver_id DESC)
     UNION ALL BY NAME
-    SELECT fact_sales.*, customer_id, product_id, retailer_id, street, commune_ward, province_city,
-        payment_type, method_provider
-    FROM fact_sales ANTI JOIN pending USING (order_id)
-    LEFT JOIN dim_customer USING (customer_key)
-    LEFT JOIN dim_product USING (product_key)
-    LEFT JOIN dim_retailer USING (retailer_key)
-    LEFT JOIN dim_address USING (address_key)
-    LEFT JOIN dim_payment USING (payment_key)
+    FROM {{named_facts}} ANTI JOIN pending USING (order_id)
 )
 SELECT order_id, quantity, price, discount, tax, date_key, batch_id, silver_id, d.full_date,
     customer_id, c.customer_name, product_id, p.product_name, retailer_id, r.retailer_name,

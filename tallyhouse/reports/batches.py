@@ -1,15 +1,16 @@
-"""The state of the latest load."""
+"""How loads went: their counters, their checks and the fate of their documents."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import micros_between
-from tallyhouse.model import BATCH_RUNS
+from tallyhouse.model import BATCH_RUNS, BRONZE, CHECK_RESULTS, REJECTED, SILVER
+from tallyhouse.operators.merge import stack
 from tallyhouse.quality.checks import CHECKS, RESULT_COLUMNS, run_checks
 from tallyhouse.sources import progress
-from tallyhouse.sources.warehouse import read_tables
+from tallyhouse.sources.warehouse import Snapshot, read_tables
 
 
 def latest_batch_status(spark: SparkSession, location: str) -> DataFrame:
@@ -23,7 +24,43 @@ def latest_batch_status(spark: SparkSession, location: str) -> DataFrame:
 def latest_batch_quality_report(spark: SparkSession, location: str) -> DataFrame:
     """The fifteen checks of the last batch that reached the star, numbered by layer and name."""
     tables = read_tables(spark, location)
-    names = [check.name for check in sorted(CHECKS, key=lambda check: (check.layer, check.name))]
-    line_no = F.array_position(F.lit(names), F.col("check_name")).cast("int").alias("line_no")
     results = run_checks(tables, progress.batch_ids(tables, progress.LOADED)[-1:])
-    return results.select(line_no, *RESULT_COLUMNS).sortWithinPartitions("line_no")
+    return results.select(_line_no(), *RESULT_COLUMNS).sortWithinPartitions("line_no")
+
+
+def recorded_checks(tables: Snapshot, latest_only: bool = False) -> DataFrame:
+    """The check results as stored at load time, for all batches or the one that started last.
+
+    ``run_no`` numbers the batches by their start, and ``line_no`` a batch's checks by layer and name.
+    """
+    runs = progress.batch_ids(tables)
+    run_no = F.array_position(F.lit(runs).cast("array<string>"), F.col("batch_id")).cast("int").alias("run_no")
+    results = tables.table(CHECK_RESULTS, runs[-1:] if latest_only else None)
+    return results.select(run_no, _line_no(), *RESULT_COLUMNS, "created_at")
+
+
+def with_current_findings(recorded: DataFrame, tables: Snapshot) -> DataFrame:
+    """Add ``failed_now``, which can differ from the record once a later batch has taken facts over."""
+    current = run_checks(tables).selectExpr("batch_id", "check_name", "failed_count AS failed_now")
+    return recorded.join(current, ["batch_id", "check_name"], "left").select(*recorded.columns, "failed_now")
+
+
+def landed_documents(tables: Snapshot, batch_id: str) -> DataFrame:
+    """What became of each document of a batch: its landed text, its verdict, and where it came from."""
+    batch = [batch_id]
+    verdicts = stack(
+        [
+            tables.table(SILVER, batch).select("bronze_id", "order_id", "sold_at"),
+            tables.table(REJECTED, batch).select("bronze_id", "reject_reason"),
+        ]
+    )
+    database = tables.table(BATCH_RUNS, batch).select("source_database").scalar().alias("source_database")
+    documents = tables.table(BRONZE, batch).join(verdicts, "bronze_id", "left")
+    return documents.select(
+        "mongo_id", "payload", "payload_hash", "reject_reason", "order_id", "sold_at", database, "source_collection"
+    )
+
+
+def _line_no() -> Column:
+    names = [check.name for check in sorted(CHECKS, key=lambda check: (check.layer, check.name))]
+    return F.array_position(F.lit(names), F.col("check_name")).cast("int").alias("line_no")

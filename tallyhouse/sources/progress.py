@@ -19,6 +19,8 @@ LOADED = "gold_completed_at IS NOT NULL"
 AWAITING_SILVER = "silver_completed_at IS NULL"
 AWAITING_GOLD = "gold_completed_at IS NULL"
 AWAITING_VERDICT = f"{LOADED} AND finished_at IS NULL"
+# The note that lists the batches which were taken out of the star again.
+WITHDRAWN = "withdrawn batches"
 
 
 def batch_ids(tables: Snapshot, state: str = "true", among: Sequence[str] | None = None) -> list[str]:
@@ -31,6 +33,11 @@ def batch_ids(tables: Snapshot, state: str = "true", among: Sequence[str] | None
     return [batch_id for _, batch_id in sorted(runs.collect())]
 
 
+def standing_batches(tables: Snapshot) -> list[str]:
+    """The batches that reached the star and were not withdrawn."""
+    return [batch_id for batch_id in batch_ids(tables, LOADED) if batch_id not in tables.notes.get(WITHDRAWN, [])]
+
+
 def pending_rows(tables: Snapshot) -> DataFrame:
     """The clean rows of the batches that have not reached the star."""
     return tables.table(SILVER, batch_ids(tables, AWAITING_GOLD))

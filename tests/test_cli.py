@@ -1,6 +1,9 @@
+from functools import partial
+
 import pytest
 
 from tallyhouse import cli
+from tallyhouse.plans import backup
 from tallyhouse.sources.documents import write_documents
 from tests.support import deliveries, order, source
 
@@ -21,14 +24,16 @@ def test_land_load_and_ask(spark, command, tmp_path):
     orders = deliveries(*(order(order_id=f"ORD-{number}") for number in range(1, 51)))
     write_documents(source(spark, orders), tmp_path / "orders")
     assert command("land", "--source", str(tmp_path / "orders")) == (0, "50 documents written\n")
-    status, printed = command("run")
+    status, printed = command("run", "--database", "shop", "--collection", "sales")
     assert status == 0 and "success: extracted_count=50, silver_accepted_count=50" in printed
     assert "|50 " in command("sql", "SELECT count(*) FROM fact_sales JOIN dim_date USING (date_key)")[1]
 
     saved = str(tmp_path / "trace")
     command("query", "lineage_trace_order", "--set", "order_id=ORD-7", "--save", saved)
     assert spark.read.parquet(saved).first().bronze_id == 7
-    assert command("resume") == (0, "")
+    assert command("resume") == command("back-out") == (0, "")
+    assert "|shop.sales|" in command("sql", "SELECT source_database || '.' || source_collection AS s FROM batch_runs")[1]
+    assert command("checks", "--latest")[1].count("|passed|") == 15
 
 
 def test_a_failed_batch_gives_a_failing_exit_status(spark, command, tmp_path):
@@ -37,7 +42,7 @@ def test_a_failed_batch_gives_a_failing_exit_status(spark, command, tmp_path):
     assert status == 1 and "gold_loaded_count=2" in printed and "Data quality checks failed" in printed
 
 
-def test_direct_load_and_housekeeping(spark, command, tmp_path):
+def test_direct_load_and_housekeeping(spark, command, tmp_path, monkeypatch):
     orders = str(tmp_path / "orders")
     write_documents(source(spark, deliveries(order(), order(order_id="ORD-SCALE-1"), "[]")), orders)
     assert command("land", "--source", orders) == (0, "2 documents written\n")
@@ -46,7 +51,12 @@ def test_direct_load_and_housekeeping(spark, command, tmp_path):
         assert command(*arguments)[0] == 0
     assert "|20260301|1 " in command("sql", "SELECT date_key, orders FROM daily_sales")[1]
     assert "/fact_sales/" in command("unused-folders")[1]
-    assert "false" not in command("back-up", "--to", str(tmp_path / "backup"))[1]
+    assert command("back-up", "--to", str(tmp_path / "backup"))[0] == 0
+
+    emptied = {"fact_sales": spark.range(0)}
+    monkeypatch.setattr(backup, "copy_warehouse", partial(backup.copy_warehouse, changed=emptied))
+    status, printed = command("back-up", "--to", str(tmp_path / "faulty"))
+    assert status == 1 and "fact_sales: 0 of 1 rows, DIFFERENT" in printed
 
 
 def test_a_stream_takes_json_lines(spark, command, tmp_path):
