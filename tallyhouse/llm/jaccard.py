@@ -26,7 +26,8 @@ from tallyhouse.llm.words import as_lists, list_bounds, owners
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import probably_among, without
 from tallyhouse.operators.scratch import materialize
-from tallyhouse.operators.skew import salted_join
+from tallyhouse.operators.skew import heaviest, salted_join
+from tallyhouse.operators.tiling import join_tiles, plan_tiles
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -82,15 +83,16 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD, width:
     sets = _with_prefixes(sets, least)
 
     tried = materialize(_with_central_sets(_prefix_entries(sets.drop("sketch")), least))
-    groups = materialize(_components(_verified(tried, sets, least), *_PAIR).toDF("set_id", "group"))
+    groups = _components(_verified(tried, sets, least), *_PAIR).toDF("set_id", "group")
     grouped = sets.join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
 
     untried = materialize(_across_groups(_prefix_entries(grouped), least).join(tried, _PAIR, "left_anti"))
-    mergers = _components(_verified(untried, sets, least), "left_group", "right_group").toDF("group", "merged")
-    merged = salted_join(grouped.select("set_id", "group"), mergers, "group", "set_id", how="left")
-    classes = merged.select(F.col("set_id").alias("class_id"), F.coalesce("merged", "group").alias("group"))
+    if not untried.isEmpty():
+        mergers = _components(_verified(untried, sets, least), "left_group", "right_group").toDF("group", "merged")
+        merged = salted_join(materialize(grouped.select("set_id", "group")), mergers, "group", "set_id", how="left")
+        groups = materialize(merged.select("set_id", F.coalesce("merged", "group").alias("group")))
 
-    named = salted_join(members, _named_by_least_id(materialize(classes)), "class_id", "doc_id", how="left")
+    named = salted_join(members, _named_by_least_id(groups), "class_id", "doc_id", how="left")
     return named.select("doc_id", "n_shingles", F.coalesce("component_id", "class_id").alias("component_id"))
 
 
@@ -140,7 +142,7 @@ def _pair_ids() -> list[Column]:
 def _join_by_shingle(entries: DataFrame, summary: DataFrame) -> DataFrame:
     """Join entries ``a`` to one stored row ``b`` per shingle, salted by the frequency that its rank states."""
     salts = F.ceil(frequency_of(F.col("rank")) / BLOCK_SETS)
-    scattered = probably_among(entries, summary, ["rank"]).withColumn("salt", F.pmod(F.xxhash64("set_id"), salts))
+    scattered = entries.withColumn("salt", F.pmod(F.xxhash64("set_id"), salts))
     copied = summary.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return scattered.alias("a").join(copied.alias("b"), ["rank", "salt"])
 
@@ -157,53 +159,24 @@ def _with_central_sets(entries: DataFrame, least: Fraction) -> DataFrame:
 def _across_groups(entries: DataFrame, least: Fraction) -> DataFrame:
     """All candidate pairs of sets in different groups, once each.
 
-    The shorter set of a pair needs only a shorter prefix, its ``indexed`` entries. A shingle's entries
-    are cut into blocks, and each pair of blocks is a join key of its own. The blocks of its largest
-    group never meet each other.
+    The shorter set of a pair needs only a shorter prefix, its ``active`` entries. The entries of a
+    common shingle are joined in tiles. A sketch spares most hopeless pairs the fetching of their sets.
     """
-    entries = entries.withColumn("indexed", _suffices(F.col("remaining"), 2 * F.col("size"), least))
-    contested = materialize(_join_by_shingle(entries, materialize(_contested_shingles(entries))))
-    shorter = _tiled(contested.where("indexed"), "index_blocks", "probe_blocks", "row", "column").alias("a")
-    longer = _tiled(contested, "probe_blocks", "index_blocks", "column", "row").alias("b")
+    entries = entries.withColumn("active", _suffices(F.col("remaining"), 2 * F.col("size"), least))
+    plan = materialize(plan_tiles(entries, "rank", BLOCK_SETS))
+    contested = materialize(_join_by_shingle(probably_among(entries, plan, ["rank"]), plan))
 
-    sizes = F.col("a.size") + F.col("b.size")
     unlike = sum(F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(SKETCH_WORDS))
     most_overlap = F.shiftright(F.col("a.shared") + F.col("b.shared") - unlike, 1)
     return (
-        shorter.join(longer, ["rank", "row", "column"])
-        .where("a.group <> b.group AND (a.size, a.set_id) < (b.size, b.set_id)")
-        .where(_may_link(least) & _suffices(most_overlap, sizes, least))
+        join_tiles(contested, "rank", "set_id")
+        .where("(a.size, a.set_id) < (b.size, b.set_id)")
+        .where(_may_link(least) & _suffices(most_overlap, F.col("a.size") + F.col("b.size"), least))
         .select(*_pair_ids(), F.col("a.group").alias("left_group"), F.col("b.group").alias("right_group"))
         .distinct()
     )
 
 
-def _contested_shingles(entries: DataFrame) -> DataFrame:
-    """The shingles in the prefixes of several groups, with their largest group and the blocks they need."""
-    counts = F.count("*").alias("probe"), F.count_if("indexed").alias("index")
-    largest = F.max(F.struct("probe", "group", "index")).alias("largest")
-    shingles = entries.groupBy("rank", "group").agg(*counts).groupBy("rank")
-    totals = shingles.agg(largest, F.sum("probe").alias("probe"), F.sum("index").alias("index"))
-
-    def blocks(side: str) -> Column:
-        major = F.col("largest")[side]
-        minor_blocks, major_blocks = (F.ceil(sets / BLOCK_SETS) for sets in (F.col(side) - major, major))
-        return F.struct(minor_blocks.alias("minor"), major_blocks.alias("major")).alias(f"{side}_blocks")
-
-    contested = totals.where("probe > largest.probe AND index > 0")
-    return contested.select("rank", F.col("largest.group").alias("largest"), blocks("index"), blocks("probe"))
-
-
-def _tiled(entries: DataFrame, own: str, other: str, block: str, partner: str) -> DataFrame:
-    """Give each entry its block, the minor groups' blocks first, and repeat it for each block it must meet."""
-    major, lot = F.col("group") == F.col("largest"), F.xxhash64("set_id")
-    mine, theirs = F.col(own), F.col(other)
-    number = F.when(major, mine["minor"] + F.pmod(lot, mine["major"])).otherwise(F.pmod(lot, mine["minor"]))
-    partners = theirs["minor"] + F.when(major, 0).otherwise(theirs["major"])
-    numbered = entries.where(partners > 0).withColumn(block, number)
-    return numbered.withColumn(partner, F.explode(F.sequence(F.lit(0), partners - 1)))
-
-
 def _verified(candidates: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     """Fetch both sets of each stored candidate and keep the similar pairs."""
     pairs = candidates
@@ -219,12 +192,14 @@ def _verified(candidates: DataFrame, sets: DataFrame, least: Fraction) -> DataFr
 
 
 def _components(links: DataFrame, source: str, target: str) -> DataFrame:
-    return connected_components(links.select(source, target).toDF("source", "target")).select("node", "leader")
+    components = connected_components(links.select(source, target).toDF("source", "target"))
+    return materialize(components.select("node", "leader"))
 
 
-def _named_by_least_id(classes: DataFrame) -> DataFrame:
-    names = materialize(classes.groupBy("group").agg(F.min("class_id").alias("component_id")))
-    return salted_join(classes, names, "group", "class_id").drop("group")
+def _named_by_least_id(groups: DataFrame) -> DataFrame:
+    names = materialize(groups.groupBy("group").agg(F.min("set_id").alias("component_id"), F.count("*").alias("sets")))
+    named = salted_join(groups, names, "group", "set_id", heaviest(names, "group", "sets"))
+    return named.select(F.col("set_id").alias("class_id"), "component_id")
 
 
 def _parity_sketch(sets: pa.Array) -> pa.Array:

@@ -25,7 +25,7 @@ from tallyhouse.operators.execution import shuffle_partitions
 from tallyhouse.operators.joins import without
 from tallyhouse.operators.merge import earliest
 from tallyhouse.operators.scratch import materialize
-from tallyhouse.operators.skew import salted_join
+from tallyhouse.operators.skew import heaviest, salted_join
 
 TOKEN_BYTES = 7
 STEPS_PER_DOUBLING = 3
@@ -73,10 +73,10 @@ def frequency_of(rank: Column) -> Column:
 
 
 def _classes(outlines: DataFrame) -> DataFrame:
-    documents = earliest(outlines, ["doc_id"], "text_hash")
+    documents = materialize(earliest(outlines, ["doc_id"], "text_hash"))
     groups = documents.where("n_shingles > 0").groupBy("fingerprint")
     repeated = materialize(groups.agg(F.min("doc_id").alias("class_id"), F.count("*").alias("n")).where("n > 1"))
-    classed = salted_join(documents, repeated, "fingerprint", "doc_id", how="left")
+    classed = salted_join(documents, repeated, "fingerprint", "doc_id", heaviest(repeated, "fingerprint", "n"), "left")
     class_id = F.coalesce("class_id", "doc_id").alias("class_id")
     return materialize(classed.select("doc_id", "text_hash", "n_shingles", class_id))
 
