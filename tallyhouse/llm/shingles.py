@@ -96,10 +96,10 @@ def _shared_ranks(texts: DataFrame, width: int, buckets: int, hot: Broadcast) ->
     return (
         postings.repartitionById(buckets, "bucket")
         .groupBy("bucket")
-        .applyInArrow(lambda bucket: _rank_bucket(bucket, hot.value), "set_id bigint, ranks array<bigint>")
+        .applyInArrow(lambda bucket: _rank_bucket(bucket, hot.value), "set_id bigint, rank bigint")
         .repartition("set_id")
         .groupBy("set_id")
-        .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("ranks")))).alias("ranks"))
+        .agg(F.sort_array(F.array_distinct(F.collect_list("rank"))).alias("ranks"))
     )
 
 
@@ -165,5 +165,4 @@ def _rank_bucket(bucket: pa.Table, hot: pd.Series) -> pa.Table:
     steps = np.ceil(STEPS_PER_DOUBLING * np.log2(frequencies.to_numpy())).astype(np.int64)
     ranks = steps[found[shared]] << 8 * TOKEN_BYTES | tokens[shared]
     set_ids = np.frombuffer(b"".join(bucket["set_ids"].to_pylist()), np.int64)[shared]
-    runs = run_bounds(set_ids)
-    return pa.table({"set_id": set_ids[runs[:-1]], "ranks": as_lists(ranks, runs)})
+    return pa.table({"set_id": set_ids, "rank": ranks})
