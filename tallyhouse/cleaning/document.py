@@ -118,6 +118,7 @@ def _parsing_steps() -> tuple[dict[str, Column], ...]:
     variant = F.coalesce(F.try_parse_json("payload"), F.parse_json(F.lit(_WITHOUT_NUMBERS)))
     keys = F.lit([ORDER_FIELDS[name].path.rpartition(".")[2] for name in _DECIMALS])
     paths = F.lit([f"$.{ORDER_FIELDS[name].path}" for name in _TEXTS])
+    floats = F.zip_with(paths, F.array(*map(text, _TEXTS)), lambda at, own: json_values.float_text(_value_at(at), own))
     return (
         {"_texts": json_values.parse_object("payload", _shape(ORDER_FIELDS, "string"))},
         {"_variant": F.when(is_object() & ~_looks_ordinary(), variant)},
@@ -127,10 +128,7 @@ def _parsing_steps() -> tuple[dict[str, Column], ...]:
             "_decimals": _converted(
                 _DECIMALS, lambda value, place: json_values.decimal_text(value, keys[place], "payload"), "string"
             ),
-            "_floats": F.when(
-                ~_is_ordinary(),
-                F.zip_with(paths, F.array(*map(text, _TEXTS)), lambda at, own: json_values.float_text(_value_at(at), own)),
-            ),
+            "_floats": F.when(~_is_ordinary(), floats),
         },
         {
             **{name: F.col("_integers")[place] for place, name in enumerate(_INTEGERS)},

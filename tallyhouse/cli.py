@@ -92,7 +92,8 @@ def checks(warehouse: Warehouse, options: Namespace) -> None:
 
 def load_direct(warehouse: Warehouse, options: Namespace) -> None:
     """Load the documents straight into the star under the forgiving rules."""
-    job = direct_load.load_directly(warehouse, _documents(warehouse, options), f"{options.database}.{options.collection}")
+    source_system = f"{options.database}.{options.collection}"
+    job = direct_load.load_directly(warehouse, _documents(warehouse, options), source_system)
     print(f"job {job.job_id}: records_processed={job.records_processed}, error_count={job.error_count}")
 
 

@@ -47,11 +47,12 @@ def score_orders(orders: DataFrame) -> DataFrame:
         scored = salted_join(scored.withColumn("habit", habit), habits.drop("count"), "habit", "silver_id", hot)
 
     names = [*overall, *(name for signals in by_party.values() for name in signals)]
-    strongest = F.greatest(*(F.struct(F.col(_surprise_in(name)).alias("by"), F.lit(name).alias("name")) for name in names))
+    surprises = {name: F.col(_surprise_in(name)) for name in names}
+    strongest = F.greatest(*(F.struct(by.alias("by"), F.lit(name).alias("name")) for name, by in surprises.items()))
     described = scored.select(
         "order_id", "silver_id", "sold_at", *_PARTIES,
         net_amount().alias("net_amount"),
-        sum(F.col(_surprise_in(name)) for name in names).alias("anomaly_score"),
+        sum(surprises.values()).alias("anomaly_score"),
         strongest["name"].alias("main_signal"),
     )
     return number_rows(described, [F.desc("anomaly_score"), "silver_id"], "rank_no").rows
@@ -104,7 +105,8 @@ def _surprise(alike: Column, context: WindowSpec) -> Column:
 def _overall_surprises(orders: DataFrame, signals: dict[str, Column]) -> dict[str, Column]:
     """A lookup per signal. Amounts have fewer than a hundred magnitudes, so their histograms are collected."""
     bins = {name: F.coalesce(value.cast("string"), F.lit("none")) for name, value in signals.items()}
-    counts = orders.select(F.posexplode(F.array(*bins.values())).alias("signal", "bin")).groupBy("signal", "bin").count()
+    binned = orders.select(F.posexplode(F.array(*bins.values())).alias("signal", "bin"))
+    counts = binned.groupBy("signal", "bin").count()
     found = counts.select("signal", "bin", _surprise(F.col("count"), Window.partitionBy("signal"))).collect()
     tables = [json.dumps({key: by for signal, key, by in found if signal == number}) for number in range(len(bins))]
     return {

@@ -23,7 +23,7 @@ def frequent_product_sets(spark: SparkSession, location: str, min_baskets: int =
     items = F.sort_array(F.collect_set("product_id")).alias("items")
     baskets = purchases.groupBy("customer_key", "retailer_key", "date_key").agg(items).where("size(items) > 1")
     frequent = frequent_sets(baskets, min_baskets).where("size(items) > 1")
-    return frequent.select(F.array_join("items", ",").alias("product_ids"), F.size("items").alias("set_size"), "baskets")
+    return frequent.selectExpr("array_join(items, ',') AS product_ids", "size(items) AS set_size", "baskets")
 
 
 def frequent_sets(baskets: DataFrame, min_baskets: int) -> DataFrame:
@@ -51,5 +51,6 @@ def frequent_sets(baskets: DataFrame, min_baskets: int) -> DataFrame:
             .agg(F.sort_array(F.collect_list("item")).alias("items"))
             .selectExpr("*", "posexplode(items) AS (place, item)")
             .where("place + 1 < size(items)")
-            .selectExpr("array_append(prefix, item) AS prefix", "slice(items, place + 2, size(items)) AS items", "weight")
+            .withColumn("prefix", F.array_append("prefix", F.col("item")))
+            .selectExpr("prefix", "slice(items, place + 2, size(items)) AS items", "weight")
         )

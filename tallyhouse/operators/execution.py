@@ -10,30 +10,27 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+SPREAD_BYTES_PER_CORE = 32 * 2**20
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Share a small Parquet scan among all cores if its splits would leave most of them idle.
+    """Share a scan of a few small files among all cores, most of which it would leave idle.
 
-    Payloads compress so well that one row group can hold many seconds of parsing, and a filter on a
-    batch may leave rows in only a few splits. A scan with many splits is never shuffled here.
+    Payloads compress so well that one row group can hold many seconds of parsing. The choice rests on
+    the file listing alone and changes no row. A scan with many files or bytes is never shuffled here.
     """
-    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
-    if not 0 < splits <= 4 * cores:
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if not 0 < len(scan.inputFiles()) <= cores // 2:
         return scan
-    if splits > cores // 2:
-        sizes = [size for _, size in scan.groupBy(F.spark_partition_id()).count().collect()]
-        if max(sizes, default=0) <= 1.5 * sum(sizes) / cores:
-            return scan
-    return scan.repartition(cores)
+    estimate = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return scan.repartition(cores) if estimate <= cores * SPREAD_BYTES_PER_CORE else scan
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def computed_once(rows: DataFrame, *costly: str) -> DataFrame:

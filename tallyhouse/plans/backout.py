@@ -51,7 +51,8 @@ def batch_backout(spark: SparkSession, location: str, output: str | None = None)
     """Withdraw the failed batches, and show whether each fact was kept, reverted or deleted, and what it is now."""
     warehouse = branch(spark, location, output)
     batches = failed_batches(warehouse)
-    before = warehouse.table(FACTS).select("order_id", net_amount().alias("net_before"), in_batches(batches).alias("hit"))
+    hit = in_batches(batches).alias("hit")
+    before = warehouse.table(FACTS).select("order_id", net_amount().alias("net_before"), hit)
     back_out_batches(warehouse, batches)
 
     tables = warehouse.snapshot()

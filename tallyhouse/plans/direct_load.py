@@ -28,6 +28,7 @@ from tallyhouse.model import (
     SOURCE_DATABASE,
     TABLES,
 )
+from tallyhouse.operators.execution import side_by_side
 from tallyhouse.operators.merge import single_row, update_where
 from tallyhouse.operators.numbering import fill_keys
 from tallyhouse.plans import daily_sales, star
@@ -55,8 +56,11 @@ def load_directly(warehouse: Warehouse, documents: DataFrame, source_system: str
         screened = job.tx.stage(_screen(documents).select(*_LETTER_COLUMNS, *ORDER_COLUMNS))
         orders = screened.where("stage IS NULL")
         daily_sales.follow_load(job.tx, orders, "doc_seq")
-        star.load_star(job.tx, orders, "doc_seq")
-        _set_aside(job, screened, source_system)
+        side_by_side(
+            warehouse.spark,
+            lambda: star.load_star(job.tx, orders, "doc_seq"),
+            lambda: _set_aside(job, screened, source_system),
+        )
     return job
 
 

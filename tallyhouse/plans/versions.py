@@ -76,7 +76,8 @@ def document_versions(landed: DataFrame) -> DataFrame:
         "last_seen": (F.max, "extracted_at"),
     }
     newest = prints.groupBy("mongo_id").agg(F.max("bronze_id").alias("newest"))
-    runs = materialize(salted_join(loads.runs(prints, ["print"], measures), newest, "mongo_id", "version_no", loads.hot))
+    runs = loads.runs(prints, ["print"], measures).drop("print")
+    runs = materialize(salted_join(runs, newest, "mongo_id", "version_no", loads.hot))
     payloads = probably_among(landed.selectExpr("bronze_id AS first_bronze_id", "payload"), runs, ["first_bronze_id"])
     # The hint keeps well-compressed payloads from being mistaken for a side small enough to broadcast.
     versions = payloads.join(runs.hint("merge"), "first_bronze_id")

@@ -48,7 +48,8 @@ def read_document_lines(spark: SparkSession, path: str) -> DataFrame:
     described = parsed.withColumns({"mongo_id": string_value(F.col("top._id")), "broken": F.isnull("top")}).drop("top")
     numbered = number_rows(described, [*place, "line"], "doc_seq").rows
     mongo_id = F.when(F.col("broken"), F.concat(F.lit("line-"), "doc_seq")).otherwise(F.col("mongo_id"))
-    return numbered.withColumns({"mongo_id": mongo_id, "shard_key": F.lit(None).cast("string")}).select(*DOCUMENT_COLUMNS)
+    identified = numbered.withColumns({"mongo_id": mongo_id, "shard_key": F.lit(None).cast("string")})
+    return identified.select(*DOCUMENT_COLUMNS)
 
 
 def stream_documents(

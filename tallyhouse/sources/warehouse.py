@@ -211,21 +211,27 @@ class Transaction(Snapshot):
         rows.withColumns(by_batch).write.partitionBy("route", *by_batch).parquet(self.folder.path(folder))
 
         def add(route: str) -> None:
-            path = f"{folder}/route={route}"
+            name, path = targets[route], f"{folder}/route={route}"
             if self.folder.exists(path):
                 segments = self._parts_in(path) if by_batch else [Segment(path, batches)]
                 if replacing:
-                    self._drop_replaced(targets[route], self._scan(targets[route], segments).select(*replacing), batches)
-                self.tables[targets[route]].segments += segments
+                    self._drop_replaced(name, self._scan(name, segments).select(*replacing), batches)
+                self.tables[name].segments += segments
 
         concurrently(self.spark, add, targets)
         return self.spark.read.schema(rows.schema).parquet(self.folder.path(folder)).drop(*by_batch)
 
-    def reserve_ids(self, name: str, column: str, count: int) -> int:
-        """Reserve ``count`` ids and return the one before them. Ids of deleted rows are not reused."""
+    def last_id(self, name: str, column: str) -> int:
+        """The last id handed out. The table is searched only once, so ids of deleted rows are not reused."""
         note = f"last {name}.{column}"
-        last = self.notes[note] if note in self.notes else self.highest(name, column)
-        self.notes[note] = last + count
+        if note not in self.notes:
+            self.notes[note] = self.highest(name, column)
+        return self.notes[note]
+
+    def reserve_ids(self, name: str, column: str, count: int) -> int:
+        """Reserve ``count`` ids and return the one before them."""
+        last = self.last_id(name, column)
+        self.notes[f"last {name}.{column}"] = last + count
         return last
 
     def _write(self, name: str, rows: DataFrame, batches: Sequence[str] | None = None) -> Segment:
@@ -344,7 +350,9 @@ def read_tables(spark: SparkSession, location: str) -> Snapshot:
     if found.version == 0:
         if not any(map(found.has_files, found.tables)):
             raise FileNotFoundError(f"No warehouse at {location}")
-        found.tables = {name: table for name, table in found.tables.items() if table.segments or name not in CORE_TABLES}
+        for name in CORE_TABLES:
+            if not found.has_files(name):
+                del found.tables[name]
     return found
 
 

@@ -73,7 +73,8 @@ def replay(
     total, largest = sizes.first()
     most = INCREMENT_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     increment_bytes = min(total // REPLAY_INCREMENTS + largest - 1, most)
-    start(stream_documents(spark, arrivals.path("*"), bytes_per_increment=increment_bytes), warehouse).awaitTermination()
+    documents = stream_documents(spark, arrivals.path("*"), bytes_per_increment=increment_bytes)
+    start(documents, warehouse).awaitTermination()
     return warehouse.snapshot()
 
 

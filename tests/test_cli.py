@@ -32,7 +32,7 @@ def test_land_load_and_ask(spark, command, tmp_path):
     command("query", "lineage_trace_order", "--set", "order_id=ORD-7", "--save", saved)
     assert spark.read.parquet(saved).first().bronze_id == 7
     assert command("resume") == command("back-out") == (0, "")
-    assert "|shop.sales|" in command("sql", "SELECT source_database || '.' || source_collection AS s FROM batch_runs")[1]
+    assert "|shop.sales" in command("sql", "SELECT source_database || '.' || source_collection FROM batch_runs")[1]
     assert command("checks", "--latest")[1].count("|passed|") == 15
 
 

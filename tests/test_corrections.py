@@ -60,7 +60,8 @@ def rows_after_erasure(location: str) -> list[dict]:
     clean = "silver_id, customer_id, customer_name, customer_phone_number, customer_email, payload_hash, bronze_id"
     members = run_sql(location, f"SELECT 'dim_customer' AS table_name, * FROM ({customers}) t({columns})")
     silver = run_sql(location, f"SELECT '{SILVER}' AS table_name, * FROM (SELECT {clean} FROM {SILVER}) t({columns})")
-    erased = {row["customer_id"] for row in members} - {owner(row["payload"]) for row in run_sql(location, "FROM order_docs")}
+    still_held = {owner(row["payload"]) for row in run_sql(location, "FROM order_docs")}
+    erased = {row["customer_id"] for row in members} - still_held
 
     bronze, new_hashes = [], {}
     for row in run_sql(location, f"FROM {BRONZE}"):

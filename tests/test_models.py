@@ -115,7 +115,9 @@ def test_later_purchases_change_no_probability(spark, sample):
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
-def test_recommendations_equal_scoring_every_product_for_every_customer(spark, request, as_if_large, monkeypatch, tables):
+def test_recommendations_equal_scoring_every_product_for_every_customer(
+    spark, request, as_if_large, monkeypatch, tables
+):
     monkeypatch.setattr(recommendations, "HEAD_PRODUCTS", 12)
     location, expected = request.getfixturevalue(tables), []
     known = purchases(location).query("known")
@@ -155,8 +157,8 @@ def test_planted_anomalies_rank_near_the_top(spark, large_sample):
 
 def test_prices_a_hundred_times_too_high_rank_in_the_top_percent(spark, large_sample):
     scored = frame(anomalies.order_anomaly_scores(spark, large_sample))
-    usual = "median(price) OVER (PARTITION BY product_id)"
-    slipped = frame(run_sql(large_sample, f"SELECT silver_id FROM silver_orders QUALIFY price / {usual} BETWEEN 50 AND 200"))
+    factor = "price / median(price) OVER (PARTITION BY product_id)"
+    slipped = frame(run_sql(large_sample, f"SELECT silver_id FROM silver_orders QUALIFY {factor} BETWEEN 50 AND 200"))
     ranks = scored.merge(slipped).rank_no
     assert len(ranks) >= 5 and ranks.max() <= len(scored) / 100
 

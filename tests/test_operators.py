@@ -6,7 +6,7 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import joins
+from tallyhouse.operators import execution, joins
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.execution import spread
 from tallyhouse.operators.merge import earliest, latest
@@ -97,12 +97,17 @@ def test_a_salted_join_is_a_join_that_scatters_the_hot_key(events, as_if_large):
     assert max(map(tasks.count, tasks)) < len(tasks) / 2
 
 
-def test_only_a_lopsided_scan_is_spread(spark):
+def test_only_a_scan_of_few_small_files_is_spread(spark, tmp_path, monkeypatch):
+    def scan(files: int):
+        spark.range(400, numPartitions=files).write.parquet(str(tmp_path / str(files)))
+        return spark.read.parquet(str(tmp_path / str(files)))
+
     cores = spark.sparkContext.defaultParallelism
-    even, many = (spark.range(100 * cores, numPartitions=splits) for splits in (cores, 5 * cores))
-    assert spread(even) is even and spread(many) is many
-    busy_tasks = spread(even.where("id < 100")).select(F.spark_partition_id()).distinct()
-    assert busy_tasks.count() == cores
+    single, many = scan(1), scan(cores)
+    assert spread(many) is many
+    assert spread(single).select(F.spark_partition_id()).distinct().count() == cores
+    monkeypatch.setattr(execution, "SPREAD_BYTES_PER_CORE", 1)
+    assert spread(single) is single
 
 
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark, configure):
