@@ -53,8 +53,13 @@ def annotate(rows: DataFrame, compute: Callable[[pa.Array], Mapping], schema: st
 
 
 def stable_sample(rows: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` of these narrow rows, chosen by their values alone."""
-    return rows.orderBy(F.xxhash64(*rows.columns), *rows.columns).limit(size)
+    """At most ``size`` of these narrow rows: those whose values have the least hashes.
+
+    Rows whose hash is far too high are dropped first, so the final choice is made among few.
+    """
+    lot = F.xxhash64(*rows.columns)
+    hopeful = lot / 2.0**64 + 0.5 <= (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(hopeful).orderBy(lot, *rows.columns).limit(size)
 
 
 def usable_labels(labels: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from tallyhouse.llm.words import as_lists, list_bounds, owners
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import probably_among, without
 from tallyhouse.operators.scratch import materialize
-from tallyhouse.operators.skew import heaviest, salted_join
+from tallyhouse.operators.skew import heaviest, hot_keys, salted_join
 from tallyhouse.operators.tiling import join_tiles, plan_tiles
 
 SHINGLE_WORDS = 5
@@ -178,12 +178,12 @@ def _across_groups(entries: DataFrame, least: Fraction) -> DataFrame:
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
-    """Fetch both sets of each stored candidate and keep the similar pairs."""
-    pairs = candidates
-    for side in ("left", "right"):
+    """Fetch both sets of each stored candidate and keep the similar pairs. A much-used central set is salted."""
+    pairs, hot = candidates, hot_keys(candidates.select(F.explode(F.array(*_PAIR)).alias("set_id")), "set_id")
+    for side, other_side in (("left", "right"), ("right", "left")):
         key = f"{side}_id"
         own = sets.select("set_id", "size", "ranks").toDF(key, f"{side}_size", f"{side}_ranks")
-        pairs = pairs.join(probably_among(own, candidates, [key]), key)
+        pairs = salted_join(pairs, probably_among(own, candidates, [key]), key, f"{other_side}_id", hot)
     sizes = (F.col("left_size") + F.col("right_size")).alias("sizes")
     fetched = pairs.select(*candidates.columns, sizes, "left_ranks", "right_ranks")
     schema = ", ".join(f"{name} bigint" for name in (*candidates.columns, "sizes", "overlap"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.frames import stable_sample, usable_labels
 from tallyhouse.llm.text_statistics import FEATURES
 from tallyhouse.operators.numbering import number_rows
+from tallyhouse.operators.scratch import materialize
 
 MAX_PAIRS = 200_000
 PASS_SCORE = 0.3
@@ -56,12 +57,13 @@ def fit_strengths(
     """
     described = statistics.select("doc_id", *features).dropna()
     described = described.select("doc_id", F.array(*map(_damped, features)))
-    pairs = stable_sample(preferences.select("winner", "loser"), max_pairs)
+    pairs = preferences.select("winner", "loser")
     for role in ("winner", "loser"):
-        pairs = described.toDF(role, f"{role}_features").join(F.broadcast(pairs), role)
-    differences = pairs.select(F.zip_with("winner_features", "loser_features", lambda won, lost: won - lost).alias("by"))
-    sample = stable_sample(differences, max_pairs).toArrow()["by"].combine_chunks().flatten().to_numpy()
-    return dict(zip(features, _minimise_loss(sample.reshape(-1, len(features)), penalty).tolist()))
+        chosen = F.broadcast(stable_sample(pairs, max_pairs))
+        pairs = materialize(described.toDF(role, f"{role}_features").join(chosen, role))
+    difference = F.zip_with("winner_features", "loser_features", lambda won, lost: won - lost)
+    sample = stable_sample(pairs.select(difference.alias("by")), max_pairs).toArrow()["by"].combine_chunks()
+    return dict(zip(features, _minimise_loss(sample.flatten().to_numpy().reshape(-1, len(features)), penalty).tolist()))
 
 
 def strength(weights: Mapping[str, float]) -> Column:

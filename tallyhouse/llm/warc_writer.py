@@ -1,6 +1,7 @@
 """Write pages as WARC 1.1 archives, storing a repeated payload only once."""
 
 import gzip
+import re
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import without
+from tallyhouse.operators.merge import stack
 from tallyhouse.operators.scratch import materialize
 from tallyhouse.operators.skew import salted_join
 from tallyhouse.sources.filesystem import Folder
@@ -54,7 +56,7 @@ def write_archives(
     )
     revisits = _revisits(captures.where(F.col("payload_bytes") >= min_revisit_bytes).drop("payload"))
     responses = without(captures, revisits, ["record_id"])
-    records = responses.unionByName(revisits, allowMissingColumns=True).select(_record(captured_at or datetime.now(UTC)))
+    records = stack([responses, revisits]).select(_record(captured_at or datetime.now(UTC)))
 
     filesystem, path = open_store(folder.uri)
     filesystem.create_dir(path)
@@ -64,7 +66,7 @@ def write_archives(
 
 def open_store(uri: str) -> tuple[FileSystem, str]:
     """Arrow's file system and path for a location as Hadoop spells it, which is without escapes."""
-    return FileSystem.from_uri(quote(uri, safe=":/@"))
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe=":/@"))
 
 
 def _record_id() -> Column:

@@ -38,7 +38,7 @@ LONE_PAGES = {
 
 
 def templated(number: int, article: str, thread: str) -> str:
-    return f"<div class=x1>{MENU}</div><div class='item item-{number}'><p>{article}</div><div class=x2><p>{thread}</div>"
+    return f"<div class=x1>{MENU}</div><div class='item item-{number}'><p>{article}</div><div class=x2><p>{thread}"
 
 
 def test_pages_on_their_own(spark):

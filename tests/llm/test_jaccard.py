@@ -65,14 +65,19 @@ def test_pairs_and_link_counts_match_brute_force(spark, small_blocks):
     texts = tangled_corpus()
     links, similar = brute_force_links(texts, "0.8", 5), similar_pairs(documents(spark, texts))
     counted = keyed(link_counts(similar))
-    assert {n: row["n_links"] for n, row in counted.items()} == {n: sum(n in l for l in links) for n in counted}
+    assert {n: row["n_links"] for n, row in counted.items()} == {n: sum(n in own for own in links) for n in counted}
     between_classes = sorted(link for link in links if all(counted[end]["class_id"] == end for end in link))
     assert sorted((row.left_id, row.right_id) for row in similar.pairs.collect()) == between_classes
 
 
 def test_a_large_group_needs_few_verifications(spark, as_if_large, monkeypatch):
     verified, verify = [], jaccard._verified
-    monkeypatch.setattr(jaccard, "_verified", lambda pairs, *rest: verified.extend(pairs.collect()) or verify(pairs, *rest))
+
+    def verify_and_record(pairs, *arguments):
+        verified.extend(pairs.collect())
+        return verify(pairs, *arguments)
+
+    monkeypatch.setattr(jaccard, "_verified", verify_and_record)
     original = words("group", 150)
     texts = [" ".join([*original[: n % 150], f"own{n}", *original[n % 150 + 1 :]]) for n in range(2000)]
     assert near_duplicate_groups(documents(spark, texts)).where("component_id = 0").count() == len(texts)

@@ -35,8 +35,8 @@ def is_held_out(doc_id: int) -> bool:
 
 @pytest.fixture(scope="module")
 def points(spark):
-    values = np.random.default_rng(0).random((3000, 3)).tolist()
-    return spark.createDataFrame([(n, *row) for n, row in enumerate(values)], "doc_id long, x double, y double, z double")
+    rows = [(n, *row) for n, row in enumerate(np.random.default_rng(0).random((3000, 3)).tolist())]
+    return spark.createDataFrame(rows, "doc_id long, x double, y double, z double")
 
 
 @pytest.fixture(scope="module")

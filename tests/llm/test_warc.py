@@ -53,7 +53,8 @@ def test_magic_inside_payloads_is_rejected(spark, tmp_path):
     # The second record's magic lies across the first boundary of the plain file.
     rows = read_archives(spark, str(tmp_path), len(record(DECOYS)) + 2).orderBy("path", "offset").collect()
     assert [row.payload for row in rows] == blocks * 2
-    assert {(row.record_type, row.headers["note"], row.page_id) for row in rows} == {("resource", "folded over lines", None)}
+    described = {(row.record_type, row.headers["note"], row.page_id) for row in rows}
+    assert described == {("resource", "folded over lines", None)}
 
 
 def test_a_broken_chain_is_reported(spark, tmp_path):
