@@ -19,6 +19,11 @@ from tallyhouse.llm.frames import stable_sample, usable_labels
 from tallyhouse.llm.text_statistics import FEATURES
 
 MAX_EXAMPLES = 100_000
+MIN_WORDS = 50
+MAX_REPEAT_PERCENT = 50
+# While a rule grows, a good document weighs as much as this many bad ones. A later rule can still
+# catch a bad document, but none can bring a good one back.
+GOOD_WEIGHT = 10
 
 
 class Condition(NamedTuple):
@@ -36,6 +41,11 @@ class Condition(NamedTuple):
 Rule = tuple[Condition, ...]
 
 
+def fails_base_rules() -> Column:
+    """The two fixed rules that head the list: a text is too short or too repetitive."""
+    return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+
+
 def learn_rules(
     statistics: DataFrame,
     labels: DataFrame,
@@ -73,17 +83,13 @@ def first_broken_rule(rules: Sequence[Rule]) -> Column:
     return verdict
 
 
-def apply_rules(
-    statistics: DataFrame, rules: Sequence[Rule], min_words: int = 50, max_repeat_percent: int = 50
-) -> DataFrame:
+def apply_rules(statistics: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add ``base_failed`` (too short or too repetitive), ``broken_rule``, and ``kept`` if neither applies.
 
     A null or empty text has no words and so fails. A null statistic meets no condition. Every row
     is kept, and input columns with the three names are replaced.
     """
-    words = F.col("n_words")
-    base_failed = (words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * words)
-    judged = statistics.withColumns({"base_failed": base_failed, "broken_rule": first_broken_rule(rules)})
+    judged = statistics.withColumns({"base_failed": fails_base_rules(), "broken_rule": first_broken_rule(rules)})
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("broken_rule").isNull())
 
 
@@ -114,7 +120,8 @@ def _best_cut(examples: pd.DataFrame, name: str, above: bool) -> tuple[tuple[flo
     ordered = examples[[name, "bad"]].sort_values(name, ascending=not above, kind="stable")
     values, caught = ordered[name].to_numpy(float), ordered["bad"].to_numpy().cumsum()
     last = np.flatnonzero((values[:-1] != values[1:]) & (caught[:-1] > 0))
-    gains = caught[last] * np.log2(caught[last] / (last + 1) / ordered["bad"].mean())
+    precision = caught / (caught + GOOD_WEIGHT * (np.arange(1, len(caught) + 1) - caught))
+    gains = caught[last] * np.log2(precision[last] / precision[-1])
     if gains.max(initial=0) <= 0:
         return None
     inside, outside = values[last[gains.argmax()] :][:2]

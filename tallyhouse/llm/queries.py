@@ -18,7 +18,7 @@ from tallyhouse.llm.language import fit_language_model, identify_language
 from tallyhouse.llm.packing import pack_sequences, pools_for, training_costs
 from tallyhouse.llm.pii import find_personal_data
 from tallyhouse.llm.quality_ranking import best_quantile, fit_strengths, preferences_from_labels, score_quality
-from tallyhouse.llm.quality_rules import apply_rules, learn_rules
+from tallyhouse.llm.quality_rules import apply_rules, fails_base_rules, learn_rules
 from tallyhouse.llm.sharding import record_size, shard_by_bytes
 from tallyhouse.llm.text_statistics import with_statistics
 from tallyhouse.llm.tokens import tokenize
@@ -105,7 +105,8 @@ def personal_data_spans(spark: SparkSession, location: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, location: str) -> DataFrame:
     """Whether to keep each document, by two fixed rules and then by those learned from the labels."""
     statistics = _document_statistics(spark, location)
-    judged = apply_rules(statistics, learn_rules(statistics, read_table(spark, location, "labels")))
+    rules = learn_rules(statistics.where(~fails_base_rules()), read_table(spark, location, "labels"))
+    judged = apply_rules(statistics, rules)
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     return judged.select("doc_id", *counts, "base_failed", "kept", "broken_rule")
 
