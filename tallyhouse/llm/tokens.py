@@ -1,6 +1,7 @@
 """Turn texts into token ids with a given byte-level BPE vocabulary."""
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
@@ -12,13 +13,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from tallyhouse.llm.frames import slices, text_or_empty
-from tallyhouse.llm.words import as_lists, list_bounds, utf8_bytes
 
-# The public split pattern that goes with byte-level rank files.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_REMEMBERED_WORDS = 300_000
-# The encoder fails on a single run of about a million characters, so longer words are encoded in parts.
-MAX_WORD_CHARACTERS = 20_000
+# The public split pattern of byte-level rank files. Grouping the branches without look-ahead makes it faster.
+SPLIT_PATTERN = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
+# The encoder fails on very long runs, so texts are encoded in stretches. A stretch ends between a word and
+# a space, where no token can cross, unless it has no such place.
+_STRETCH = re.compile(r"(?s).{1,20000}(?:\Z|(?<=\S)(?= ))|.{20000}")
 
 
 def tokenize(docs: DataFrame, ranks_file: str) -> DataFrame:
@@ -35,36 +35,13 @@ def tokenize(docs: DataFrame, ranks_file: str) -> DataFrame:
 
 def _encode(batches: Iterator[pa.RecordBatch], ranks: Broadcast) -> Iterator[pa.RecordBatch]:
     encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens={})
-    remembered = {}
+    end_of_text = np.array([encoding.n_vocab], np.uint32)
 
-    def encode_word(word: str) -> list[int]:
-        parts = (word[start : start + MAX_WORD_CHARACTERS] for start in range(0, len(word), MAX_WORD_CHARACTERS))
-        ids = [token for part in parts for token in encoding.encode_ordinary(part)]
-        if len(remembered) < MAX_REMEMBERED_WORDS and len(ids) <= 8:
-            remembered[word] = ids
-        return ids
+    def encode(text: str) -> np.ndarray:
+        stretches = (encoding.encode_to_numpy(stretch, disallowed_special=()) for stretch in _STRETCH.findall(text))
+        return np.concatenate([*stretches, end_of_text]).view(np.int32)
 
     for batch in batches:
         for part in slices(batch["text"]):
-            words, text_bounds = _spaced_pieces(batch["text"][part])
-            spelt = words.dictionary.to_numpy(zero_copy_only=False)
-            ids = pa.array([remembered.get(word) or encode_word(word) for word in spelt], pa.list_(pa.int32()))
-            in_order = ids.take(words.indices)
-            bounds = list_bounds(in_order)[text_bounds]
-            closed = np.insert(in_order.flatten().to_numpy(), bounds[1:], encoding.n_vocab)
-            token_ids = as_lists(closed, bounds + np.arange(len(bounds)))
+            token_ids = pa.array([encode(text) for text in batch["text"][part].to_pylist()], pa.list_(pa.int32()))
             yield pa.record_batch({"doc_id": batch["doc_id"][part], "token_ids": token_ids})
-
-
-def _spaced_pieces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Cut before each space that follows a visible ASCII character, where no token can cross.
-
-    Most pieces recur, and each distinct one is encoded once. Also gives the bounds of each text's pieces.
-    """
-    data, text_bounds = utf8_bytes(texts)
-    cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
-    cut[text_bounds] = True
-    starts = np.flatnonzero(cut).astype(np.int32)
-    pieces = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
-    return pieces.dictionary_encode(), np.searchsorted(starts, text_bounds)
