@@ -21,11 +21,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to scratch space and read them back.
 
     This cuts the lineage like ``checkpoint()``. As Parquet, the rows can also be read column by
-    column, and their true size is known when Spark decides whether to broadcast them.
+    column, and their true size is known when Spark decides whether to broadcast them. The new folder
+    is removed when the application ends.
     """
-    location = scratch_location(rows.sparkSession, "rows")
+    spark = rows.sparkSession
+    location = scratch_location(spark, "rows")
     rows.write.parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+    folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(rows.schema).parquet(location)
 
 
 def _shared_folder(spark: SparkSession) -> str:
