@@ -217,8 +217,8 @@ def _score(containers: list[Element]) -> None:
             element = element.parent
         container.score = (container.mass + 1) * container.bonus * (TITLE_BONUS if container.titled else 1)
         if around:
-            is_article = not container.furniture and (container.titled or container.tag == "main")
-            container.score *= WRAPPED_WEIGHT if around <= {"form", "div"} and is_article or around == {"form"} else 0
+            wrapped = around <= (CONTAINERS if container.titled or container.tag == "main" else {"form"})
+            container.score *= WRAPPED_WEIGHT if wrapped else 0
 
 
 def _decoded(text: str) -> str:

@@ -24,6 +24,7 @@ from tallyhouse.llm.text_statistics import with_statistics
 from tallyhouse.llm.tokens import tokenize
 from tallyhouse.llm.warc_reader import read_archives, resolve_revisits
 from tallyhouse.llm.warc_writer import write_archives
+from tallyhouse.operators.execution import spread
 from tallyhouse.operators.scratch import materialize, scratch_location
 
 SHARDS = 40
@@ -36,16 +37,21 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{location}/{name}.parquet")
 
 
+def read_texts(spark: SparkSession, location: str, name: str = "documents") -> DataFrame:
+    """A table whose rows take long to process, shared among all cores even if it is one small file."""
+    return spread(read_table(spark, location, name))
+
+
 def language_predictions(spark: SparkSession, location: str) -> DataFrame:
     """The language of every document, by a model that never saw the quarter marked ``held_out``."""
-    docs = read_table(spark, location, "documents").withColumn("held_out", _fold(4) == 2)
+    docs = read_texts(spark, location).withColumn("held_out", _fold(4) == 2)
     model = fit_language_model(docs.where(~F.col("held_out")))
     return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
 def packed_sequences(spark: SparkSession, location: str, ranks_file: str | None = None) -> DataFrame:
     """All documents as training sequences of 512 to 8,192 tokens."""
-    return pack_documents(read_table(spark, location, "documents"), ranks_file)
+    return pack_documents(read_texts(spark, location), ranks_file)
 
 
 def pack_documents(docs: DataFrame, ranks_file: str | None = None) -> DataFrame:
@@ -70,12 +76,12 @@ def archived_pages(spark: SparkSession, location: str, output: str | None = None
 
 def near_duplicate_components(spark: SparkSession, location: str) -> DataFrame:
     """Every document's group under links of 80% Jaccard similarity between sets of five-word shingles."""
-    return near_duplicate_groups(read_table(spark, location, "documents"))
+    return near_duplicate_groups(read_texts(spark, location))
 
 
 def benchmark_contamination(spark: SparkSession, location: str) -> DataFrame:
     """Whether each document holds benchmark items, which ones, and the fewest edited words among them."""
-    matched = match_benchmark(read_table(spark, location, "documents"), read_table(spark, location, "benchmark"))
+    matched = match_benchmark(read_texts(spark, location), read_table(spark, location, "benchmark"))
     return matched.select(
         "doc_id",
         (F.size("matches") > 0).alias("contaminated"),
@@ -94,7 +100,7 @@ def personal_data_spans(spark: SparkSession, location: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    return find_personal_data(read_table(spark, location, "documents")).select(
+    return find_personal_data(read_texts(spark, location)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in BASE_KINDS),
         F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
@@ -135,7 +141,7 @@ def balanced_shards(spark: SparkSession, location: str, shards: int = SHARDS) ->
 
 def main_texts(spark: SparkSession, location: str) -> DataFrame:
     """The article of every page, found along the paths that its host's pages agree on."""
-    pages = read_table(spark, location, "pages")
+    pages = read_texts(spark, location, "pages")
     extracted = extract_main_text(pages, winning_paths(pages))
     return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
@@ -145,4 +151,4 @@ def _fold(folds: int) -> Column:
 
 
 def _document_statistics(spark: SparkSession, location: str) -> DataFrame:
-    return materialize(with_statistics(read_table(spark, location, "documents").select("doc_id", "text")).drop("text"))
+    return materialize(with_statistics(read_texts(spark, location).select("doc_id", "text")).drop("text"))

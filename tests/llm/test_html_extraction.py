@@ -29,6 +29,7 @@ LONE_PAGES = {
     f"<article><section>{STORY}</section><section>{STORY}</section>End</article>": f"{STORY}\n{STORY}\nEnd",
     f"<nav>{MENU}</nav><div class=ad>{STORY}</div><article><h1></h1></article><footer>{STORY}</footer>": "",
     f"<div class=comments><p>{STORY}</div>": "",
+    f"<div class=sidebar-left><article class=comments-open><h1>Title</h1><p>{STORY}": f"Title\n{STORY}",
     "just text</div> &#" + "9" * 9000 + ";": "just text\n�",
     "<div>" * 20_000 + "deep" + "<a " * 20_000: "deep",
     "<article>" + "<p>again" * 50_000: "\n".join(["again"] * 50_000),

@@ -1,8 +1,12 @@
 """The address in these documents is made up."""
 
+from collections import Counter
+
+import pytest
+
 import corpus_pipeline
 from tallyhouse.operators.scratch import materialize
-from tests.llm.support import keyed, prose, with_extras, write_corpus
+from tests.llm.support import keyed, prose, table, with_extras, write_corpus
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
@@ -30,5 +34,23 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert {doc_id for row in pack(spark, docs, location).collect() for doc_id in row.doc_ids} == {0, 1, 2, 9}
 
 
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("language_id", [1, 1, 2, None]),
+        ("jaccard_join", [1, 1, None, 3, 4, None]),
+        ("decontamination", [1, 1, 2, None, 3, 4, None]),
+        ("pii", [1, 1, 2, None, 3, 4, None]),
+        ("packing", [1, 1, 2, None, 3, 4, None]),
+    ],
+)
+def test_each_stage_takes_nulls_and_repeated_rows(spark, tmp_path, name, kept):
+    text = prose(0, 80)
+    rows = [(1, text, "aa"), (1, text, "aa"), (2, text), (None, text), (3, None, "aa"), (4, ""), ()]
+    result = dict(corpus_pipeline.STAGES)[name](spark, table(spark, "documents", rows), write_corpus(tmp_path))
+    doc_ids = result.selectExpr("explode(doc_ids)" if name == "packing" else "doc_id")
+    assert Counter(doc_id for (doc_id,) in doc_ids.collect()) == Counter(kept)
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).count() == 0
