@@ -1,7 +1,10 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage is a function of the session, the documents that its predecessor kept, and the folder of the
-input tables. All stages but the last return the columns that they were given.
+input tables. All stages but the last return the columns that they were given, whatever their names.
+
+Every stage takes texts of any length, null or empty ones, and an empty table. A repeated row is
+judged like its copy, and a row without a ``doc_id`` is never taken for a duplicate.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +14,7 @@ from tallyhouse.llm.decontamination import drop_contaminated
 from tallyhouse.llm.jaccard import drop_near_duplicates
 from tallyhouse.llm.language import drop_unidentified, fit_language_model
 from tallyhouse.llm.pii import mask_personal_data
-from tallyhouse.llm.queries import pack_documents, read_table
+from tallyhouse.llm.queries import pack_documents, read_table, read_texts
 from tallyhouse.operators.scratch import materialize
 
 
@@ -55,7 +58,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` table. Each result is written as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_texts(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
