@@ -120,7 +120,9 @@ def _histogram(keys: DataFrame, probes: list[Key]) -> list[_Cell]:
     extremes = [extreme(name) for extreme in (F.min, F.max) for name in ("code", "id")]
     cell = _place_among(keys.sparkSession, probes, F.col("code"), F.col("id"))
     counted = keys.withColumn("cell", cell).groupBy("cell").agg(*extremes, F.sum("size"), F.count("*"))
-    return [_Cell(row[1:3], row[3:5], *row[5:]) for row in sorted(counted.collect())]
+    # The least hash and the least id may be those of different rows, and together lie below the cell's probe.
+    floors = [_FIRST_KEY, *probes]
+    return [_Cell(max(row[1:3], floors[row.cell]), row[3:5], *row[5:]) for row in sorted(counted.collect())]
 
 
 def _place_among(spark: SparkSession, probes: list[Key], code: Column, doc_id: Column) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.warc_writer import PAGE_ID_FIELD, open_store
+from tallyhouse.operators.execution import shuffle_partitions
 from tallyhouse.operators.scratch import materialize
 from tallyhouse.operators.skew import salted_join
 
@@ -60,7 +61,7 @@ def read_archives(spark: SparkSession, location: str, split_bytes: int = SPLIT_B
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(location)
     starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes)))
     splits = materialize(files.where("length > 0").select("path", "length", starts.alias("offset")))
-    tasks = max(splits.count(), 1)
+    tasks = max(1, min(splits.count(), shuffle_partitions(spark)))
 
     def per_split(places: DataFrame, work, schema) -> DataFrame:
         return places.repartitionByRange(tasks, "path", "offset").mapInArrow(partial(work, split_bytes), schema)

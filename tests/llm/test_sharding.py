@@ -33,6 +33,13 @@ def test_shards_are_sorted_and_even_although_a_third_are_copies(spark, monkeypat
     assert sorted(rows, key=lambda r: (r["shard"], r["slot"])) == sorted(rows, key=lambda r: (r["code"], r["doc_id"]))
 
 
+def test_a_splitter_among_copies_holds_while_others_need_more_passes(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "MAX_FAN_OUT", 16)
+    rows = [(n, prose(n, 3)) for n in range(60)] + [(100 + n, "evenly numbered") for n in range(60)]
+    rows += [(doc_id, "oddly numbered") for doc_id in (*range(200, 260), 2**24)]
+    assert_balanced(shard_by_bytes(table(spark, "documents", rows), 5).withColumn("size", record_size()).collect(), 5)
+
+
 def test_odd_rows_and_files(spark, tmp_path):
     rows = [*enumerate(ODD_TEXTS), (None, None), (None, "a"), (-5, "b"), (-5, "b"), (2**63 - 1, "b")]
     docs = with_extras(table(spark, "documents", rows), "shard", "slot", "code")
