@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -40,6 +41,7 @@ def salted_join(
     if not hot:
         return rows.join(summary, key, how)
     salts = F.when(F.col(key).isin(list(hot)), 4 * shuffle_partitions(rows.sparkSession)).otherwise(1).cast("bigint")
-    scattered = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), salts))
-    copied = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return scattered.join(copied, [key, "_salt"], how).drop("_salt")
+    salt = f"_salt_{uuid.uuid4().hex}"
+    scattered = rows.withColumn(salt, F.pmod(F.xxhash64(row_id), salts))
+    copied = summary.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return scattered.join(copied, [key, salt], how).drop(salt)
