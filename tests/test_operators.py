@@ -11,6 +11,7 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.execution import spread
 from tallyhouse.operators.merge import earliest, latest
 from tallyhouse.operators.numbering import fill_keys, number_rows, running_totals
+from tallyhouse.operators.scratch import materialize
 from tallyhouse.operators.sequences import KeyedSequence
 from tallyhouse.operators.skew import hot_keys, salted_join
 from tests.support import assert_same_rows, by_key, final_plan, records
@@ -88,6 +89,12 @@ def test_new_keys_are_unique_and_independent_of_partitioning(spark):
     assert all(keys[key] == str(key) for key in range(100))
 
 
+def test_only_rows_without_a_key_are_shuffled_to_get_one(spark, as_if_large):
+    members = materialize(spark.range(100).selectExpr("string(id) AS name", "nullif(id, 7) AS key"))
+    plan = final_plan(fill_keys(members, "key", ["name"], 99))
+    assert plan.count("Exchange ") == 1 and "IsNull(key)" in plan.partition("Exchange ")[2]
+
+
 def test_a_salted_join_is_a_join_that_scatters_the_hot_key(events, as_if_large):
     summary = events.groupBy("key").count()
     assert hot_keys(events, "key")[0] == "a"

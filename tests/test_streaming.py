@@ -47,23 +47,27 @@ def expected_rows(location: str, name: str) -> list[dict]:
     return [{"payload_hash": digest(row.pop("payload")), **row} for row in rows]
 
 
-@pytest.mark.parametrize("name", STREAM_QUERIES)
-def test_crashes_before_and_after_a_commit_lose_and_double_nothing(spark, awkward, tmp_path, monkeypatch, name):
-    publish, crashes = Warehouse._publish, ["before", "after"]
+def test_crashes_before_and_after_a_commit_lose_and_double_nothing(spark, awkward, tmp_path, monkeypatch):
+    publish, crashes = Warehouse._publish, {name: ["before", "after"] for name in STREAM_QUERIES}
 
-    def publish_or_crash(*arguments) -> None:
-        moment = crashes.pop(0) if crashes else None
+    def publish_or_crash(warehouse: Warehouse, *arguments) -> None:
+        due = crashes[warehouse.folder.uri.rpartition("/")[2]]
+        moment = due.pop(0) if due else None
         if moment != "before":
-            publish(*arguments)
+            publish(warehouse, *arguments)
         if moment:
             raise OSError(f"lost {moment} the commit")
 
+    def rehearse(name: str) -> None:
+        run = partial(STREAM_QUERIES[name], spark, awkward, str(tmp_path / name))
+        for moment in tuple(crashes[name]):
+            with pytest.raises(StreamingQueryException, match=f"lost {moment}"):
+                run()
+        assert_same_rows(run(), expected_rows(awkward, name))
+
     monkeypatch.setattr(Warehouse, "_publish", publish_or_crash)
-    run = partial(STREAM_QUERIES[name], spark, awkward, str(tmp_path))
-    for moment in tuple(crashes):
-        with pytest.raises(StreamingQueryException, match=f"lost {moment}"):
-            run()
-    assert_same_rows(run(), expected_rows(awkward, name))
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(rehearse, STREAM_QUERIES))
 
 
 def test_a_replay_comes_in_several_increments_and_can_be_repeated(spark, sample, tmp_path):
