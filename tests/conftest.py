@@ -15,6 +15,8 @@ def spark():
     """A session far from UTC, so that any reliance on its time zone shows."""
     settings = {
         "spark.driver.memory": "6g",
+        # Tests run thousands of short-lived plans, for which the optimising compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.default.parallelism": "4",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Auckland",
