@@ -5,6 +5,7 @@ such as "IBAN". A local parser then expands each anchor to a span and validates
 linear in the text, also where a search by regular expression would be quadratic.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import ahocorasick
@@ -23,8 +24,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """Add ``spans``: the ``kind``, ``start`` and exclusive ``end``, in code points, of all finds in ``text``.
 
     Spans are ordered by start, then by kind as in ``KINDS``. Those of one kind never overlap: the
-    leftmost is taken, and the characters of one that fails validation are not tried again. A null or
-    empty text has none. Every row is kept, and an input column named ``spans`` is replaced.
+    leftmost is taken, and the characters of one that fails validation are not tried again. A card or
+    phone number that fails only because other digits adjoin it is a ``joined_card`` or ``joined_phone``.
+    A null or empty text has no spans. Every row is kept, and an input column named ``spans`` is replaced.
     """
     schema = "spans array<struct<kind string, start int, end int>>"
     return annotate(docs, lambda texts: {"spans": [spans for _, spans in _scan(texts)]}, schema)
@@ -50,19 +52,24 @@ def _automaton() -> ahocorasick.Automaton:
 
 def _scan(texts: pa.Array) -> list[tuple[str, list[Span]]]:
     automaton, precedence = _automaton(), {name: place for place, name in enumerate(KINDS)}
-    scanned = []
-    for text, folded in zip(texts.to_pylist(), pc.ascii_lower(texts).to_pylist()):
-        spans, read_up_to = [], dict.fromkeys(KINDS, 0)
-        for last, (length, names) in automaton.iter(folded):
-            at = last + 1 - length
-            for name in names:
-                if at >= read_up_to[name] and (parsed := KINDS[name].parse(text, at, last + 1, read_up_to[name])):
-                    start, end, valid = parsed
-                    read_up_to[name] = end
-                    if valid:
-                        spans.append((name, start, end))
-        scanned.append((text, sorted(spans, key=lambda span: (span[1], precedence[span[0]]))))
-    return scanned
+    return [
+        (text, sorted(_expand(text, automaton.iter(folded)), key=lambda span: (span[1], precedence[span[0]])))
+        for text, folded in zip(texts.to_pylist(), pc.ascii_lower(texts).to_pylist())
+    ]
+
+
+def _expand(text: str, anchors: Iterator[tuple]) -> Iterator[Span]:
+    """The valid spans around the anchors that the automaton has found."""
+    read_up_to, found_up_to = dict.fromkeys(KINDS, 0), {}
+    for last, (length, names) in anchors:
+        at = last + 1 - length
+        for name in names:
+            if at >= read_up_to[name] and (parsed := KINDS[name].parse(text, at, last + 1, read_up_to[name])):
+                start, end, valid = parsed
+                read_up_to[name] = end
+                if valid and end > found_up_to.get(KINDS[name].backs_up, 0):
+                    found_up_to[name] = end
+                    yield name, start, end
 
 
 def _mask(texts: pa.Array, name: str) -> dict:

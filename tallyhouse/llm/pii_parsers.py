@@ -25,11 +25,19 @@ _HOUSE_AND_NAME = re.compile(r"\b[0-9]{1,5}[A-Za-z]?(?: [A-Z][\w'-]{1,24}){1,3}\
 _LONGEST_HOUSE_AND_NAME = 90
 # What may stand between a cue and its value, as in "account no.: 123".
 _LINK = r"(?i:\.? ?(?:number|num|no)\b\.?)?(?: is)?[ \t:#=]{0,4}"
+# Among other digits, a card shows by its layout: unbroken, in groups of 4, 6 and 4 or 5, or in fours.
+_CARD_LAYOUT = r"[0-9]{14,}+|[0-9]{4}([ -])(?:[0-9]{6}\1[0-9]{4,5}|[0-9]{4}(?:\1[0-9]{4}(?![0-9]))*+)"
+_JOINED_CARD = rf"(?<![0-9])(?<![0-9][.-])(?:{_CARD_LAYOUT})(?![0-9])"
+# A phone number that other digits follow ends at the last space which leaves it 10 to 15 digits.
+_JOINED_PHONE = r"\+[0-9](?:[ ().-]{0,2}[0-9]){9,14}(?=\.? \(?[0-9])"
 
 
 class Kind(NamedTuple):
+    """A kind that ``backs_up`` an earlier one reports only the spans which that one has missed."""
+
     anchors: tuple[str, ...]
     parse: Parser
+    backs_up: str | None = None
 
 
 def _run_start(text: str, end: int, floor: int, allowed) -> int:
@@ -133,6 +141,8 @@ KINDS = {
     "ip": Kind(tuple(f".{digit}" for digit in digits), _ipv4),
     "card": Kind(tuple(digits), _from_anchor(r"[0-9](?:[ -]?[0-9])++", _is_card)),
     "phone": Kind(("+",), _from_anchor(r"\+[0-9][ ().0-9-]+[0-9]", _has_digits(10, 15))),
+    "joined_card": Kind(tuple(digits), _from_anchor(_JOINED_CARD, _is_card), backs_up="card"),
+    "joined_phone": Kind(("+",), _from_anchor(_JOINED_PHONE), backs_up="phone"),
     "masked_email": Kind(("[at]", "(at)"), _masked_email),
     "ipv6": Kind(tuple(f":{digit}" for digit in hexdigits[:16]), _ipv6),
     "url": Kind(("http://", "https://", "ftp://", "ssh://", "postgresql://", "mysql://", "redis://"), _url),
