@@ -50,7 +50,8 @@ def pack_sequences(tokenised: DataFrame, costs: Mapping[int, float], pools: int)
     take no room, a null ``doc_id`` is carried along, and a repeated row is packed each time.
     Ties go to the lower id. Other columns are not read.
 
-    Pieces are dealt by hash into ``pools`` that are packed apart, also the pieces of one long document.
+    Pieces are dealt into ``pools`` that are packed apart. The deal is by a hash of their place and tokens,
+    so it also spreads the pieces of one long document, and rows that share an id or have none.
     """
     if not costs or min(costs) < 1 or pools < 1:
         raise ValueError("at least one positive length and one pool are needed")
@@ -60,7 +61,7 @@ def pack_sequences(tokenised: DataFrame, costs: Mapping[int, float], pools: int)
         tokenised.select(F.col("doc_id").cast("bigint"), starts.alias("start"), "token_ids")
         .withColumn("token_ids", F.slice("token_ids", F.col("start") + 1, longest).cast("array<int>"))
         .where(F.size("token_ids") > 0)
-        .withColumn("pool", F.pmod(F.xxhash64("doc_id", "start"), F.lit(pools)).cast("int"))
+        .withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "token_ids"), F.lit(pools)).cast("int"))
     )
     dealt = pieces.repartitionById(pools, "pool").groupBy("pool")
     return dealt.applyInArrow(lambda pool: _pack_pool(pool, costs), _SEQUENCES)

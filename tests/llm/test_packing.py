@@ -1,6 +1,6 @@
 import base64
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 import tiktoken
@@ -78,6 +78,14 @@ def test_sequences_give_the_documents_back(spark):
         pack_sequences(tokenised, {}, pools=1)
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_rows_that_share_an_id_are_dealt_to_all_pools(spark, doc_id):
+    rows = [(doc_id, [0] * 31 + [n]) for n in range(400)]
+    tokenised = spark.createDataFrame(rows, "doc_id long, token_ids array<int>")
+    per_pool = Counter(row.sequence_id >> 32 for row in pack_sequences(tokenised, COSTS, pools=4).collect())
+    assert per_pool.total() == 400 and max(per_pool.values()) < 150
+
+
 def test_sample_is_packed_tightly(spark, sample, tmp_path):
     sequences = packed_sequences(spark, sample).toArrow().to_pylist()
     assert set(unpacked(sequences)) == {row["doc_id"] for row in stored(sample, "documents")}
