@@ -81,9 +81,19 @@ class Outline(NamedTuple):
     def containers(self) -> list[Element]:
         return [element for element in self.elements if element.tag in CONTAINERS or not element.parent]
 
+    def parts_of(self, container: Element) -> set[Element]:
+        """A container and the like siblings that continue it, as when adverts cut a body in three.
+
+        Only sections and containers named as content count; other like siblings are columns or teasers.
+        """
+        if container.tag != "section" and (container.tag in TAG_BONUS or container.bonus == 1):
+            return {container}
+        siblings = (other for other in self.elements if other.parent is container.parent and not other.furniture)
+        return {container, *(sibling for sibling in siblings if sibling.step == container.step)}
+
     def text_of(self, container: Element) -> str:
-        """The blocks inside a container that are not furniture. The title in an article's own header stays."""
-        kept, headers = {container}, set()
+        """The blocks in a container's parts that are not furniture. The title in an article's own header stays."""
+        kept, headers = self.parts_of(container), set()
         for element in self.elements:
             if element.parent in kept and not element.furniture:
                 kept.add(element)

@@ -68,6 +68,16 @@ def test_the_host_outvotes_a_misleading_page(spark, as_if_large, broadcast_hosts
     assert found == {page_id: articles[page_id % 100] for page_id, *_ in rows}
 
 
+def test_a_body_cut_by_an_advert_is_joined_but_layout_columns_are_not(spark):
+    body, column = f"<div class=story-body><p>{STORY}</div>", f"<div class=col-8><p>{STORY}</div>"
+    cut = f"<div class=story-body>Lead</div><div class=ad>Buy</div>{body}<div>Teaser</div><div class=story-body>End"
+    sites = {"cut": [body, body, cut], "columns": [f"{column}<div class=col-4>About us</div>"] * 3}
+    rows = [(f"https://{host}.example.org/", page) for host, own in sites.items() for page in own]
+    pages = table(spark, "pages", [(page_id, *row) for page_id, row in enumerate(rows)])
+    found = keyed(extract_main_text(pages, winning_paths(pages)), "page_id")
+    assert [found[page_id]["text"] for page_id in range(6)] == [STORY, STORY, f"Lead\n{STORY}\nEnd", *[STORY] * 3]
+
+
 def test_sample_articles_are_recovered(spark, sample, tmp_path):
     found = keyed(main_texts(spark, sample), "page_id")
     for page in stored(sample, "pages"):
