@@ -1,13 +1,19 @@
 """Loading a document store's export, and reading what the checks recorded."""
 
+import gzip
 import json
 from datetime import datetime
 
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+
 from tallyhouse.functions.native_values import unwrap_native_values
+from tallyhouse.model import SOURCE
 from tallyhouse.plans.batch import load_dump, recorded_check_results
 from tallyhouse.reports.batches import landed_documents, recorded_checks
+from tallyhouse.sources.documents import read_document_lines, write_document_lines
 from tallyhouse.sources.warehouse import read_tables
-from tests.support import delivery, order, records, write_tables
+from tests.support import by_key, delivery, order, records, source, write_tables
 from tests.test_bronze import digest
 
 UNWRAPPED = [
@@ -47,6 +53,31 @@ def test_a_dump_is_loaded_under_its_own_names(warehouse, tmp_path):
     assert {(row["source_database"], row["source_collection"]) for row in rows} == {("archive", "orders_dump")}
 
 
+def test_each_line_of_a_dump_is_unwrapped_once(spark, tmp_path, monkeypatch):
+    unwrapped = spark.sparkContext.accumulator(0)
+    counting = F.udf(lambda text: unwrapped.add(1) or text).asNondeterministic()
+    monkeypatch.setattr("tallyhouse.sources.documents.unwrap_native_values", counting)
+    for file in range(3):
+        (tmp_path / f"{file}.jsonl").write_text("\n\n".join(order(_id=f"d{20 * file + n}") for n in range(1, 21)))
+    assert by_key(read_document_lines(spark, tmp_path), "doc_seq", "mongo_id") == {n: f"d{n}" for n in range(1, 61)}
+    assert unwrapped.value == 60
+
+
+def test_a_dump_is_written_as_gzipped_lines_and_read_in_order(spark, tmp_path):
+    lines = [order(_id=f"d{n}") for n in range(40)]
+    write_document_lines(spark.createDataFrame([[line] for line in lines], "line string"), tmp_path / "dump")
+    files = sorted((tmp_path / "dump").glob("part-*"))
+    assert b"".join(gzip.decompress(file.read_bytes()) for file in files).decode().splitlines() == lines
+    assert by_key(read_document_lines(spark, tmp_path / "dump"), "doc_seq", "payload") == dict(enumerate(lines, 1))
+
+
+def test_payloads_are_stored_with_a_compact_codec(spark, warehouse, tmp_path):
+    with warehouse.transaction() as tx:
+        tx.append(SOURCE, source(spark, [delivery(1, order())]).coalesce(1))
+    [file] = tmp_path.rglob("part-*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
 def test_recorded_results_stay_when_a_later_batch_takes_the_facts_over(spark, tmp_path):
     documents = [delivery(1, order()), delivery(2, order(order_id="ORD-2"), hours=24 * 300)]
     location, output = write_tables(tmp_path / "source", order_docs=documents), str(tmp_path / "output")
