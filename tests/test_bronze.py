@@ -4,13 +4,15 @@ import hashlib
 import json
 from itertools import groupby
 
+import pyarrow as pa
 import pytest
 
+from tallyhouse.functions import json_text
 from tallyhouse.functions.json_text import canonical_json
 from tallyhouse.model import BATCH_RUNS, BRONZE
 from tallyhouse.plans import audit, bronze, versions
 from tallyhouse.sources.warehouse import Warehouse, read_tables
-from tests.support import assert_same_rows, by_key, deliveries, delivery, records, run_sql, source
+from tests.support import assert_same_rows, by_key, deliveries, delivery, order, records, run_sql, source
 
 
 def respelled(payload: str | None) -> str:
@@ -39,6 +41,24 @@ def test_canonical_spelling(spark):
     assert by_key(rows, "doc_seq", "payload") == dict(enumerate(spellings.values()))
 
 
+def test_documents_of_a_common_layout_are_not_encoded_one_by_one(monkeypatch):
+    encoded, write = [], json_text._write
+    monkeypatch.setattr(json_text, "_write", lambda value, encoder: encoded.append(value) or write(value, encoder))
+    texts = [order(street=f"{n} Rué Đá", price=n / 100, quantity=n) for n in range(500)] + [order(price=1e-7)]
+    assert json_text._canonical_batch(pa.array(texts)).to_pylist() == list(map(respelled, texts))
+    assert len(encoded) == 1
+
+
+def test_a_common_layout_changes_no_spelling():
+    numbers = "0 -7 01 1. .5 1.0 1.50 -0.0 0.00 0.0001 0.00001 1e2 99999999999.9999 9007199254740993.0 1٣".split()
+    others = ['""', '"%s"', '"é"', '"\x7f"', '"\t"', '"\\/"', '"\\""', "null", "nul", "[1]", "{}", '1,"a":2']
+    others += ['"😀"', '"\\xe9"', '"é\\\\x"', '"\\é"', '"\\u00E9"', '"\\u0041"', '"\\ud83d\\ude00"', '"\\ud83d"', "é"]
+    texts = ['{"z%":' + value + ',"m":{"é":1,"b":{}},"a":"x"}' for value in (*numbers, *others)]
+    texts += [text.replace('"é":', '"(":') for text in texts]
+    texts += [texts[-len(others) - len(numbers)] + tail for tail in (" ", "\n", "x", "}")] + ["{}"] * 9 + [None]
+    assert json_text._canonical_batch(pa.array(texts)).to_pylist() == list(map(respelled, texts))
+
+
 def test_stored_payloads_are_already_canonical(spark, sample):
     landed = read_tables(spark, sample).table(BRONZE)
     assert landed.where(canonical_json("payload") != landed.payload).isEmpty()

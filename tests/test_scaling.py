@@ -31,6 +31,11 @@ def test_checks_that_need_no_payloads_do_not_read_them(spark, sample):
     assert "payload#" not in final_plan(checks.dq_silver_checks(spark, sample))
 
 
+def test_checks_keep_no_sums_per_order(spark, sample):
+    plan = final_plan(checks.run_checks(read_tables(spark, sample), layers=["silver", "reconciliation"]))
+    assert set(re.findall(r"keys=\[batch_id#\d+, order_id#\d+\], functions=\[(\w*)", plan)) == {""}
+
+
 def test_tracing_an_order_pushes_its_id_into_the_scan(spark, sample):
     assert "EqualTo(bronze_id," in final_plan(lineage.lineage_trace_order(spark, sample))
 
