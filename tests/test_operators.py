@@ -6,7 +6,7 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import execution, joins
+from tallyhouse.operators import execution, joins, merge
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.execution import spread
 from tallyhouse.operators.merge import earliest, latest
@@ -76,6 +76,14 @@ def test_numbers_and_running_totals_over_all_rows(events):
     assert final_plan(summed).count("Exchange") == 1
 
 
+def test_only_rows_with_a_repeated_key_compete_to_be_the_latest(spark, monkeypatch):
+    competing = []
+    monkeypatch.setattr(merge, "latest", lambda rows, *by: competing.append(rows.count()) or latest(rows, *by))
+    rows = materialize(spark.range(1_010).selectExpr("nullif(id % 1000, 3) AS key", "id", "nullif(id, 1005) AS value"))
+    assert_same_rows(merge.latest_of_few_repeats(rows, ["key"], "id"), latest(rows, ["key"], "id"))
+    assert competing == [20]
+
+
 def test_numbering_no_rows(events):
     numbered, count = number_rows(events.where("false"), ["place"], "number")
     summed, totals = running_totals(numbered, ["number"], sum=F.col("place"))
