@@ -126,6 +126,13 @@ def test_exported_documents_come_back_unchanged(spark, awkward, tmp_path, file_f
     assert_same_rows(read_documents(spark, tmp_path / "export", file_format), documents)
 
 
+def test_a_json_export_is_far_smaller_than_its_payloads(spark, sample, tmp_path):
+    documents = read_tables(spark, sample).table("order_docs")
+    write_documents(documents, tmp_path / "export", "json")
+    [payload_bytes] = documents.selectExpr("sum(octet_length(payload))").first()
+    assert 0 < sum(file.stat().st_size for file in (tmp_path / "export").glob("part-*")) < payload_bytes / 3
+
+
 def test_a_plain_dump_is_numbered_by_file_and_line(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "200"})
     # The last two lines are broken on purpose.
