@@ -31,6 +31,22 @@ def slices(texts: pa.Array) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(texts)])
 
 
+def release_memory() -> None:
+    """Give the system back what Arrow and numpy have freed.
+
+    Spark reuses its Python workers, whose allocators would otherwise hold on to it through later stages.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def releasing(batches: Iterator) -> Iterator:
+    """The same batches, with the working memory of each released before the next is read."""
+    for batch in batches:
+        yield batch
+        release_memory()
+
+
 def annotate(rows: DataFrame, compute: Callable[[pa.Array], Mapping], schema: str, text: str = "text") -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` returns by name for an array of non-null texts.
 
@@ -42,7 +58,7 @@ def annotate(rows: DataFrame, compute: Callable[[pa.Array], Mapping], schema: st
 
     @F.arrow_udf(result)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in releasing(batches):
             for part in slices(texts):
                 columns = compute(texts[part].cast(pa.string()))
                 yield pa.StructArray.from_arrays([pa.array(columns[f.name], f.type) for f in fields], fields=fields)

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.frames import releasing
 from tallyhouse.llm.shingles import frequency_of, ranked_shingle_sets
 from tallyhouse.llm.words import as_lists, list_bounds, owners
 from tallyhouse.operators.components import connected_components
@@ -211,7 +212,7 @@ def _parity_sketch(sets: pa.Array) -> pa.Array:
 
 
 def _verify(batches: Iterator[pa.RecordBatch], least: Fraction) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in releasing(batches):
         sizes = batch["sizes"].to_numpy()
         overlaps = np.zeros(len(batch), np.int64)
         for row, pair in enumerate(zip(batch["left_ranks"], batch["right_ranks"])):

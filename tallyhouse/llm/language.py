@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import annotate, slices, text_or_empty
+from tallyhouse.llm.frames import annotate, releasing, slices, text_or_empty
 from tallyhouse.llm.words import bounds_of, owners, plain_words, utf8_bytes
 from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.scratch import materialize
@@ -99,7 +99,7 @@ def _counts(lang: pa.Scalar, level: int, features: pa.Array, uses: np.ndarray) -
 
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, pa.RecordBatch]]:
-    for batch in batches:
+    for batch in releasing(batches):
         for lang in batch["lang"].unique():
             yield lang, batch.filter(pc.equal(batch["lang"], lang))
 

@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import annotate, slices, text_or_empty
+from tallyhouse.llm.frames import annotate, release_memory, releasing, slices, text_or_empty
 from tallyhouse.llm.words import as_lists, bounds_of, run_bounds, spaced_words, window_hashes, words_left
 from tallyhouse.operators.execution import shuffle_partitions
 from tallyhouse.operators.joins import without
@@ -134,7 +134,7 @@ def _outline(texts: pa.Array, width: int) -> dict:
 
 def _postings(batches: Iterator[pa.RecordBatch], width: int, buckets: int, hot: Broadcast) -> Iterator[pa.RecordBatch]:
     """One packed row per slice and bucket. Hot shingles are salted by their set, as their counts are known."""
-    for batch in batches:
+    for batch in releasing(batches):
         for part in slices(batch["text"]):
             tokens, bounds = _token_sets(batch["text"][part], width)
             set_ids = np.repeat(batch["doc_id"][part].to_numpy(), np.diff(bounds))
@@ -154,15 +154,33 @@ def _postings(batches: Iterator[pa.RecordBatch], width: int, buckets: int, hot:
             )
 
 
+def _unpacked(postings: pa.RecordBatch) -> np.ndarray:
+    packed = np.frombuffer(b"".join(postings["tokens"].to_pylist()), np.uint8).reshape(-1, TOKEN_BYTES)
+    return np.pad(packed, [(0, 0), (0, 8 - TOKEN_BYTES)]).view("<i8").ravel()
+
+
+def _repeated_tokens(parts: list[pa.RecordBatch]) -> pd.Series:
+    """The count of each token that occurs more than once."""
+    bounds = bounds_of(np.array([pc.sum(pc.binary_length(part["tokens"])).as_py() for part in parts])) // TOKEN_BYTES
+    pooled = np.empty(bounds[-1], np.int64)
+    for part, (start, end) in zip(parts, pairwise(bounds)):
+        pooled[start:end] = _unpacked(part)
+    pooled.sort()
+    return pd.Series(pooled[1:][pooled[1:] == pooled[:-1]]).value_counts() + 1
+
+
 def _rank_bucket(bucket: pa.Table, hot: pd.Series) -> pa.Table:
-    packed = np.frombuffer(b"".join(bucket["tokens"].to_pylist()), np.uint8).reshape(-1, TOKEN_BYTES)
-    tokens = np.pad(packed, [(0, 0), (0, 8 - TOKEN_BYTES)]).view("<i8").ravel()
-    pooled = np.sort(tokens)
-    counted = pd.Series(pooled[1:][pooled[1:] == pooled[:-1]]).value_counts() + 1
+    """Rank a bucket's shared tokens slice by slice, so that only counting them needs a copy of them all."""
+    parts = [batch[part] for batch in bucket.to_batches() for part in slices(batch["set_ids"])]
+    counted = _repeated_tokens(parts)
     frequencies = pd.concat([hot, counted[~counted.index.isin(hot.index)]])
-    found = frequencies.index.get_indexer(tokens)
-    shared = found >= 0
     steps = np.ceil(STEPS_PER_DOUBLING * np.log2(frequencies.to_numpy())).astype(np.int64)
-    ranks = steps[found[shared]] << 8 * TOKEN_BYTES | tokens[shared]
-    set_ids = np.frombuffer(b"".join(bucket["set_ids"].to_pylist()), np.int64)[shared]
-    return pa.table({"set_id": set_ids, "rank": ranks})
+    set_ids, ranks = [], []
+    for part in parts:
+        tokens = _unpacked(part)
+        found = frequencies.index.get_indexer(tokens)
+        shared = found >= 0
+        ranks.append(steps[found[shared]] << 8 * TOKEN_BYTES | tokens[shared])
+        set_ids.append(np.frombuffer(b"".join(part["set_ids"].to_pylist()), np.int64)[shared])
+    release_memory()
+    return pa.table({"set_id": np.concatenate(set_ids), "rank": np.concatenate(ranks)})
